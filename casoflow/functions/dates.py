@@ -17,13 +17,16 @@ split (day-first form), all inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The four accepted shapes, as one anchored pattern.
+# The four accepted shapes: the ISO forms, and the day-first form.
 ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})?$"
 DAY_FIRST_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
 
+# Form codes.
+_ISO, _DAY_FIRST = 1, 2
+
 BLANKS = " \t"
 
 
@@ -41,37 +44,81 @@ def _days_in_month(y: Column, m: Column) -> Column:
     )
 
 
-def parse_feed_date(c: Column | str) -> Column:
-    """Apply the date rule to a text column; returns a DATE column."""
-    raw = F.col(c) if isinstance(c, str) else c
-    t = trim_blanks(raw.cast("string"))
-    is_iso = t.rlike(ISO_SHAPE)
-    is_dmy = t.rlike(DAY_FIRST_SHAPE)
-    dmy = F.split(t, r"[/ :]")
-
-    def part(iso_pos: int, iso_len: int, dmy_idx: int) -> Column:
-        return F.when(is_iso, F.substring(t, iso_pos, iso_len)).when(
-            is_dmy, F.get(dmy, dmy_idx)
-        ).try_cast("int")
-
-    y = part(1, 4, 2)
-    m = part(6, 2, 1)
-    d = part(9, 2, 0)
-    hh = F.coalesce(part(12, 2, 3), F.lit(0))
-    mi = F.coalesce(part(15, 2, 4), F.lit(0))
-    ss = F.coalesce(part(18, 2, 5), F.lit(0))
+def _form(t: Column) -> Column:
+    return F.when(t.rlike(ISO_SHAPE), F.lit(_ISO)).when(t.rlike(DAY_FIRST_SHAPE), F.lit(_DAY_FIRST))
+
+
+def _parts(t: Column, form: Column) -> dict[str, Column]:
+    """Year, month, day, hour, minute and second of trimmed text t of the given form."""
+    dmy_date = F.substring_index(t, " ", 1)
+    dmy_time = F.substring_index(t, " ", -1)
+
+    # The parts of a recognised form are digits only, so the casts cannot fail.
+    def part(iso: Column, dmy: Column, iso_has_it: Column = F.lit(True)) -> Column:
+        return F.when((form == _ISO) & iso_has_it, iso).when(form == _DAY_FIRST, dmy).cast("int")
+
+    iso_time = F.length(t) > 10
+
+    return {
+        "y": part(F.substring(t, 1, 4), F.substring_index(dmy_date, "/", -1)),
+        "m": part(F.substring(t, 6, 2), F.substring_index(F.substring_index(dmy_date, "/", 2), "/", -1)),
+        "d": part(F.substring(t, 9, 2), F.substring_index(dmy_date, "/", 1)),
+        "hh": F.coalesce(part(F.substring(t, 12, 2), F.substring_index(dmy_time, ":", 1), iso_time), F.lit(0)),
+        "mi": F.coalesce(
+            part(F.substring(t, 15, 2), F.substring_index(F.substring_index(dmy_time, ":", 2), ":", -1), iso_time),
+            F.lit(0),
+        ),
+        "ss": F.coalesce(part(F.substring(t, 18, 2), F.substring_index(dmy_time, ":", -1), iso_time), F.lit(0)),
+    }
+
+
+def _date_from(p: dict[str, Column]) -> Column:
+    y, m, d = p["y"], p["m"], p["d"]
     valid = (
-        (is_iso | is_dmy)
-        & m.between(1, 12)
+        m.between(1, 12)
         & (d >= 1)
         & (d <= _days_in_month(y, m))
-        & (hh <= 23)
-        & (mi <= 59)
-        & (ss <= 59)
+        & (p["hh"] <= 23)
+        & (p["mi"] <= 59)
+        & (p["ss"] <= 59)
     )
     return F.when(valid, F.make_date(y, m, d))
 
 
+def parse_feed_date(c: Column | str) -> Column:
+    """Apply the date rule to a text column; returns a DATE column.
+
+    As a single expression this evaluates its parts several times; it suits
+    small inputs such as the distinct texts of a column. Over whole tables use
+    `with_feed_dates`, which computes each part once.
+    """
+    raw = F.col(c) if isinstance(c, str) else c
+    t = trim_blanks(raw.cast("string"))
+    return _date_from(_parts(t, _form(t)))
+
+
+def with_feed_dates(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Add DATE columns by the date rule: output name -> source text column.
+
+    The text is trimmed, its form recognised and its parts cut out in
+    separate projections, so each step runs once per value and the generated
+    code stays small.
+    """
+    names = list(columns)
+    tmp = {n: f"__date_{i}" for i, n in enumerate(names)}
+    src = {n: (F.col(columns[n]) if isinstance(columns[n], str) else columns[n]) for n in names}
+    df = df.withColumns({f"{tmp[n]}_t": trim_blanks(src[n].cast("string")) for n in names})
+    df = df.withColumns({f"{tmp[n]}_f": _form(F.col(f"{tmp[n]}_t")) for n in names})
+    staged = {}
+    for n in names:
+        for k, v in _parts(F.col(f"{tmp[n]}_t"), F.col(f"{tmp[n]}_f")).items():
+            staged[f"{tmp[n]}_{k}"] = v
+    df = df.withColumns(staged)
+    keys = ["y", "m", "d", "hh", "mi", "ss"]
+    df = df.withColumns({n: _date_from({k: F.col(f"{tmp[n]}_{k}") for k in keys}) for n in names})
+    return df.drop(*[f"{tmp[n]}_{k}" for n in names for k in ["t", "f", *keys]])
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC of a TIMESTAMP, independent of the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

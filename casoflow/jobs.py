@@ -17,23 +17,35 @@ from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
 from casoflow.plans.publish import run_daily, table_counts
-from casoflow.plans.trusted import current_cases, read_trusted, run_trusted, trusted_projection
+from casoflow.plans.trusted import (
+    ANALYSIS_FEED_COLUMNS,
+    analysis_input,
+    current_cases,
+    read_trusted,
+    run_trusted,
+    trusted_projection,
+)
 from casoflow.sources.tables import read_aliases, read_capacity, read_feed, read_population
 from casoflow.workspace import new_location
 
 
-def _trusted_in_memory(spark: SparkSession, folder: str, with_population: bool = False) -> DataFrame:
-    population = population_dimension(read_population(spark, folder)) if with_population else None
+def _trusted_in_memory(spark: SparkSession, folder: str) -> DataFrame:
+    population = population_dimension(read_population(spark, folder))
     return trusted_projection(current_cases(read_feed(spark, folder)), population)
 
 
+def _analysis_input(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    cases = current_cases(read_feed(spark, folder), [*ANALYSIS_FEED_COLUMNS, *extra])
+    return analysis_input(cases)
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
-    return build_base(_trusted_in_memory(spark, folder), read_capacity(spark, folder), read_aliases(spark, folder))
+    return build_base(_analysis_input(spark, folder), read_capacity(spark, folder), read_aliases(spark, folder))
 
 
 def _base_with(spark: SparkSession, folder: str, extra: tuple[str, ...]) -> DataFrame:
     dim = capacity_dimension(read_capacity(spark, folder), read_aliases(spark, folder))
-    return base_with_match(_trusted_in_memory(spark, folder), dim, extra)
+    return base_with_match(_analysis_input(spark, folder, extra), dim, extra)
 
 
 # Pipeline stages ---------------------------------------------------------------
@@ -134,7 +146,7 @@ def age_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incidence_per_100k(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.incidence_per_100k(_trusted_in_memory(spark, folder, with_population=True))
+    return quality.incidence_per_100k(_trusted_in_memory(spark, folder))
 
 
 def daily_deaths_by_death_date(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casoflow import schemas
-from casoflow.functions import fold_name, parse_feed_date
+from casoflow.functions import fold_name
+from casoflow.functions.dates import with_feed_dates
 from casoflow.operators.dimensions import KeyedDimension, attach, capacity_dimension
 
 # Internal column holding the matched capacity id; NULL when no row matched.
@@ -21,11 +22,8 @@ CAPACITY_MATCH = "_id_municipio"
 
 def with_fecha(trusted: DataFrame) -> DataFrame:
     """Trusted rows with the parsed diagnosis and recovery dates and `fecha`."""
-    return trusted.withColumns(
-        {
-            "_fecha_diagnostico": parse_feed_date("fecha_diagnostico"),
-            "_fecha_recuperado": parse_feed_date("fecha_recuperado"),
-        }
+    return with_feed_dates(
+        trusted, {"_fecha_diagnostico": "fecha_diagnostico", "_fecha_recuperado": "fecha_recuperado"}
     ).withColumn("fecha", F.coalesce(F.col("_fecha_diagnostico"), F.col("fecha_reporte_web_date")))
 
 

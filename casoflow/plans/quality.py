@@ -29,6 +29,7 @@ from casoflow.functions import (
     trim_blanks,
     utc_date,
 )
+from casoflow.functions.dates import with_feed_dates
 from casoflow.operators.dimensions import (
     KEY,
     KeyedDimension,
@@ -58,20 +59,24 @@ def _unpivot(df: DataFrame, columns: list[str], name: str = "columna", value: st
 
 
 def daily_deaths_by_death_date(cases: DataFrame) -> DataFrame:
-    """Deaths per date of death; cases whose death date does not parse form the NULL row."""
+    """Deaths per date of death; cases whose death date does not parse form the NULL row.
+
+    Deaths are first counted per death-date text, so the date rule runs once
+    per distinct text rather than once per case.
+    """
+    per_text = cases.where(F.col("estado") == DEATH).groupBy("fecha_muerte").agg(_n().alias("n"))
     return (
-        cases.where(F.col("estado") == DEATH)
-        .groupBy(parse_feed_date("fecha_muerte").alias("fecha_muerte"))
-        .agg(_n().alias("fallecidos"))
+        per_text.groupBy(parse_feed_date("fecha_muerte").alias("fecha_muerte"))
+        .agg(F.sum("n").cast("bigint").alias("fallecidos"))
         .orderBy(F.col("fecha_muerte").asc_nulls_first())
     )
 
 
 def reporting_delay_by_month(cases: DataFrame) -> DataFrame:
     """Signed days from symptom onset to report, by report month."""
-    df = cases.select(
-        parse_feed_date("fecha_inicio_sintomas").alias("inicio"),
-        parse_feed_date("fecha_reporte_web").alias("reporte"),
+    df = with_feed_dates(
+        cases.select("fecha_inicio_sintomas", "fecha_reporte_web"),
+        {"inicio": "fecha_inicio_sintomas", "reporte": "fecha_reporte_web"},
     ).where(F.col("inicio").isNotNull() & F.col("reporte").isNotNull())
     return (
         df.withColumn("demora", F.datediff("reporte", "inicio"))
@@ -251,16 +256,21 @@ def case_version_history(feed: DataFrame) -> DataFrame:
 
 
 def late_arriving_rows(feed: DataFrame, threshold_days: int = LATE_DAYS) -> DataFrame:
-    """Landing delay after the report date, by report month."""
-    df = feed.select(
-        parse_feed_date("fecha_reporte_web").alias("reporte"), utc_date("cargado_en").alias("carga")
-    ).where(F.col("reporte").isNotNull())
+    """Landing delay after the report date, by report month.
+
+    Rows are first counted per (report-date text, landing date), so the date
+    rule runs once per distinct pair rather than once per row.
+    """
+    pairs = feed.groupBy("fecha_reporte_web", utc_date("cargado_en").alias("carga")).agg(_n().alias("n"))
+    df = pairs.select(parse_feed_date("fecha_reporte_web").alias("reporte"), "carga", "n").where(
+        F.col("reporte").isNotNull()
+    )
     return (
         df.withColumn("retraso", F.datediff("carga", "reporte"))
         .groupBy(month_label("reporte").alias("anio_mes"))
         .agg(
-            _n().alias("filas"),
-            count_where(F.col("retraso") > threshold_days).alias("tardias"),
+            F.sum("n").cast("bigint").alias("filas"),
+            F.coalesce(F.sum(F.when(F.col("retraso") > threshold_days, F.col("n"))), F.lit(0)).cast("bigint").alias("tardias"),
             F.max("retraso").alias("retraso_max"),
         )
     )
@@ -283,12 +293,13 @@ def municipality_name_conflicts(cases: DataFrame) -> DataFrame:
 def unparsed_date_values(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Non-NULL date texts that the date rule does not read, by column, with their frequency."""
     cols = columns or schemas.FEED_DATE_COLUMNS
-    return (
+    counted = (
         _unpivot(feed, cols, "columna", "texto")
-        .where(F.col("texto").isNotNull() & parse_feed_date("texto").isNull())
+        .where(F.col("texto").isNotNull())
         .groupBy("columna", "texto")
         .agg(_n().alias("filas"))
     )
+    return counted.where(parse_feed_date("texto").isNull())
 
 
 def label_spelling_variants(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -329,12 +340,13 @@ REASON_DEPARTMENT = "departamento_invalido"
 REASON_MUNICIPALITY = "municipio_invalido"
 
 
-def invalid_reason() -> F.Column:
+def invalid_reason(report_date: F.Column | None = None) -> F.Column:
     """The first rule a feed row breaks, or NULL when it breaks none."""
     dep = normalize_code("departamento", DEPARTMENT_WIDTH)
     mun = normalize_code("ciudad_municipio", MUNICIPALITY_WIDTH)
+    date = parse_feed_date("fecha_reporte_web") if report_date is None else report_date
     return (
-        F.when(parse_feed_date("fecha_reporte_web").isNull(), F.lit(REASON_DATE))
+        F.when(date.isNull(), F.lit(REASON_DATE))
         .when(dep.isNull() | ~is_digit_code(dep), F.lit(REASON_DEPARTMENT))
         .when(mun.isNull() | ~is_digit_code(mun), F.lit(REASON_MUNICIPALITY))
     )
@@ -352,7 +364,8 @@ class QuarantineResult:
 def quarantine(feed: DataFrame, quarantine_path: str) -> QuarantineResult:
     """Write failing feed rows with `motivo` to a table; the others pass on unchanged."""
     obs = Observation("quarantine")
-    flagged = feed.withColumn("motivo", invalid_reason())
+    dated = with_feed_dates(feed, {"_fecha_reporte": "fecha_reporte_web"})
+    flagged = dated.withColumn("motivo", invalid_reason(F.col("_fecha_reporte"))).drop("_fecha_reporte")
     failing = flagged.where(F.col("motivo").isNotNull()).observe(
         obs,
         _n().alias("total"),

@@ -19,23 +19,45 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casoflow import schemas
-from casoflow.functions import DEPARTMENT_WIDTH, normalize_code, parse_feed_date
+from casoflow.functions import DEPARTMENT_WIDTH, normalize_code
+from casoflow.functions.dates import with_feed_dates
 from casoflow.operators.dimensions import KeyedDimension, attach, population_dimension
 from casoflow.operators.snapshot import latest_per_key
 from casoflow.sources.tables import conform
 
 POPULATION_COLUMNS = ["codigo_departamento", "departamento_nombre_normalizado", "poblacion"]
 
-
-def current_cases(feed: DataFrame) -> DataFrame:
-    """One row per case: its row with the latest `cargado_en`."""
+# The feed columns the analysis base needs; the reports read only these.
+ANALYSIS_FEED_COLUMNS = [
+    "id_de_caso",
+    "fecha_reporte_web",
+    "fecha_diagnostico",
+    "fecha_recuperado",
+    "departamento_nom",
+    "ciudad_municipio_nom",
+    "sexo",
+    "edad",
+    "estado",
+    "recuperado",
+    "cargado_en",
+]
+
+
+def current_cases(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per case: its row with the latest `cargado_en`.
+
+    With `columns`, only those feed columns are read and shuffled; ties are
+    then broken among rows that differ in those columns.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["id_de_caso", "cargado_en", *columns]))
+        feed = feed.select(*keep)
     return latest_per_key(feed, "id_de_caso", "cargado_en")
 
 
 def with_report_date(cases: DataFrame) -> DataFrame:
     """Add the parsed report date and its year, month and day."""
-    d = parse_feed_date("fecha_reporte_web")
-    return cases.withColumn("fecha_reporte_web_date", d).withColumns(
+    return with_feed_dates(cases, {"fecha_reporte_web_date": "fecha_reporte_web"}).withColumns(
         {
             "anio": F.year("fecha_reporte_web_date"),
             "mes": F.month("fecha_reporte_web_date"),
@@ -44,6 +66,13 @@ def with_report_date(cases: DataFrame) -> DataFrame:
     )
 
 
+def analysis_input(cases: DataFrame) -> DataFrame:
+    """The trusted columns the analysis base reads, from current cases, without population."""
+    return with_feed_dates(cases, {"fecha_reporte_web_date": "fecha_reporte_web"}).withColumnRenamed(
+        "ciudad_municipio_nom", "nombre_municipio"
+    )
+
+
 def department_key() -> F.Column:
     return normalize_code("departamento", DEPARTMENT_WIDTH)
 
