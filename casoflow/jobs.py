@@ -9,10 +9,11 @@ folder under the session's checkpoint root and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.operators.dimensions import capacity_dimension, population_dimension
-from casoflow.plans import quality, reports
+from casoflow.plans import incremental, quality, reports
 from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
@@ -262,3 +263,27 @@ def capacity_left_join(spark: SparkSession, folder: str) -> DataFrame:
         read_feed(spark, folder), capacity_dimension(read_capacity(spark, folder), read_aliases(spark, folder))
     )
 
+
+
+# Incremental runs ----------------------------------------------------------------
+
+
+def _late_cut(feed):
+    """A cut time with about a fifth of the feed landed at or after it."""
+    micros = feed.agg(F.percentile_approx(F.unix_micros("cargado_en"), 0.8, 1000).alias("m")).first()["m"]
+    return F.timestamp_micros(F.lit(micros))
+
+
+def replace_trusted_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted built from earlier landings, then refreshed in place with the later ones."""
+    feed = read_feed(spark, folder)
+    path = new_location(spark, "trusted")
+    incremental.replace_trusted_days(spark, feed, read_population(spark, folder), path, _late_cut(feed))
+    return read_trusted(spark, path)
+
+
+def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing day merged in order into a current-state table keyed by case id."""
+    path = new_location(spark, "case-state")
+    incremental.apply_landings(spark, read_feed(spark, folder), path)
+    return incremental.case_state(spark, path)
