@@ -282,8 +282,12 @@ def replace_trusted_days(spark: SparkSession, folder: str) -> DataFrame:
     return read_trusted(spark, path)
 
 
+# A backfill merges a month of daily landing batches per Spark job.
+BACKFILL_DAYS_PER_JOB = 30
+
+
 def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every landing day merged in order into a current-state table keyed by case id."""
     path = new_location(spark, "case-state")
-    incremental.apply_landings(spark, read_feed(spark, folder), path)
+    incremental.apply_landings(spark, read_feed(spark, folder), path, days_per_job=BACKFILL_DAYS_PER_JOB)
     return incremental.case_state(spark, path)

@@ -11,20 +11,20 @@ dynamic overwrite cannot remove it, so the whole table is rewritten instead.
 
 `merge_latest` keeps a current-state table keyed by id: a batch's rows
 replace stored rows only when they landed later, so re-applying a batch, or
-applying an older row, changes nothing. The table is partitioned by a hash
-bucket of the key, and a batch rewrites only the buckets it touches.
+applying an older row, changes nothing. The table is partitioned like the
+trusted table, by report date, so a day's landings rewrite the few dates they
+touch rather than the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casoflow.operators.snapshot import latest_per_key
 from casoflow.workspace import checkpoint_root
 
 NULL_PART = "~"
-BUCKET = "_cubeta"
-DEFAULT_BUCKETS = 64
 
 
 def partition_key(columns: list[str]) -> Column:
@@ -86,59 +86,46 @@ def refresh_partitions(
     return affected
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
+    partitions: list[str],
+    with_partitions,
     key: str = "id_de_caso",
     order: str = "cargado_en",
-    buckets: int = DEFAULT_BUCKETS,
-    return_changed: bool = False,
     before_commit=None,
-) -> DataFrame | None:
-    """Merge a batch into the current-state table at `path`.
-
-    A stored row is replaced only by a row with a strictly later `order`;
-    among a batch's rows of one key the latest wins, ties broken by a hash of
-    the row. Only the buckets the batch touches are read (the semi join on the
-    partition column lets Spark prune the others at run time) and rewritten.
-    Dynamic overwrite stages the new files and swaps the touched buckets at
-    job commit, so the table may be read and rewritten in one job.
-
-    With `return_changed` or `before_commit`, the merged rows are first
-    checkpointed and the batch rows that won (the keys whose state changed)
-    are computed; `before_commit(changed)` runs before the table is rewritten,
-    and the changed rows are returned.
+) -> DataFrame:
+    """Merge a batch into the current-state table at `path`; returns the rows that changed state.
+
+    Among the batch's rows of one key the latest wins (ties broken by a hash
+    of the row). It replaces the stored row only when it landed strictly
+    later, so re-applying a batch, or an older row, changes nothing. The
+    table is partitioned by `partitions`, which `with_partitions(df)` adds;
+    only the partitions holding a changed key before or after the merge are
+    rewritten (see `refresh_partitions`). `before_commit(changed)` runs once
+    the changed rows are known and before the table is rewritten.
     """
     columns = batch.columns
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
-    incoming = batch.withColumns({BUCKET: bucket_of(key, buckets), "_origen": F.lit(1), "_h": row_hash})
+    incoming = latest_per_key(batch, key, order)
     if _exists(spark, path):
-        touched = incoming.select(BUCKET).distinct()
-        stored = (
-            spark.read.parquet(path)
-            .join(touched, BUCKET, "left_semi")
-            .select(*columns, BUCKET)
-            .withColumns({"_origen": F.lit(0), "_h": F.lit(0).cast("long")})
+        stored = spark.read.parquet(path)
+        known = stored.select(key, F.col(order).alias("_stored_order")).join(incoming.select(key), key, "left_semi")
+        winners = (
+            incoming.join(known, key, "left")
+            .where(F.col("_stored_order").isNull() | (F.col(order) > F.col("_stored_order")))
+            .select(*columns)
         )
-        candidates = stored.unionByName(incoming)
     else:
-        candidates = incoming
-    # Later landing first; on equal time the stored row stays, then the larger hash.
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(), F.col("_origen").asc(), F.col("_h").desc())
-    merged = candidates.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
-    changed = None
-    if return_changed or before_commit is not None:
-        merged = _materialize(spark, merged)
-        changed = _materialize(spark, merged.where(F.col("_origen") == 1).select(*columns))
-        if before_commit is not None:
-            before_commit(changed)
-    write_partitions(merged.drop("_origen", "_h"), path, [BUCKET], replace_all=False)
-    return changed
+        stored, winners = None, incoming
+    changed = _materialize(spark, with_partitions(winners))
+    if before_commit is not None:
+        before_commit(changed.select(*columns))
+    if stored is None:
+        write_partitions(changed, path, partitions, replace_all=True)
+    else:
+        refresh_partitions(spark, stored, changed.select(*stored.columns), path, key, partitions)
+    return changed.select(*columns)
 
 
 def read_state(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.functions import utc_date
+from casoflow.functions.dates import with_feed_dates
 from casoflow.operators.dimensions import population_dimension
 from casoflow.operators.partitions import merge_latest, read_state, refresh_partitions
 from casoflow.plans.trusted import current_cases, read_trusted, run_trusted, trusted_projection
@@ -38,20 +39,48 @@ def replace_trusted_days(
     return refresh_trusted(spark, feed.where(~before), population, path)
 
 
+# The case-state table is partitioned like the trusted table, by report date.
+STATE_PARTITIONS = schemas.TRUSTED_PARTITIONS
+
+
+def with_state_partitions(rows: DataFrame) -> DataFrame:
+    """Feed rows with the report-date partition columns of the case-state table."""
+    dated = with_feed_dates(rows, {"_fecha_particion": "fecha_reporte_web"})
+    return dated.withColumns(
+        {
+            "anio": F.year("_fecha_particion"),
+            "mes": F.month("_fecha_particion"),
+            "dia": F.dayofmonth("_fecha_particion"),
+        }
+    ).drop("_fecha_particion")
+
+
+def merge_landing(spark: SparkSession, batch: DataFrame, path: str, before_commit=None) -> DataFrame:
+    """Merge one batch of feed rows into the case-state table; returns the rows that changed."""
+    return merge_latest(spark, batch, path, STATE_PARTITIONS, with_state_partitions, before_commit=before_commit)
+
+
 def landing_days(feed: DataFrame) -> list:
     """The distinct UTC landing dates of the feed, in order (one per batch)."""
     return [r["d"] for r in feed.select(utc_date("cargado_en").alias("d")).distinct().orderBy("d").collect()]
 
 
-def apply_landings(spark: SparkSession, feed: DataFrame, path: str, days: list | None = None) -> int:
-    """Merge the feed into the case-state table at `path`, one landing day per batch, in order.
+def apply_landings(
+    spark: SparkSession, feed: DataFrame, path: str, days: list | None = None, days_per_job: int = 1
+) -> int:
+    """Merge the feed into the case-state table at `path`, one landing day per batch, in date order.
 
-    Returns the number of batches applied.
+    Each batch is one calendar day (UTC) of `cargado_en`. With `days_per_job`
+    above 1, consecutive day batches are merged in one Spark job: a later
+    day's rows always landed later, so the result is exactly that of merging
+    the days one by one, and a backfill needs far fewer jobs. Returns the
+    number of day batches.
     """
     days = landing_days(feed) if days is None else days
     day = utc_date("cargado_en")
-    for d in days:
-        merge_latest(spark, feed.where(day == F.lit(d)), path)
+    step = max(1, days_per_job)
+    for i in range(0, len(days), step):
+        merge_landing(spark, feed.where(day.isin(days[i : i + step])), path)
     return len(days)
 
 

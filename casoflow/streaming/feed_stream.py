@@ -5,7 +5,7 @@ job restarts where it left off, and none uses a watermark: a row that lands
 200 days after its report date is applied like any other.
 
 - `stream_case_state`: each micro-batch is merged into the current-state
-  table keyed by case id (`merge_latest`): older rows and re-sends change
+  table keyed by case id (`merge_landing`): older rows and re-sends change
   nothing, so a batch replayed after a restart is harmless.
 - `stream_trusted`: each micro-batch first finds the cases whose state it
   changes, refreshes the trusted partitions that hold them, and only then
@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from casoflow import schemas
 from casoflow.functions import parse_feed_date
 from casoflow.operators.dimensions import population_dimension
-from casoflow.operators.partitions import _exists, merge_latest, refresh_partitions
+from casoflow.operators.partitions import _exists, refresh_partitions
+from casoflow.plans.incremental import merge_landing
 from casoflow.plans.trusted import read_trusted, trusted_projection, write_trusted
 
 
@@ -50,7 +51,7 @@ def stream_case_state(
     """Start merging the feed stream into the case-state table; returns the running query."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, state_path)
+        merge_landing(batch.sparkSession, batch, state_path)
 
     return _start(feed_stream(spark, landing, files_per_batch), checkpoint, apply, "case_state")
 
@@ -78,7 +79,7 @@ def stream_trusted(
             else:
                 write_trusted(rows, trusted_path)
 
-        merge_latest(session, batch, state_path, before_commit=refresh)
+        merge_landing(session, batch, state_path, before_commit=refresh)
 
     return _start(feed_stream(spark, landing, files_per_batch), checkpoint, apply, "trusted")
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.operators.dimensions import DimensionKeyError, capacity_dimension, population_dimension
-from casoflow.operators.partitions import merge_latest, read_state, refresh_partitions
+from casoflow.operators.partitions import read_state, refresh_partitions
+from casoflow.plans.incremental import merge_landing
 from casoflow.plans.base import analysis_base
 from casoflow.plans.trusted import analysis_input, current_cases, read_trusted, run_trusted, trusted_projection
 from casoflow.sources.csv import read_csv, read_feed_csv, write_csv
@@ -171,9 +172,9 @@ def test_merge_latest_ignores_older_rows_and_replays(spark, scratch):
         {"id_de_caso": 1, "recuperado": "RECUPERADO", "cargado_en": TS(2021, 2, 1)},
         {"id_de_caso": 2, "recuperado": "FALLECIDO", "cargado_en": TS(2020, 12, 1)},
     ])
-    merge_latest(spark, first, path)
-    merge_latest(spark, later, path)
-    merge_latest(spark, later, path)
+    merge_landing(spark, first, path)
+    merge_landing(spark, later, path)
+    merge_landing(spark, later, path)
     got = {r["id_de_caso"]: r["recuperado"] for r in read_state(spark, path, schemas.FEED_COLUMNS).collect()}
     assert got == {1: "RECUPERADO", 2: "ACTIVO"}
     assert read_state(spark, path, schemas.FEED_COLUMNS).count() == 2
