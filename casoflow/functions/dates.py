@@ -8,11 +8,10 @@ The feed writes dates in four forms, chosen per record:
     d/M/yyyy H:mm:ss           6/3/2021 0:00:00      (day first)
 
 Text is trimmed first. Any other text, and any impossible date or time such as
-2021-02-30 or 31/4/2021, gives NULL. The rule is written with plain string and
-integer expressions, so it never raises and gives the same answer whatever the
-session's ANSI mode, time zone or legacy parser policy. One regular expression
-checks the shape; the parts are then cut out by position (ISO forms) or by a
-split (day-first form), all inside whole-stage codegen.
+2021-02-30 or 31/4/2021, gives NULL. The rule is written with built-in string and
+date expressions, so it never raises and gives the same answer whatever the
+session's ANSI mode, time zone or legacy parser policy; it stays inside
+whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -20,12 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The four accepted shapes: the ISO forms, and the day-first form.
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})?$"
-DAY_FIRST_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
-
-# Form codes.
-_ISO, _DAY_FIRST = 1, 2
+# The four accepted forms as one anchored pattern: the three ISO forms and the
+# day-first form with one- or two-digit day, month and hour.
+DATE_SHAPE = (
+    r"^(\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})?"
+    r"|\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2})$"
+)
 
 BLANKS = " \t"
 
@@ -35,88 +34,42 @@ def trim_blanks(c: Column) -> Column:
     return F.btrim(c, F.lit(BLANKS))
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return (
-        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(m.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
-def _form(t: Column) -> Column:
-    return F.when(t.rlike(ISO_SHAPE), F.lit(_ISO)).when(t.rlike(DAY_FIRST_SHAPE), F.lit(_DAY_FIRST))
-
-
-def _parts(t: Column, form: Column) -> dict[str, Column]:
-    """Year, month, day, hour, minute and second of trimmed text t of the given form."""
-    dmy_date = F.substring_index(t, " ", 1)
-    dmy_time = F.substring_index(t, " ", -1)
-
-    # The parts of a recognised form are digits only, so the casts cannot fail.
-    def part(iso: Column, dmy: Column, iso_has_it: Column = F.lit(True)) -> Column:
-        return F.when((form == _ISO) & iso_has_it, iso).when(form == _DAY_FIRST, dmy).cast("int")
-
-    iso_time = F.length(t) > 10
-
-    return {
-        "y": part(F.substring(t, 1, 4), F.substring_index(dmy_date, "/", -1)),
-        "m": part(F.substring(t, 6, 2), F.substring_index(F.substring_index(dmy_date, "/", 2), "/", -1)),
-        "d": part(F.substring(t, 9, 2), F.substring_index(dmy_date, "/", 1)),
-        "hh": F.coalesce(part(F.substring(t, 12, 2), F.substring_index(dmy_time, ":", 1), iso_time), F.lit(0)),
-        "mi": F.coalesce(
-            part(F.substring(t, 15, 2), F.substring_index(F.substring_index(dmy_time, ":", 2), ":", -1), iso_time),
-            F.lit(0),
-        ),
-        "ss": F.coalesce(part(F.substring(t, 18, 2), F.substring_index(dmy_time, ":", -1), iso_time), F.lit(0)),
-    }
-
-
-def _date_from(p: dict[str, Column]) -> Column:
-    y, m, d = p["y"], p["m"], p["d"]
-    valid = (
-        m.between(1, 12)
-        & (d >= 1)
-        & (d <= _days_in_month(y, m))
-        & (p["hh"] <= 23)
-        & (p["mi"] <= 59)
-        & (p["ss"] <= 59)
-    )
-    return F.when(valid, F.make_date(y, m, d))
-
-
 def parse_feed_date(c: Column | str) -> Column:
     """Apply the date rule to a text column; returns a DATE column.
 
-    As a single expression this evaluates its parts several times; it suits
-    small inputs such as the distinct texts of a column. Over whole tables use
-    `with_feed_dates`, which computes each part once.
+    One pattern check guards the conversion, so the parts, cut out by
+    position (ISO forms) or between separators (day-first form), are digits
+    whenever they are cast. `try_make_timestamp_ntz` turns impossible dates
+    and times into NULL in any ANSI mode, and a time-zone-free timestamp
+    gives the date written. Each part appears once in the expression, which
+    stays small even where the optimizer copies it into a pushed-down filter.
     """
     raw = F.col(c) if isinstance(c, str) else c
     t = trim_blanks(raw.cast("string"))
-    return _date_from(_parts(t, _form(t)))
+    iso = F.substring(t, 5, 1) == F.lit("-")
+    with_time = F.length(t) > 10
+    dmy_date = F.substring_index(t, " ", 1)
+    dmy_time = F.substring_index(t, " ", -1)
 
+    def part(iso_part: Column, dmy_part: Column) -> Column:
+        return F.when(iso, iso_part).otherwise(dmy_part).cast("int")
 
-def with_feed_dates(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
-    """Add DATE columns by the date rule: output name -> source text column.
+    def time_part(iso_part: Column, dmy_part: Column) -> Column:
+        return F.when(with_time, part(iso_part, dmy_part)).otherwise(F.lit(0))
 
-    The text is trimmed, its form recognised and its parts cut out in
-    separate projections, so each step runs once per value and the generated
-    code stays small.
-    """
-    names = list(columns)
-    tmp = {n: f"__date_{i}" for i, n in enumerate(names)}
-    src = {n: (F.col(columns[n]) if isinstance(columns[n], str) else columns[n]) for n in names}
-    df = df.withColumns({f"{tmp[n]}_t": trim_blanks(src[n].cast("string")) for n in names})
-    df = df.withColumns({f"{tmp[n]}_f": _form(F.col(f"{tmp[n]}_t")) for n in names})
-    staged = {}
-    for n in names:
-        for k, v in _parts(F.col(f"{tmp[n]}_t"), F.col(f"{tmp[n]}_f")).items():
-            staged[f"{tmp[n]}_{k}"] = v
-    df = df.withColumns(staged)
-    keys = ["y", "m", "d", "hh", "mi", "ss"]
-    df = df.withColumns({n: _date_from({k: F.col(f"{tmp[n]}_{k}") for k in keys}) for n in names})
-    return df.drop(*[f"{tmp[n]}_{k}" for n in names for k in ["t", "f", *keys]])
+    y = part(F.substring(t, 1, 4), F.substring_index(dmy_date, "/", -1))
+    m = part(F.substring(t, 6, 2), F.substring_index(F.substring_index(dmy_date, "/", 2), "/", -1))
+    d = part(F.substring(t, 9, 2), F.substring_index(dmy_date, "/", 1))
+    hh = time_part(F.substring(t, 12, 2), F.substring_index(dmy_time, ":", 1))
+    mi = time_part(F.substring(t, 15, 2), F.substring_index(F.substring_index(dmy_time, ":", 2), ":", -1))
+    ss = time_part(F.substring(t, 18, 2), F.substring_index(dmy_time, ":", -1))
+    stamp = F.try_make_timestamp_ntz(y, m, d, hh, mi, F.when(ss <= 59, ss))
+    return F.when(t.rlike(DATE_SHAPE), F.to_date(stamp))
+
+
+def with_feed_dates(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Add DATE columns by the date rule: output name -> source text column."""
+    return df.withColumns({name: parse_feed_date(src) for name, src in columns.items()})
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -6,6 +6,7 @@ the previous version. The base is persisted once, narrow (the twelve columns
 the reports read), and the two shared pre-aggregates are persisted on top of
 it, so the base is scanned four times in all. Persisted blocks lost with an
 executor are recomputed from lineage, which is short here: a scan and a join.
+The eight writes are independent small jobs and are submitted concurrently.
 
 `run_daily` chains the stages: trusted table written, read back from the
 same location, analysis base, reports. A failing stage raises and stops the
@@ -14,6 +15,8 @@ run; no later stage runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +51,19 @@ def publish_reports(base: DataFrame, root: str) -> dict[str, str]:
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     daily = department_daily(base).persist(StorageLevel.MEMORY_AND_DISK)
     towns = municipality_totals(base).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
+    paths = {name: f"{root}/{name}" for name in PUBLISHED}
     try:
-        for name, report in published_reports(base, daily, towns).items():
-            path = f"{root}/{name}"
-            write_table(report, path)
-            paths[name] = path
+        # The reports are small and independent: their jobs run concurrently.
+        built = published_reports(base, daily, towns)
+        with ThreadPoolExecutor(max_workers=len(built)) as pool:
+            futures = [pool.submit(write_table, report, paths[name]) for name, report in built.items()]
+            for f in futures:
+                f.result()
     finally:
         towns.unpersist()
         daily.unpersist()
         base.unpersist()
-    return {name: paths[name] for name in PUBLISHED}
+    return paths
 
 
 def run_daily(
