@@ -166,6 +166,11 @@ def imported_cases_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return quality.imported_cases_by_country(current_cases(read_feed(spark, folder)))
 
 
+def hospital_load_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    cases = current_cases(read_feed(spark, folder), ["departamento_nom", "ubicacion"])
+    return quality.hospital_load_by_department(cases)
+
+
 def approx_distinct_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_distinct_cases_by_department(read_feed(spark, folder))
 

@@ -339,3 +339,11 @@ REPORT_INVARIANTS_CHECK = "\nUNION ALL\n".join(
         "fallecidos", "recuperados", "top_en_capacidad", "top_20",
     ]
 )
+
+HOSPITAL_LOAD_BY_DEPARTMENT = f"""WITH {CURRENT}
+SELECT departamento_nom, count(*) AS casos,
+  count(*) FILTER (WHERE {fold('ubicacion')} = 'CASA') AS en_casa,
+  count(*) FILTER (WHERE {fold('ubicacion')} = 'HOSPITAL') AS hospital,
+  count(*) FILTER (WHERE {fold('ubicacion')} = 'HOSPITAL UCI') AS uci,
+  count(*) FILTER (WHERE {fold('ubicacion')} = 'FALLECIDO') AS fallecidos
+FROM cur GROUP BY departamento_nom"""

@@ -107,6 +107,20 @@ def imported_cases_by_country(cases: DataFrame) -> DataFrame:
     )
 
 
+# Folded location labels and the column that counts each.
+LOCATIONS = {"CASA": "en_casa", "HOSPITAL": "hospital", "HOSPITAL UCI": "uci", "FALLECIDO": "fallecidos"}
+
+
+def hospital_load_by_department(cases: DataFrame) -> DataFrame:
+    """Current cases per department name by where they are, from the folded `ubicacion`.
+
+    Other labels (such as N/A) and NULLs count only in `casos`.
+    """
+    place = fold_name("ubicacion")
+    counts = [count_where(place == F.lit(label)).alias(name) for label, name in LOCATIONS.items()]
+    return cases.groupBy("departamento_nom").agg(_n().alias("casos"), *counts)
+
+
 def approx_distinct_cases_by_department(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct cases per department name over all landed rows (HyperLogLog++)."""
     return feed.groupBy("departamento_nom").agg(

@@ -29,6 +29,7 @@ CASES = [
     ("age_band_distribution", sql.AGE_BAND_DISTRIBUTION),
     ("mortality_by_municipality_code", sql.MORTALITY_BY_MUNICIPALITY_CODE),
     ("imported_cases_by_country", sql.IMPORTED_CASES_BY_COUNTRY),
+    ("hospital_load_by_department", sql.HOSPITAL_LOAD_BY_DEPARTMENT),
     ("unmatched_population_codes", sql.UNMATCHED_POPULATION_CODES),
     ("unmatched_capacity_names", sql.UNMATCHED_CAPACITY_NAMES),
     ("feed_null_profile", sql.FEED_NULL_PROFILE),
