@@ -5,23 +5,43 @@ status. The latest `cargado_en` per `id_de_caso` is the case's current state.
 Ties between differing rows that share that time are broken by a 64-bit hash
 of the whole row, so reruns over the same input keep the same row.
 
-Spark plans this as one shuffle on the key: a row_number window filtered to
-the first row, which the optimizer turns into a group limit that also drops
-older rows before the exchange. The tie-break hash is computed below the
-exchange, so only the columns the caller reads cross the shuffle.
+The plan holds even when one case, or one group of exact copies, carries a
+large share of all rows:
+
+1. exact copies collapse first (`dropDuplicates`), with map-side partial
+   de-duplication before the shuffle, so a hot group of copies is cut down
+   to one row per task before it moves;
+2. the greatest (landing time, row hash) per key comes from a narrow
+   aggregate of three columns, again pre-aggregated before its shuffle;
+3. the winning rows are picked with a semi join on (key, time, hash); a key
+   with many distinct versions makes a skewed join partition, which adaptive
+   execution splits across tasks because nothing after the join needs the
+   rows grouped by key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HASH = "_fila_hash"
+
 
 def latest_per_key(df: DataFrame, key: str = "id_de_caso", order: str = "cargado_en") -> DataFrame:
-    """One row per key: the row with the greatest `order` value."""
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last(), row_hash.desc())
-    return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
+    """One row per key: the row with the greatest `order` value (ties: greatest row hash)."""
+    columns = df.columns
+    distinct = df.dropDuplicates().withColumn(_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+    best = (
+        distinct.groupBy(key)
+        .agg(F.max(F.struct(F.col(order).alias("o"), F.col(_HASH).alias("h"))).alias("_mejor"))
+        .select(key, F.col("_mejor.o").alias("_o"), F.col("_mejor.h").alias("_h"))
+    )
+    cond = (
+        (distinct[key] == best[key])
+        & distinct[order].eqNullSafe(best["_o"])
+        & (distinct[_HASH] == best["_h"])
+    )
+    return distinct.join(best, cond, "left_semi").select(*columns)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

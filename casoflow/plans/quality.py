@@ -252,10 +252,11 @@ def dedupe_rows(feed: DataFrame) -> DataFrame:
 def case_version_history(feed: DataFrame) -> DataFrame:
     """Cases with two or more distinct rows: versions, landing span, first and last outcome.
 
-    The feed is partitioned once by case id; the exact-duplicate removal and
-    the per-case aggregation both run on that partitioning.
+    Exact copies collapse first, de-duplicated on the map side before their
+    shuffle; the per-case aggregates are partial-aggregated as well, so a case
+    landed very many times never gathers its rows in one task.
     """
-    versions = feed.repartition("id_de_caso").dropDuplicates()
+    versions = feed.dropDuplicates()
     return (
         versions.groupBy("id_de_caso")
         .agg(

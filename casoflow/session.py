@@ -5,10 +5,8 @@ The jobs run on any session; these settings are what they were tuned with.
 - Adaptive execution coalesces small shuffle partitions, splits skewed ones
   (the capital holds a tenth of all rows) and turns small joins into
   broadcasts at run time.
-- The group limit the optimizer would add before the shuffle of the
-  current-state window is turned off: later versions of a case land days
-  apart, in other files, so the extra sort of every row before the exchange
-  seldom removes one.
+- Skew-join splitting stays on: the current-state semi join relies on it
+  when one case carries a large share of the rows.
 - Session time zone UTC, so timestamps print as they are stored; the rules
   themselves do not depend on it.
 """
@@ -21,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
 }
 

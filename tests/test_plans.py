@@ -40,10 +40,14 @@ def test_reports_read_only_needed_columns(spark, sf0001):
         assert unused not in scan
 
 
-def test_current_state_is_one_shuffle_on_case_id(spark, sf0001):
+def test_current_state_never_gathers_a_case_in_one_task(spark, sf0001):
     text = plan(jobs.analysis_base(spark, sf0001))
-    assert text.count("hashpartitioning(id_de_caso") == 1
-    assert "WindowGroupLimit" in text
+    # No window keyed by case: copies and versions are cut down by partial aggregates,
+    # and the winners are picked with a semi join that adaptive execution can split.
+    assert "Window" not in text
+    assert "LeftSemi" in text
+    assert text.count("partial_max") >= 1
+    assert text.count("HashAggregate") >= 2
 
 
 def test_repartitioning_changes_no_exact_result(spark, sf0001):
