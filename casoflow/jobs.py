@@ -150,6 +150,10 @@ def incidence_per_100k(spark: SparkSession, folder: str) -> DataFrame:
     return quality.incidence_per_100k(_trusted_in_memory(spark, folder))
 
 
+def weekly_incidence_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weekly_incidence_by_department(_trusted_in_memory(spark, folder))
+
+
 def daily_deaths_by_death_date(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_deaths_by_death_date(current_cases(read_feed(spark, folder)))
 

@@ -347,3 +347,10 @@ SELECT departamento_nom, count(*) AS casos,
   count(*) FILTER (WHERE {fold('ubicacion')} = 'HOSPITAL UCI') AS uci,
   count(*) FILTER (WHERE {fold('ubicacion')} = 'FALLECIDO') AS fallecidos
 FROM cur GROUP BY departamento_nom"""
+
+WEEKLY_INCIDENCE_BY_DEPARTMENT = f"""WITH {CURRENT},\n{POP},\n{TRUSTED}
+SELECT codigo_departamento, CAST(date_trunc('week', fecha_reporte_web_date) AS DATE) AS semana, count(*) AS casos,
+  any_value(poblacion) AS poblacion,
+  CASE WHEN any_value(poblacion) > 0 THEN {rate('count(*)', 'any_value(poblacion)', '100000')} END AS tasa_100k
+FROM trusted WHERE codigo_departamento IS NOT NULL AND fecha_reporte_web_date IS NOT NULL
+GROUP BY 1, 2"""

@@ -143,6 +143,17 @@ def incidence_per_100k(trusted: DataFrame) -> DataFrame:
     )
 
 
+def weekly_incidence_by_department(trusted: DataFrame) -> DataFrame:
+    """Cases per 100,000 inhabitants per matched department and report week (weeks start on Monday)."""
+    return (
+        trusted.where(F.col("codigo_departamento").isNotNull() & F.col("fecha_reporte_web_date").isNotNull())
+        .groupBy("codigo_departamento", F.date_trunc("week", "fecha_reporte_web_date").cast("date").alias("semana"))
+        .agg(F.first("poblacion").alias("poblacion"), _n().alias("casos"))
+        .withColumn("tasa_100k", guarded_rate("casos", "poblacion", 100_000.0))
+        .select("codigo_departamento", "semana", "casos", "poblacion", "tasa_100k")
+    )
+
+
 # Join losses ----------------------------------------------------------------
 
 

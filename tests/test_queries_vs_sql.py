@@ -26,6 +26,7 @@ CASES = [
     ("cumulative_cases_by_department", sql.CUMULATIVE_CASES_BY_DEPARTMENT),
     ("daily_deaths_by_death_date", sql.DAILY_DEATHS_BY_DEATH_DATE),
     ("incidence_per_100k", sql.INCIDENCE_PER_100K),
+    ("weekly_incidence_by_department", sql.WEEKLY_INCIDENCE_BY_DEPARTMENT),
     ("age_band_distribution", sql.AGE_BAND_DISTRIBUTION),
     ("mortality_by_municipality_code", sql.MORTALITY_BY_MUNICIPALITY_CODE),
     ("imported_cases_by_country", sql.IMPORTED_CASES_BY_COUNTRY),
