@@ -146,6 +146,10 @@ def age_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.age_band_distribution(_base_with(spark, folder, ("unidad_medida",)))
 
 
+def case_fatality_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.case_fatality_by_age_band(_base_with(spark, folder, ("unidad_medida",)))
+
+
 def incidence_per_100k(spark: SparkSession, folder: str) -> DataFrame:
     return quality.incidence_per_100k(_trusted_in_memory(spark, folder))
 

@@ -354,3 +354,11 @@ SELECT codigo_departamento, CAST(date_trunc('week', fecha_reporte_web_date) AS D
   CASE WHEN any_value(poblacion) > 0 THEN {rate('count(*)', 'any_value(poblacion)', '100000')} END AS tasa_100k
 FROM trusted WHERE codigo_departamento IS NOT NULL AND fecha_reporte_web_date IS NOT NULL
 GROUP BY 1, 2"""
+
+CASE_FATALITY_BY_AGE_BAND = _BASE_WITH + f""", aged AS (
+  SELECT *, CASE WHEN edad IS NULL THEN NULL WHEN unidad_medida = 1 THEN edad
+    WHEN unidad_medida IN (2, 3) THEN 0 END AS anios FROM base
+)
+SELECT CAST(CASE WHEN anios >= 0 THEN least(floor(anios / 10) * 10, 80) END AS INTEGER) AS banda, departamento_nom,
+  count(*) AS casos, {DEATHS} AS fallecidos, {rate(DEATHS, 'count(*)')} AS tasa_letalidad
+FROM aged GROUP BY 1, 2"""

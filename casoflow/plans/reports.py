@@ -258,6 +258,16 @@ def age_band_distribution(base_with_units: DataFrame) -> DataFrame:
     )
 
 
+def case_fatality_by_age_band(base_with_units: DataFrame) -> DataFrame:
+    """Deaths per 100 cases by age band and department; needs `unidad_medida` beside `edad`."""
+    return (
+        base_with_units.withColumn("banda", age_band())
+        .groupBy("banda", "departamento_nom")
+        .agg(F.count(F.lit(1)).alias("casos"), count_where(is_death()).alias("fallecidos"))
+        .withColumn("tasa_letalidad", percent_rate("fallecidos", "casos"))
+    )
+
+
 # Names and builders of the eight published reports, in publishing order.
 PUBLISHED = [
     "casos_por_departamento",

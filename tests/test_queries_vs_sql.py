@@ -28,6 +28,7 @@ CASES = [
     ("incidence_per_100k", sql.INCIDENCE_PER_100K),
     ("weekly_incidence_by_department", sql.WEEKLY_INCIDENCE_BY_DEPARTMENT),
     ("age_band_distribution", sql.AGE_BAND_DISTRIBUTION),
+    ("case_fatality_by_age_band", sql.CASE_FATALITY_BY_AGE_BAND),
     ("mortality_by_municipality_code", sql.MORTALITY_BY_MUNICIPALITY_CODE),
     ("imported_cases_by_country", sql.IMPORTED_CASES_BY_COUNTRY),
     ("hospital_load_by_department", sql.HOSPITAL_LOAD_BY_DEPARTMENT),
