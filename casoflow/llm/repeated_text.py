@@ -36,6 +36,10 @@ _REACH = LENGTH - ANCHOR + 1  # places of the anchor in a string
 GROUP_BYTES = 6 << 20
 
 
+#: Anchors travel as the upper 48 bits of their hash; the few that differ only below are sorted out later.
+_DIGIT = np.uint64(16)
+
+
 class Stretches:
     """A group's texts cut into stretches: neighbouring strings with the same anchor.
 
@@ -74,14 +78,14 @@ class Stretches:
         self.doc = np.searchsorted(self.starts, begin, "right") - 1
 
     def keep_repeated(self, elsewhere: np.ndarray) -> None:
-        """Drop stretches whose anchor is in one document only; elsewhere: anchors that other groups have."""
+        """Drop stretches whose anchor is in one document only; elsewhere: anchor digits that other groups have."""
         order = np.lexsort((self.doc, self.anchor))
         anchor, doc = self.anchor[order], self.doc[order]
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
         last = np.append(first[1:], len(anchor)) - 1
         kept = np.zeros(len(anchor), bool)
         kept[order] = np.repeat(doc[first] != doc[last], last - first + 1) if len(anchor) else False
-        kept |= np.isin(self.anchor, elsewhere)
+        kept |= np.isin(self.anchor >> _DIGIT, elsewhere)
         self.begin, self.count, self.anchor, self.doc = (x[kept] for x in (self.begin, self.count, self.anchor, self.doc))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +109,17 @@ class Stretches:
         )
 
 
+def _pack_digits(digits: np.ndarray) -> bytes:
+    return pack(high=(digits >> np.uint64(32)).astype(np.uint16), low=digits.astype(np.uint32))
+
+
+def _unpack_digits(value: bytes) -> np.ndarray:
+    high, low = (c.to_numpy().astype(np.uint64) for c in unpack(value).columns)
+    return high << np.uint64(32) | low
+
+
 def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
-    return ((anchors >> np.uint64(11)) % np.uint64(buckets)).astype(np.int64)
+    return ((anchors >> _DIGIT) % np.uint64(buckets)).astype(np.int64)
 
 
 def _repeated_anchors(batches: list[np.ndarray]) -> list[np.ndarray]:
@@ -209,20 +222,21 @@ def remove_repeated_text(
             anchors = np.unique(Stretches(row["texts"]).anchor)
             for bucket, chosen in enumerate(parts(_bucket(anchors, buckets), buckets)):
                 if len(chosen):
-                    yield _row(bucket=bucket, group=row["group"], content=pack(anchor=anchors[chosen]))
+                    yield _row(bucket=bucket, group=row["group"], content=_pack_digits(np.unique(anchors[chosen] >> _DIGIT)))
 
     def find_repeated(table: pa.Table) -> pa.Table:
-        sent = [unpack(v).column("anchor").to_numpy() for v in table["content"].to_pylist()]
-        found = [pack(anchor=a) for a in _repeated_anchors(sent)]
+        sent = [_unpack_digits(v) for v in table["content"].to_pylist()]
+        found = [_pack_digits(a) for a in _repeated_anchors(sent)]
         return pa.table({"group": table["group"], "anchors": pa.array(found, pa.binary())})
 
     sent = texts.mapInArrow(send_anchors, "bucket long, group long, content binary")
     repeated = sent.groupBy("bucket").applyInArrow(find_repeated, "group long, anchors binary")
-    known = texts.join(repeated.groupBy("group").agg(F.collect_list("anchors").alias("anchors")), "group", "left")
+    repeated = repeated.groupBy("group").agg(F.collect_list("anchors").alias("anchors")).persist(StorageLevel.DISK_ONLY)
+    known = texts.join(repeated, "group", "left")
 
     def left_over(row) -> tuple[Stretches, np.ndarray, np.ndarray]:
         group = Stretches(row["texts"])
-        elsewhere = [unpack(a).column("anchor").to_numpy() for a in row["anchors"] or ()]
+        elsewhere = [_unpack_digits(a) for a in row["anchors"] or ()]
         group.keep_repeated(np.concatenate(elsewhere) if elsewhere else np.zeros(0, np.uint64))
         return group, *group.distinct()
 
@@ -239,7 +253,6 @@ def remove_repeated_text(
         replies = [pack(**r) for r in _earliest_elsewhere([unpack(v) for v in table["content"].to_pylist()])]
         return pa.table({"group": table["group"], "reply": pa.array(replies, pa.binary()), "bucket": table["bucket"]})
 
-    known = known.persist(StorageLevel.DISK_ONLY)
     stretches = known.mapInArrow(send_stretches, "bucket long, group long, content binary")
     replies = stretches.groupBy("bucket").applyInArrow(sort_strings, "group long, reply binary, bucket long")
     replies = replies.groupBy("group").agg(F.collect_list(F.struct("bucket", "reply")).alias("replies"))
