@@ -35,8 +35,10 @@ SIMILARITY = 0.8
 #: Tokens that sets must share to meet at first.
 DEPTH = 3
 RECALL = 0.999
-#: Buckets of up to so many sets are compared pair by pair.
-SMALL = 10
+#: Buckets of up to so many sets are compared pair by pair, in one task each.
+SMALL = 400
+#: Buckets of up to so many sets give all their links.
+ALL_LINKS = 12
 
 _POWERS = np.array([pow(0x100000001B3, k, 1 << 64) for k in range(64)], np.uint64)
 
@@ -111,24 +113,62 @@ def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
     return df.select(doc_id, text).mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch binary, paths array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose sketches are as similar as asked for."""
-    sides = [sets.select(F.col("id").alias(n), F.col("sketch").alias(f"sketch_{n}")) for n in ("a", "b")]
+def _similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether sketches are as similar as asked for, less the bins that agree by chance."""
+    either = ((a > 0) | (b > 0)).sum(-1)
+    equal = ((a == b) & (a > 0)).sum(-1)
+    return equal - (either - equal) / 254 >= (similarity - 1e-9) * either
+
+
+def _links_within(sketches: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Similar pairs of a bucket: all of them in the smallest buckets, else those that hold its classes together."""
+    count = len(sketches)
+    similar = np.stack([_similar(row, sketches, similarity) for row in sketches])
+    if count <= ALL_LINKS:
+        return [(a, b) for a, b in zip(*np.nonzero(similar)) if a < b]
+    links, free = [], np.ones(count, bool)
+    for root in range(count):
+        reached = [root] if free[root] else []
+        free[root] = False
+        while reached:
+            a = reached.pop()
+            found = np.flatnonzero(similar[a] & free)
+            free[found] = False
+            links += [(a, b) for b in found]
+            reached += found.tolist()
+    return links
+
+
+def _compare_small(buckets: DataFrame, similarity: float, kind: str) -> DataFrame:
+    """Links within buckets, each given as one row of `sets` (id, sketch)."""
 
     def compare(batches):
         for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, BINS) for n in ("sketch_a", "sketch_b")
-            )
-            either = ((a > 0) | (b > 0)).sum(1)
-            equal = ((a == b) & (a > 0)).sum(1)
-            found = (equal - (either - equal) / 254) / np.maximum(either, 1) >= similarity - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(found))
+            a, b = [], []
+            for sets in batch.column("sets"):
+                ids = sets.values.field("id").to_pylist()
+                sketches = np.frombuffer(b"".join(sets.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+                for x, y in _links_within(sketches, similarity):
+                    a.append(min(ids[x], ids[y]))
+                    b.append(max(ids[x], ids[y]))
+            id_type = batch.column("sets").values.field("id").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
+
+    return buckets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}")
 
-    kind = sets.schema["id"].dataType.simpleString()
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
-        compare, f"a {kind}, b {kind}"
-    )
+
+def _compare_with_leader(members: DataFrame, similarity: float) -> DataFrame:
+    """members (with sketch and leader_sketch) and whether each is `linked` to its leader."""
+
+    def compare(batches):
+        for batch in batches:
+            sides = [np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, BINS) for n in ("sketch", "leader_sketch")]
+            linked = pa.array(_similar(*sides, similarity))
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["leader_sketch"]).columns, linked], [*names, "linked"])
+
+    names = [n for n in members.columns if n != "leader_sketch"]
+    schema = members.drop("leader_sketch").schema.add("linked", "boolean")
+    return members.mapInArrow(compare, schema)
 
 
 def link_near_duplicates(
@@ -145,25 +185,30 @@ def link_near_duplicates(
     owners = documents.groupBy("set_key").agg(F.min("doc_id").alias("id"))
     sets = documents.join(owners, "set_key").where("doc_id = id").select("id", "sketch", "paths").checkpoint()
 
-    waiting = sets.select("id", F.explode("paths").alias("bucket"))
+    kind = sets.schema["id"].dataType.simpleString()
+    paths = sets.select("id", F.explode("paths").alias("bucket"))
+    shared = paths.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    waiting = paths.join(shared, "bucket").join(sets.select("id", "sketch"), "id").checkpoint()
     links, level = None, 0
     while True:
-        chosen = F.min(F.struct(F.xxhash64("id", "bucket").alias("h"), "id"))
-        sizes = waiting.groupBy("bucket").agg(F.count("*").alias("n"), chosen.alias("leader")).where("n > 1")
-        met = waiting.join(sizes.select("bucket", "n", F.col("leader.id").alias("leader")), "bucket")
-        small = met.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-        small = small.select(F.posexplode("ids").alias("k", "a"), "ids").select("a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
-        large = met.where((F.col("n") > SMALL) & (F.col("id") != F.col("leader")))
-        large = large.select("bucket", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"), "id").checkpoint()
-        found = _linked(small.union(large.select("a", "b")).distinct(), sets, similarity).checkpoint()
+        chosen = F.min_by(F.struct("id", "sketch"), F.xxhash64("id", "bucket"))
+        buckets = waiting.groupBy("bucket").agg(F.count("*").alias("n"), chosen.alias("leader")).where("n > 1")
+        met = waiting.join(buckets, "bucket")
+        small = met.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
+        found = _compare_small(small, similarity, kind).distinct()
+        large = met.where((F.col("n") > SMALL) & (F.col("id") != F.col("leader.id"))).select(
+            "id", "bucket", "sketch", F.col("leader.id").alias("leader"), F.col("leader.sketch").alias("leader_sketch")
+        )
+        large = _compare_with_leader(large, similarity).checkpoint()
+        led = large.where("linked").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        found = found.union(led).distinct().checkpoint()
         links = found if links is None else links.union(found)
-        left = large.join(found, ["a", "b"], "left_anti").select("bucket", "id")
+        left = large.where("not linked")
         if left.isEmpty():
             break
         level += 1
         token = F.expr("substring(sketch, cast(pmod(bucket, 256) as int) + 1, 1)")
-        waiting = left.join(sets.select("id", "sketch"), "id").select("id", F.xxhash64("bucket", token, F.lit(level)).alias("bucket"))
-        waiting = waiting.checkpoint()
+        waiting = left.select("id", F.xxhash64("bucket", token, F.lit(level)).alias("bucket"), "sketch")
 
     links = links.distinct().checkpoint()
     ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).groupBy("id").agg(F.count("*").alias("n_links"))
