@@ -83,8 +83,8 @@ def fit_severity(texts: np.ndarray, features: np.ndarray, grades: np.ndarray, pe
     if not count or not top or not (grades == 0).any():
         return SeverityModel(np.zeros(1 << BITS), np.zeros(0))
     spread = np.bincount(features, minlength=1 << BITS)
-    # Features in a fifth of all texts or in hardly any tell no grades apart.
-    told = (spread >= 3) & (spread <= count / 5)
+    # Features in most texts or in hardly any tell no grades apart.
+    told = (spread >= 3) & (spread <= 0.6 * count)
     used = np.flatnonzero(told)
     place = np.zeros(1 << BITS, np.int64)
     place[used] = np.arange(len(used))
