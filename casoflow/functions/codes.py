@@ -20,7 +20,7 @@ MUNICIPALITY_WIDTH = 5
 
 # Digits of a whole number without its leading zeros (one zero is kept for 0),
 # allowing a fraction made only of zeros.
-_WHOLE_NUMBER = r"^0*(\d+?)(?:\.0+)?$"
+_WHOLE_NUMBER = r"^0*(\d+?)(?:\.0+)?\z"
 
 
 def normalize_code(c: Column | str, width: int) -> Column:
@@ -34,4 +34,4 @@ def normalize_code(c: Column | str, width: int) -> Column:
 
 def is_digit_code(c: Column) -> Column:
     """True when a normalized code is made only of digits."""
-    return c.rlike(r"^\d+$")
+    return c.rlike(r"^\d+\z")

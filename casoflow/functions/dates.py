@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # day-first form with one- or two-digit day, month and hour.
 DATE_SHAPE = (
     r"^(\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})?"
-    r"|\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2})$"
+    r"|\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2})\z"
 )
 
 BLANKS = " \t"

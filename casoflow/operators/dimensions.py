@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from casoflow.functions import DEPARTMENT_WIDTH, fold_name, normalize_code
 
-# Dimensions with at most this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 KEY = "_clave"
 
 
@@ -35,7 +32,7 @@ class KeyedDimension:
     rows: int
 
     def for_join(self) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= BROADCAST_ROW_LIMIT else self.df
+        return self.df
 
 
 def repeated_keys(df: DataFrame, key: Column) -> DataFrame:
@@ -90,7 +87,7 @@ def capacity_names(capacity: DataFrame, aliases: DataFrame | None) -> DataFrame:
         return capacity
     a = aliases.select(F.col("alias").alias("_alias"), F.col("municipio").alias("_feed_name"))
     return (
-        capacity.join(F.broadcast(a), capacity["municipio"] == a["_alias"], "left")
+        capacity.join(a, capacity["municipio"] == a["_alias"], "left")
         .withColumn("municipio", F.coalesce(F.col("_feed_name"), F.col("municipio")))
         .drop("_alias", "_feed_name")
     )

@@ -14,6 +14,8 @@ give the parallelism.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,9 +61,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of the CSV files at `path`."""
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at `path` under their headers; only file names and first lines are read."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    names = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path).select("path")
+    for row in names.orderBy("path").collect():
+        header = tuple(spark.read.options(**READ_OPTIONS).csv(row["path"]).columns)
+        found.setdefault(header, []).append(row["path"])
+    return found
+
+
+def read_header(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """The columns that every file at `path` has, and those beyond the declared ones that any file has."""
+    headers = list(files_by_header(spark, path))
+    every = [c for c in dict.fromkeys(c for h in headers for c in h)]
+    return [c for c in every if c not in schema.fieldNames() or all(c in h for h in headers)]
 
 
 def schema_drift(header: list[str], schema: T.StructType) -> list[tuple[str, str]]:
@@ -82,12 +96,18 @@ def _typed(raw: F.Column, data_type: T.DataType) -> F.Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, table: str = "csv") -> DataFrame:
-    """Read CSV files by header name into the declared schema; fails naming missing columns."""
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    drift = [name for name, problem in schema_drift(raw.columns, schema) if problem == "falta"]
-    if drift:
-        raise SchemaError(f"{table}: missing declared columns {drift}")
-    return raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields])
+    """Read CSV files by header name into the declared schema; fails naming missing columns.
+
+    Files may order their columns differently: those with the same header are read together.
+    """
+    parts = []
+    for header, files in files_by_header(spark, path).items():
+        missing = [name for name, problem in schema_drift(list(header), schema) if problem == "falta"]
+        if missing:
+            raise SchemaError(f"{table}: missing declared columns {missing} in {files}")
+        raw = spark.read.options(**READ_OPTIONS).csv(files)
+        parts.append(raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -49,13 +49,14 @@ def fetch_page(url: str, timeout: float) -> str:
             if status is not None and status >= 400:
                 raise PageFetchError(f"{url}: HTTP status {status}")
             parts = []
-            while True:
+            # read1 returns what has arrived, so a slow server can't hold a read beyond the deadline.
+            while chunk := response.read1(_CHUNK):
+                parts.append(chunk)
                 if time.monotonic() > deadline:
                     raise PageFetchError(f"{url}: timed out after {timeout} s")
-                chunk = response.read(_CHUNK)
-                if not chunk:
-                    break
-                parts.append(chunk)
+            declared, received = response.headers.get("Content-Length"), sum(map(len, parts))
+            if declared is not None and received != int(declared):
+                raise PageFetchError(f"{url}: {received} of {declared} bytes arrived")
     except PageFetchError:
         raise
     except Exception as exc:  # any transport error fails the page

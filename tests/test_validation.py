@@ -37,9 +37,9 @@ def test_quarantine_sets_aside_rows_with_first_reason(spark, scratch):
 def test_header_drift_names_a_removed_column(spark, scratch):
     feed = feed_rows(spark, [{"id_de_caso": 1, "cargado_en": TS}])
     write_csv(feed.drop("sexo"), f"{scratch}/feed")
-    assert schema_drift(read_header(spark, f"{scratch}/feed"), schemas.FEED) == [("sexo", "falta")]
+    assert schema_drift(read_header(spark, f"{scratch}/feed", schemas.FEED), schemas.FEED) == [("sexo", "falta")]
     write_csv(feed.withColumnRenamed("edad", "Edad"), f"{scratch}/feed2")
-    assert sorted(schema_drift(read_header(spark, f"{scratch}/feed2"), schemas.FEED)) == [("Edad", "sobra"), ("edad", "falta")]
+    assert sorted(schema_drift(read_header(spark, f"{scratch}/feed2", schemas.FEED), schemas.FEED)) == [("Edad", "sobra"), ("edad", "falta")]
 
 
 def test_dimension_load_check_names_offending_keys(spark):
