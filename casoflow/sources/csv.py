@@ -64,7 +64,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The CSV files at `path` under their headers; only file names and first lines are read."""
     found: dict[tuple[str, ...], list[str]] = {}
-    names = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path).select("path")
+    names = spark.read.format("binaryFile").load(path).select("path")
     for row in names.orderBy("path").collect():
         header = tuple(spark.read.options(**READ_OPTIONS).csv(row["path"]).columns)
         found.setdefault(header, []).append(row["path"])
@@ -107,7 +107,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, table: str =
             raise SchemaError(f"{table}: missing declared columns {missing} in {files}")
         raw = spark.read.options(**READ_OPTIONS).csv(files)
         parts.append(raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields]))
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    if not parts:
+        raise SchemaError(f"{table}: no files at {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
