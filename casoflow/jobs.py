@@ -12,27 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casoflow import schemas
-from casoflow.operators.dimensions import capacity_dimension, population_dimension
+from casoflow.operators.dimensions import attach, capacity_dimension, population_dimension
 from casoflow.plans import incremental, quality, reports
 from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
-from casoflow.plans.publish import run_daily, table_counts
+from casoflow.plans.publish import run_daily, store_report, table_counts, write_table
 from casoflow.plans.trusted import (
     ANALYSIS_FEED_COLUMNS,
+    POPULATION_COLUMNS,
     analysis_input,
     current_cases,
+    department_key,
     read_trusted,
     run_trusted,
-    trusted_projection,
+    with_report_date,
 )
 from casoflow.sources.tables import read_aliases, read_capacity, read_feed, read_population
 from casoflow.workspace import new_location
 
 
-def _trusted_in_memory(spark: SparkSession, folder: str) -> DataFrame:
+def _with_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cases with their report date, outcome and department population."""
+    cases = _cases(spark, folder, "fecha_reporte_web", "departamento", "estado")
     population = population_dimension(read_population(spark, folder))
-    return trusted_projection(current_cases(read_feed(spark, folder)), population)
+    return attach(with_report_date(cases), department_key(), population, POPULATION_COLUMNS)
 
 
 def _analysis_input(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -49,6 +53,14 @@ def _base_with(spark: SparkSession, folder: str, extra: tuple[str, ...]) -> Data
     return base_with_match(_analysis_input(spark, folder, extra), dim, extra)
 
 
+def _stored_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    return store_report(_base(spark, folder), report, new_location(spark, report))
+
+
+def _cases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return current_cases(read_feed(spark, folder), list(columns))
+
+
 # Pipeline stages ---------------------------------------------------------------
 
 
@@ -95,35 +107,43 @@ def trusted_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def casos_por_departamento(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.casos_por_departamento(_base(spark, folder))
+    """Cases, deaths and recoveries by department, most cases first."""
+    return _stored_report(spark, folder, "casos_por_departamento")
 
 
 def tendencia_temporal(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.tendencia_temporal(_base(spark, folder))
+    """Daily cases with their moving average."""
+    return _stored_report(spark, folder, "tendencia_temporal")
 
 
 def distribucion_edad_sexo(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distribucion_edad_sexo(_base(spark, folder))
+    """Cases and mean age by recorded sex."""
+    return _stored_report(spark, folder, "distribucion_edad_sexo")
 
 
 def top_municipios(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_municipios(_base(spark, folder))
+    """The 20 municipalities with most cases."""
+    return _stored_report(spark, folder, "top_municipios")
 
 
 def capacidad_hospitalaria(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.capacidad_hospitalaria(_base(spark, folder))
+    """Beds and cases per 100 beds by municipality."""
+    return _stored_report(spark, folder, "capacidad_hospitalaria")
 
 
 def evolucion_mensual(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.evolucion_mensual(_base(spark, folder))
+    """Cases, deaths and recoveries by month and department."""
+    return _stored_report(spark, folder, "evolucion_mensual")
 
 
 def analisis_recuperacion(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.analisis_recuperacion(_base(spark, folder))
+    """Days from diagnosis to recovery: count, mean and median."""
+    return _stored_report(spark, folder, "analisis_recuperacion")
 
 
 def resumen_ejecutivo(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.resumen_ejecutivo(_base(spark, folder))
+    """Total cases, deaths and recoveries."""
+    return _stored_report(spark, folder, "resumen_ejecutivo")
 
 
 def daily_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,32 +171,32 @@ def case_fatality_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incidence_per_100k(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.incidence_per_100k(_trusted_in_memory(spark, folder))
+    return quality.incidence_per_100k(_with_population(spark, folder))
 
 
 def weekly_incidence_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.weekly_incidence_by_department(_trusted_in_memory(spark, folder))
+    return quality.weekly_incidence_by_department(_with_population(spark, folder))
 
 
 def daily_deaths_by_death_date(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.daily_deaths_by_death_date(current_cases(read_feed(spark, folder)))
+    return quality.daily_deaths_by_death_date(_cases(spark, folder, "estado", "fecha_muerte"))
 
 
 def reporting_delay_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.reporting_delay_by_month(current_cases(read_feed(spark, folder)))
+    return quality.reporting_delay_by_month(_cases(spark, folder, "fecha_inicio_sintomas", "fecha_reporte_web"))
 
 
 def mortality_by_municipality_code(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.mortality_by_municipality_code(current_cases(read_feed(spark, folder)))
+    return quality.mortality_by_municipality_code(_cases(spark, folder, "ciudad_municipio", "estado"))
 
 
 def imported_cases_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.imported_cases_by_country(current_cases(read_feed(spark, folder)))
+    cases = _cases(spark, folder, "fuente_tipo_contagio", "pais_viajo_1_cod", "estado")
+    return quality.imported_cases_by_country(cases)
 
 
 def hospital_load_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    cases = current_cases(read_feed(spark, folder), ["departamento_nom", "ubicacion"])
-    return quality.hospital_load_by_department(cases)
+    return quality.hospital_load_by_department(_cases(spark, folder, "departamento_nom", "ubicacion"))
 
 
 def approx_distinct_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +208,7 @@ def approx_distinct_cases_by_department(spark: SparkSession, folder: str) -> Dat
 
 def unmatched_population_codes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmatched_population_codes(
-        current_cases(read_feed(spark, folder)), population_dimension(read_population(spark, folder))
+        _cases(spark, folder, "departamento", "departamento_nom"), population_dimension(read_population(spark, folder))
     )
 
 
@@ -217,7 +237,7 @@ def late_arriving_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def municipality_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.municipality_name_conflicts(current_cases(read_feed(spark, folder)))
+    return quality.municipality_name_conflicts(_cases(spark, folder, "ciudad_municipio_nom", "ciudad_municipio"))
 
 
 def unparsed_date_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,12 +315,9 @@ def replace_trusted_days(spark: SparkSession, folder: str) -> DataFrame:
     return read_trusted(spark, path)
 
 
-# A backfill merges a month of daily landing batches per Spark job.
-BACKFILL_DAYS_PER_JOB = 30
-
-
 def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing day merged in order into a current-state table keyed by case id."""
-    path = new_location(spark, "case-state")
-    incremental.apply_landings(spark, read_feed(spark, folder), path, days_per_job=BACKFILL_DAYS_PER_JOB)
-    return incremental.case_state(spark, path)
+    """Every landing day merged into the case state, which is then stored with one row per case."""
+    merged, path = new_location(spark, "case-landings"), new_location(spark, "case-state")
+    incremental.merge_landings(read_feed(spark, folder), merged)
+    write_table(incremental.case_state(spark, merged), path)
+    return spark.read.parquet(path)

@@ -59,10 +59,8 @@ def key_dimension(df: DataFrame, key: Column, table: str, column: str) -> KeyedD
         .first()
     )
     if stats["repeated"]:
-        sample = [r[KEY] for r in repeated_keys(keyed, F.col(KEY)).orderBy(KEY).limit(20).collect()]
-        raise DimensionKeyError(
-            f"{table}.{column}: {stats['repeated']} normalized keys repeat, such as {sample}"
-        )
+        keys = [r[KEY] for r in repeated_keys(keyed, F.col(KEY)).orderBy(KEY).collect()]
+        raise DimensionKeyError(f"{table}.{column}: {len(keys)} normalized keys repeat: {keys}")
     return KeyedDimension(keyed, int(stats["rows"] or 0))
 
 

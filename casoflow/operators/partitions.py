@@ -1,133 +1,99 @@
-"""Incremental maintenance of partitioned Parquet tables keyed by case id.
-
-`refresh_partitions` replaces the rows of changed cases in a table
-partitioned by date: only the partitions that hold a changed case before or
-after the change are rewritten, with Spark's dynamic partition overwrite;
-every other partition's files are left untouched. The rows to write are
-first materialized with a reliable checkpoint, which cuts the lineage back to
-the table being overwritten and survives the loss of an executor. When a
-change would leave a partition empty (all its cases moved to other dates),
-dynamic overwrite cannot remove it, so the whole table is rewritten instead.
-
-`merge_latest` keeps a current-state table keyed by id: a batch's rows
-replace stored rows only when they landed later, so re-applying a batch, or
-applying an older row, changes nothing. The table is partitioned like the
-trusted table, by report date, so a day's landings rewrite the few dates they
-touch rather than the whole table.
+"""Replacing the rows of changed keys in a Parquet table partitioned by date.
+
+Only the partitions that hold a changed key before or after the change are
+rewritten; every other partition's files are left untouched.
+
+A refresh can be stopped at any point. The rows of the affected partitions are
+first staged beside the table, in a folder that its readers skip, followed by
+the list of these partitions. From then on the refresh is redone from the
+staged rows, by the next refresh or by `finish_refresh`, until the list is
+emptied. A stop before the list is complete leaves the table as it was.
+
+A partition that loses all its rows is replaced by one without rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casoflow.operators.snapshot import latest_per_key
-from casoflow.workspace import checkpoint_root
-
-NULL_PART = "~"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_key(columns: list[str]) -> Column:
-    """One text per partition, the NULL partition included."""
-    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_PART)) for c in columns])
+def partition_folder(columns: list[str]) -> Column:
+    """The folder of a row's partition, relative to the table; the columns hold whole numbers."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(NULL_PART))) for c in columns])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+def _write_list(spark: SparkSession, partitions: list[tuple[str, bool]], path: str) -> None:
+    listed = spark.createDataFrame(partitions, "folder string, emptied boolean")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{path}/_staged/partitions")
 
 
-def write_partitions(df: DataFrame, path: str, partitions: list[str], replace_all: bool) -> None:
-    """Write df partitioned by `partitions`, replacing all partitions or only those in df."""
-    mode = "static" if replace_all else "dynamic"
+def finish_refresh(spark: SparkSession, path: str, partitions: list[str]) -> None:
+    """Put staged rows in place, if a refresh of the table at `path` was stopped before it had."""
+    if not path_exists(spark, f"{path}/_staged/partitions/_SUCCESS"):
+        return
+    staged = spark.read.parquet(f"{path}/_staged/partitions").collect()
+    if not staged:
+        return
+    rows = spark.read.parquet(f"{path}/_staged/rows")
     (
-        df.hint("rebalance", *partitions)
+        rows.hint("rebalance", *partitions)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )
+    nothing = spark.createDataFrame([], rows.drop(*partitions).schema)
+    for partition in staged:
+        if partition["emptied"]:
+            nothing.write.mode("overwrite").parquet(f"{path}/{partition['folder']}")
+    _write_list(spark, [], path)
 
 
 def refresh_partitions(
     spark: SparkSession,
-    stored: DataFrame,
+    read: Callable[[SparkSession, str], DataFrame],
     changed: DataFrame,
     path: str,
     key: str,
     partitions: list[str],
 ) -> list[str]:
-    """Replace the rows of `changed` keys in the table at `path`; returns the rewritten partitions.
+    """Replace the rows of `changed` keys in the table at `path`; returns the folders of the rewritten partitions.
 
-    `stored` is the table as read from `path`; `changed` holds the new rows,
-    one per key, with the table's columns.
+    `read` reads the table; `changed` holds the new rows, one per key, with the
+    table's columns. It is used more than once, so it should be stored or
+    checkpointed.
     """
-    pk = partition_key(partitions)
-    keys = changed.select(key)
-    before = stored.join(keys, key, "left_semi").select(pk.alias("_pk"))
-    after = changed.select(pk.alias("_pk"))
-    affected = sorted(r["_pk"] for r in before.union(after).distinct().collect())
-    if not affected:
+    finish_refresh(spark, path, partitions)
+    stored = read(spark, path)
+    keys = changed.select(key, F.lit(True).alias("_changed"))
+    folder = partition_folder(partitions)
+    held = stored.select(key, folder.alias("folder")).join(keys, key, "left")
+    moves = held.select("folder", F.col("_changed").isNotNull().alias("leaves"), F.lit(False).alias("comes")).union(
+        changed.select(folder, F.lit(False), F.lit(True))
+    )
+    touched = (
+        moves.groupBy("folder")
+        .agg(F.bool_or(F.col("leaves") | F.col("comes")).alias("touched"), F.bool_and("leaves").alias("emptied"))
+        .where("touched")
+        .orderBy("folder")
+        .collect()
+    )
+    if not touched:
         return []
-    kept = stored.where(pk.isin(affected)).join(keys, key, "left_anti")
-    rewritten = _materialize(spark, kept.unionByName(changed))
-    present = {r["_pk"] for r in rewritten.select(pk.alias("_pk")).distinct().collect()}
-    if set(affected) - present:
-        whole = _materialize(spark, stored.join(keys, key, "left_anti").unionByName(changed))
-        write_partitions(whole, path, partitions, replace_all=True)
-    else:
-        write_partitions(rewritten, path, partitions, replace_all=False)
-    return affected
-
-
-def merge_latest(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    partitions: list[str],
-    with_partitions,
-    key: str = "id_de_caso",
-    order: str = "cargado_en",
-    before_commit=None,
-) -> DataFrame:
-    """Merge a batch into the current-state table at `path`; returns the rows that changed state.
-
-    Among the batch's rows of one key the latest wins (ties broken by a hash
-    of the row). It replaces the stored row only when it landed strictly
-    later, so re-applying a batch, or an older row, changes nothing. The
-    table is partitioned by `partitions`, which `with_partitions(df)` adds;
-    only the partitions holding a changed key before or after the merge are
-    rewritten (see `refresh_partitions`). `before_commit(changed)` runs once
-    the changed rows are known and before the table is rewritten.
-    """
-    columns = batch.columns
-    incoming = latest_per_key(batch, key, order)
-    if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        known = stored.select(key, F.col(order).alias("_stored_order")).join(incoming.select(key), key, "left_semi")
-        winners = (
-            incoming.join(known, key, "left")
-            .where(F.col("_stored_order").isNull() | (F.col(order) > F.col("_stored_order")))
-            .select(*columns)
-        )
-    else:
-        stored, winners = None, incoming
-    changed = _materialize(spark, with_partitions(winners))
-    if before_commit is not None:
-        before_commit(changed.select(*columns))
-    if stored is None:
-        write_partitions(changed, path, partitions, replace_all=True)
-    else:
-        refresh_partitions(spark, stored, changed.select(*stored.columns), path, key, partitions)
-    return changed.select(*columns)
-
-
-def read_state(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The current-state table's rows, without the bucket column."""
-    return spark.read.parquet(path).select(*columns)
+    folders = [r["folder"] for r in touched]
+    kept = stored.where(folder.isin(folders)).join(keys, key, "left_anti")
+    kept.unionByName(changed).write.mode("overwrite").parquet(f"{path}/_staged/rows")
+    _write_list(spark, [(r["folder"], r["emptied"]) for r in touched], path)
+    finish_refresh(spark, path, partitions)
+    return folders

@@ -2,21 +2,13 @@
 
 The feed re-sends rows and lands later versions of a case with its final
 status. The latest `cargado_en` per `id_de_caso` is the case's current state.
-Ties between differing rows that share that time are broken by a 64-bit hash
-of the whole row, so reruns over the same input keep the same row.
+Ties between differing rows that share that time are broken by a hash of the
+columns that analyses read, then by a hash of all columns. So reruns keep the
+same row, and so do jobs that read the analysis columns alone.
 
-The plan holds even when one case, or one group of exact copies, carries a
-large share of all rows:
-
-1. exact copies collapse first (`dropDuplicates`), with map-side partial
-   de-duplication before the shuffle, so a hot group of copies is cut down
-   to one row per task before it moves;
-2. the greatest (landing time, row hash) per key comes from a narrow
-   aggregate of three columns, again pre-aggregated before its shuffle;
-3. the winning rows are picked with a semi join on (key, time, hash); a key
-   with many distinct versions makes a skewed join partition, which adaptive
-   execution splits across tasks because nothing after the join needs the
-   rows grouped by key.
+One aggregate does it: tasks first keep one row per key of what they read, so
+a case, or a group of exact copies, that holds a large share of all rows moves
+as one row per task.
 """
 
 from __future__ import annotations
@@ -24,26 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_fila_hash"
-
 
-def latest_per_key(df: DataFrame, key: str = "id_de_caso", order: str = "cargado_en") -> DataFrame:
-    """One row per key: the row with the greatest `order` value (ties: greatest row hash)."""
-    columns = df.columns
-    distinct = df.dropDuplicates().withColumn(_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
-    best = (
-        distinct.groupBy(key)
-        .agg(F.max(F.struct(F.col(order).alias("o"), F.col(_HASH).alias("h"))).alias("_mejor"))
-        .select(key, F.col("_mejor.o").alias("_o"), F.col("_mejor.h").alias("_h"))
-    )
-    cond = (
-        (distinct[key] == best[key])
-        & distinct[order].eqNullSafe(best["_o"])
-        & (distinct[_HASH] == best["_h"])
+def latest_per_key(
+    df: DataFrame, keys: list[str], order: str = "cargado_en", first_tied: list[str] | None = None
+) -> DataFrame:
+    """One row per key: the row with the greatest `order` value; rows with a NULL key are left out.
+
+    Among rows that tie, those are compared first by a hash of the columns
+    `first_tied` (as far as df has them), then by a hash of the whole row.
+    """
+    first = [c for c in first_tied or [] if c in df.columns] or df.columns
+    hashes = [F.xxhash64(*[F.col(f"`{c}`") for c in names]) for names in (first, df.columns)]
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    keyed = df.where(" and ".join(f"`{k}` is not null" for k in keys))
+    latest = keyed.groupBy(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.max_by(row, F.struct(F.col(order), *hashes)).alias("_row")
     )
-    return distinct.join(best, cond, "left_semi").select(*columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once; rows equal in every column (NULLs equal) collapse."""
-    return df.dropDuplicates()
+    return latest.select("_row.*")

@@ -5,8 +5,12 @@ their latest row per case, enriches it as the trusted job does, and rewrites
 only the report-date partitions that hold one of those cases before or
 after the update.
 
-`apply_landings` merges landing batches into the current-state case table,
-one batch per calendar day (UTC) of `cargado_en`, in date order.
+The case state is stored as merged landings: `merge_landings` keeps the latest
+row per case of every landing day (UTC) and adds it to that day's partition.
+`case_state` reads each case's latest row of all days. Merging a day therefore
+costs as much as the day's rows, however large the table is, and no merge
+touches stored rows. Merging a day twice, or after later ones, adds only rows
+that `case_state` passes over.
 """
 
 from __future__ import annotations
@@ -16,18 +20,19 @@ from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.functions import utc_date
-from casoflow.functions.dates import with_feed_dates
 from casoflow.operators.dimensions import population_dimension
-from casoflow.operators.partitions import merge_latest, read_state, refresh_partitions
+from casoflow.operators.partitions import path_exists, refresh_partitions
 from casoflow.plans.trusted import current_cases, read_trusted, run_trusted, trusted_projection
+from casoflow.workspace import checkpoint_root
+
+LANDING_DAY = "dia_carga"
 
 
 def refresh_trusted(spark: SparkSession, newer: DataFrame, population: DataFrame, path: str) -> list[str]:
-    """Apply feed rows that all landed after the stored table's rows; returns rewritten partitions."""
-    changed = trusted_projection(current_cases(newer), population_dimension(population))
-    return refresh_partitions(
-        spark, read_trusted(spark, path), changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS
-    )
+    """Apply feed rows that all landed after the stored table's rows; returns the rewritten partitions."""
+    checkpoint_root(spark)
+    changed = trusted_projection(current_cases(newer), population_dimension(population)).checkpoint()
+    return refresh_partitions(spark, read_trusted, changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
 
 
 def replace_trusted_days(
@@ -39,51 +44,31 @@ def replace_trusted_days(
     return refresh_trusted(spark, feed.where(~before), population, path)
 
 
-# The case-state table is partitioned like the trusted table, by report date.
-STATE_PARTITIONS = schemas.TRUSTED_PARTITIONS
-
-
-def with_state_partitions(rows: DataFrame) -> DataFrame:
-    """Feed rows with the report-date partition columns of the case-state table."""
-    dated = with_feed_dates(rows, {"_fecha_particion": "fecha_reporte_web"})
-    return dated.withColumns(
-        {
-            "anio": F.year("_fecha_particion"),
-            "mes": F.month("_fecha_particion"),
-            "dia": F.dayofmonth("_fecha_particion"),
-        }
-    ).drop("_fecha_particion")
-
+def merge_landings(landed: DataFrame, path: str) -> None:
+    """Merge feed rows of one or more landing days into the case state at `path`, each day by itself."""
+    daily = current_cases(landed.withColumn(LANDING_DAY, utc_date("cargado_en")), per=[LANDING_DAY])
+    daily.hint("rebalance", LANDING_DAY).write.mode("append").partitionBy(LANDING_DAY).parquet(path)
 
-def merge_landing(spark: SparkSession, batch: DataFrame, path: str, before_commit=None) -> DataFrame:
-    """Merge one batch of feed rows into the case-state table; returns the rows that changed."""
-    return merge_latest(spark, batch, path, STATE_PARTITIONS, with_state_partitions, before_commit=before_commit)
 
-
-def landing_days(feed: DataFrame) -> list:
-    """The distinct UTC landing dates of the feed, in order (one per batch)."""
-    return [r["d"] for r in feed.select(utc_date("cargado_en").alias("d")).distinct().orderBy("d").collect()]
-
-
-def apply_landings(
-    spark: SparkSession, feed: DataFrame, path: str, days: list | None = None, days_per_job: int = 1
-) -> int:
-    """Merge the feed into the case-state table at `path`, one landing day per batch, in date order.
-
-    Each batch is one calendar day (UTC) of `cargado_en`. With `days_per_job`
-    above 1, consecutive day batches are merged in one Spark job: a later
-    day's rows always landed later, so the result is exactly that of merging
-    the days one by one, and a backfill needs far fewer jobs. Returns the
-    number of day batches.
-    """
-    days = landing_days(feed) if days is None else days
-    day = utc_date("cargado_en")
-    step = max(1, days_per_job)
-    for i in range(0, len(days), step):
-        merge_landing(spark, feed.where(day.isin(days[i : i + step])), path)
-    return len(days)
+def _merged(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.FEED).parquet(path).select(*schemas.FEED_COLUMNS)
 
 
 def case_state(spark: SparkSession, path: str) -> DataFrame:
-    """The case-state table's rows with the feed's columns."""
-    return read_state(spark, path, schemas.FEED_COLUMNS)
+    """The latest merged row of every case, with the feed's columns."""
+    return current_cases(_merged(spark, path))
+
+
+def newer_cases(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """The latest landed row of each case that landed later than the case's state at `path`."""
+    incoming = current_cases(landed)
+    if not path_exists(spark, path):
+        return incoming
+    known = (
+        _merged(spark, path)
+        .join(incoming.select("id_de_caso"), "id_de_caso", "left_semi")
+        .groupBy("id_de_caso")
+        .agg(F.max("cargado_en").alias("_known"))
+    )
+    later = F.col("_known").isNull() | (F.col("cargado_en") > F.col("_known"))
+    return incoming.join(known, "id_de_caso", "left").where(later).select(*landed.columns)

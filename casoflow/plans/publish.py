@@ -4,7 +4,8 @@
 writes each as its own unpartitioned Parquet table under one root, replacing
 the previous version. The base is persisted once, narrow (the twelve columns
 the reports read), and the two shared pre-aggregates are persisted on top of
-it, so the base is scanned four times in all. Persisted blocks lost with an
+it. One action fills each of them before the reports start, so that no block is
+computed by several reports at once. Persisted blocks lost with an
 executor are recomputed from lineage, which is short here: a scan and a join.
 The eight writes are independent small jobs and are submitted concurrently.
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casoflow.plans.base import analysis_base
-from casoflow.plans.reports import PUBLISHED, department_daily, municipality_totals, published_reports
+from casoflow.plans.reports import PUBLISHED, department_daily, in_report_order, municipality_totals, published_reports
 from casoflow.plans.trusted import read_trusted, run_trusted
 
 
@@ -31,6 +32,12 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def store_report(base: DataFrame, report: str, path: str) -> DataFrame:
+    """Write one report as its own table, replacing it, and read it back in the report's order."""
+    write_table(published_reports(base)[report], path)
+    return in_report_order(base.sparkSession.read.parquet(path), report)
+
+
 def table_counts(spark: SparkSession, paths: dict[str, str], name_column: str, count_column: str) -> DataFrame:
     """One row per stored table: its name and row count, read from the files."""
     parts = [
@@ -53,6 +60,8 @@ def publish_reports(base: DataFrame, root: str) -> dict[str, str]:
     towns = municipality_totals(base).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{root}/{name}" for name in PUBLISHED}
     try:
+        daily.count()
+        towns.count()
         # The reports are small and independent: their jobs run concurrently.
         built = published_reports(base, daily, towns)
         with ThreadPoolExecutor(max_workers=len(built)) as pool:

@@ -37,9 +37,9 @@ from casoflow.operators.dimensions import (
     capacity_names,
     repeated_keys,
 )
-from casoflow.plans.base import CAPACITY_MATCH, base_with_match
+from casoflow.plans.base import CAPACITY_MATCH, with_capacity, with_fecha
 from casoflow.plans.reports import DEATH, PERCENTILE_ACCURACY, PUBLISHED, is_death
-from casoflow.plans.trusted import current_cases, department_key, trusted_projection
+from casoflow.plans.trusted import ANALYSIS_FEED_COLUMNS, current_cases, department_key, with_report_date
 
 # Feed rows that land more than this many days after their report date are late.
 LATE_DAYS = 7
@@ -223,26 +223,29 @@ def dimension_key_check(population: DataFrame, capacity: DataFrame, aliases: Dat
 
 
 def null_profile(feed: DataFrame, schema: T.StructType) -> DataFrame:
-    """Per column: rows, NULLs, blank texts (text columns only) and distinct values."""
-    aggs = [_n().alias("filas")]
-    for f in schema.fields:
-        c = F.col(f.name)
-        aggs.append(count_where(c.isNull()).alias(f"{f.name}__nulos"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(count_where(trim_blanks(c) == "").alias(f"{f.name}__vacios"))
-        aggs.append(F.countDistinct(c).alias(f"{f.name}__distintos"))
-    row = feed.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("columna"),
-            F.col("filas"),
-            F.col(f"{f.name}__nulos").alias("nulos"),
-            (F.col(f"{f.name}__vacios") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("bigint")).alias("vacios"),
-            F.col(f"{f.name}__distintos").alias("distintos"),
-        )
-        for f in schema.fields
-    ]
-    return row.select(F.inline(F.array(*entries)))
+    """Per column: rows, NULLs, blank texts (text columns only) and distinct values.
+
+    Rows are first counted per column and value, before any shuffle as far as
+    each task sees them, so only different values move.
+    """
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    exact = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in schema.fields]
+    names = schema.fieldNames()
+    values = _unpivot(feed.select(*exact), names).groupBy("columna", "valor").agg(_n().alias("n"))
+    profile = values.groupBy("columna").agg(
+        F.sum(F.when(F.col("valor").isNull(), F.col("n"))).alias("nulos"),
+        F.sum(F.when(trim_blanks(F.col("valor")) == "", F.col("n"))).alias("vacios"),
+        F.count("valor").alias("distintos"),
+    )
+    rows = feed.agg(_n().alias("filas")).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("columna"), "filas")
+    none = F.lit(0).cast("bigint")
+    return rows.join(profile, "columna", "left").select(
+        "columna",
+        "filas",
+        F.coalesce("nulos", none).alias("nulos"),
+        F.when(F.col("columna").isin(*texts), F.coalesce("vacios", none)).alias("vacios"),
+        F.coalesce("distintos", none).alias("distintos"),
+    )
 
 
 def duplicate_rows(feed: DataFrame) -> DataFrame:
@@ -288,9 +291,9 @@ def late_arriving_rows(feed: DataFrame, threshold_days: int = LATE_DAYS) -> Data
     rule runs once per distinct pair rather than once per row.
     """
     pairs = feed.groupBy("fecha_reporte_web", utc_date("cargado_en").alias("carga")).agg(_n().alias("n"))
-    df = pairs.select(parse_feed_date("fecha_reporte_web").alias("reporte"), "carga", "n").where(
-        F.col("reporte").isNotNull()
-    )
+    # The count, always above 0, keeps the filter from being pushed below the aggregate.
+    date = F.when(F.col("n") > 0, parse_feed_date("fecha_reporte_web"))
+    df = pairs.select(date.alias("reporte"), "carga", "n").where(F.col("reporte").isNotNull())
     return (
         df.withColumn("retraso", F.datediff("carga", "reporte"))
         .groupBy(month_label("reporte").alias("anio_mes"))
@@ -325,7 +328,8 @@ def unparsed_date_values(feed: DataFrame, columns: list[str] | None = None) -> D
         .groupBy("columna", "texto")
         .agg(_n().alias("filas"))
     )
-    return counted.where(parse_feed_date("texto").isNull())
+    # The count, always above 0, keeps the filter from being pushed below the aggregate.
+    return counted.where(F.when(F.col("filas") > 0, parse_feed_date("texto")).isNull())
 
 
 def label_spelling_variants(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -388,7 +392,10 @@ class QuarantineResult:
 
 
 def quarantine(feed: DataFrame, quarantine_path: str) -> QuarantineResult:
-    """Write failing feed rows with `motivo` to a table; the others pass on unchanged."""
+    """Write failing feed rows with `motivo` to a table; the others pass on unchanged.
+
+    The number of rows per reason is stored beside it, at `quarantine_path` + "-counts".
+    """
     obs = Observation("quarantine")
     dated = with_feed_dates(feed, {"_fecha_reporte": "fecha_reporte_web"})
     flagged = dated.withColumn("motivo", invalid_reason(F.col("_fecha_reporte"))).drop("_fecha_reporte")
@@ -402,8 +409,11 @@ def quarantine(feed: DataFrame, quarantine_path: str) -> QuarantineResult:
     failing.write.mode("overwrite").parquet(quarantine_path)
     spark = feed.sparkSession
     stored = spark.read.parquet(quarantine_path)
+    counts = {k: int(v) for k, v in obs.get.items()}
+    per_reason = spark.createDataFrame([(k, n) for k, n in counts.items() if k != "total"], "motivo string, filas long")
+    per_reason.write.mode("overwrite").parquet(f"{quarantine_path}-counts")
     passed = flagged.where(F.col("motivo").isNull()).drop("motivo")
-    return QuarantineResult(stored, passed, {k: int(v) for k, v in obs.get.items()})
+    return QuarantineResult(stored, passed, counts)
 
 
 # Run metrics ----------------------------------------------------------------
@@ -413,28 +423,25 @@ STAGES = ["feed", "casos", "fecha_reporte_nula", "sin_poblacion", "base", "sin_c
 
 def row_counts_by_stage(feed: DataFrame, population: KeyedDimension, capacity: KeyedDimension) -> DataFrame:
     """Row counts at each stage, so losses from parsing and joins are visible."""
-    trusted = trusted_projection(current_cases(feed), population)
-    feed_count = feed.agg(_n().alias("filas")).select(F.lit("feed").alias("etapa"), "filas")
-    base = base_with_match(trusted, capacity)
-    trusted_counts = trusted.agg(
+    cases = attach(
+        with_report_date(current_cases(feed, [*ANALYSIS_FEED_COLUMNS, "departamento"])),
+        department_key(),
+        population,
+        ["codigo_departamento"],
+    )
+    joined = with_capacity(with_fecha(cases.withColumnRenamed("ciudad_municipio_nom", "nombre_municipio")), capacity)
+    in_base = F.col("fecha").isNotNull()
+    counts = joined.agg(
         _n().alias("casos"),
         count_where(F.col("fecha_reporte_web_date").isNull()).alias("fecha_reporte_nula"),
         count_where(F.col("codigo_departamento").isNull()).alias("sin_poblacion"),
+        count_where(in_base).alias("base"),
+        count_where(in_base & F.col(CAPACITY_MATCH).isNull()).alias("sin_capacidad"),
+        count_where(F.col("_fecha_diagnostico").isNotNull() & F.col("_fecha_recuperado").isNotNull()).alias("recuperacion"),
     )
-    base_counts = base.agg(
-        _n().alias("base"),
-        count_where(F.col(CAPACITY_MATCH).isNull()).alias("sin_capacidad"),
-        count_where(F.col("fecha_diagnostico").isNotNull() & F.col("fecha_recuperado").isNotNull()).alias("recuperacion"),
-    )
-
-    def stack(df: DataFrame, names: list[str]) -> DataFrame:
-        entries = F.array(*[F.struct(F.lit(n).alias("etapa"), F.col(n).cast("bigint").alias("filas")) for n in names])
-        return df.select(F.inline(entries))
-
-    return (
-        feed_count.unionByName(stack(trusted_counts, ["casos", "fecha_reporte_nula", "sin_poblacion"]))
-        .unionByName(stack(base_counts, ["base", "sin_capacidad", "recuperacion"]))
-    )
+    entries = F.array(*[F.struct(F.lit(n).alias("etapa"), F.col(n).cast("bigint").alias("filas")) for n in STAGES[1:]])
+    feed_count = feed.agg(_n().alias("filas")).select(F.lit("feed").alias("etapa"), "filas")
+    return feed_count.unionByName(counts.select(F.inline(entries)))
 
 
 def partition_counts(trusted: DataFrame) -> DataFrame:

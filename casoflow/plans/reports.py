@@ -29,6 +29,20 @@ MOVING_ROWS = 7
 # Accuracy of the approximate percentiles: the rank error is at most n / 10,000.
 PERCENTILE_ACCURACY = 10_000
 
+# The order of the rows in each ordered report: its columns and how each is sorted.
+ORDER = {
+    "casos_por_departamento": [("casos_totales", "desc")],
+    "tendencia_temporal": [("fecha", "asc")],
+    "top_municipios": [("casos_totales", "desc"), ("municipio_nom", "asc_nulls_last")],
+    "evolucion_mensual": [("anio_mes", "asc_nulls_first"), ("departamento_nom", "asc_nulls_first")],
+}
+
+
+def in_report_order(df: DataFrame, report: str) -> DataFrame:
+    """df sorted as the report is; reports without an order stay as they are."""
+    order = [getattr(F.col(column), how)() for column, how in ORDER.get(report, [])]
+    return df.orderBy(*order) if order else df
+
 
 def is_death(label: str = DEATH) -> F.Column:
     return F.col("estado") == F.lit(label)
@@ -61,10 +75,12 @@ def municipality_totals(base: DataFrame) -> DataFrame:
 
 
 def recovery_days(base: DataFrame) -> DataFrame:
-    """Rows with both dates, with `dias` the signed days from diagnosis to recovery."""
-    return base.where(F.col("fecha_diagnostico").isNotNull() & F.col("fecha_recuperado").isNotNull()).withColumn(
-        "dias", F.datediff("fecha_recuperado", "fecha_diagnostico")
-    )
+    """The base with `dias`, the signed days from diagnosis to recovery; NULL unless both dates are known.
+
+    The aggregates over `dias` pass over NULLs. A filter for them would be
+    pushed down to the feed and parse both dates a second time.
+    """
+    return base.withColumn("dias", F.datediff("fecha_recuperado", "fecha_diagnostico"))
 
 
 def _sum(c: str) -> F.Column:
@@ -79,7 +95,7 @@ def casos_por_departamento_from(daily: DataFrame) -> DataFrame:
         daily.groupBy("departamento_nom")
         .agg(_sum("casos").alias("casos_totales"), _sum("fallecidos").alias("fallecidos"), _sum("recuperados").alias("recuperados"))
         .withColumn("tasa_mortalidad", percent_rate("fallecidos", "casos_totales"))
-        .orderBy(F.col("casos_totales").desc())
+        .transform(in_report_order, "casos_por_departamento")
     )
 
 
@@ -90,7 +106,7 @@ def tendencia_temporal_from(daily: DataFrame) -> DataFrame:
         daily.groupBy("fecha")
         .agg(_sum("casos").alias("casos_diarios"))
         .withColumn("promedio_movil_7d", F.round(F.avg("casos_diarios").over(w), 2))
-        .orderBy("fecha")
+        .transform(in_report_order, "tendencia_temporal")
     )
 
 
@@ -99,7 +115,7 @@ def evolucion_mensual_from(daily: DataFrame) -> DataFrame:
         daily.withColumn("anio_mes", month_label("fecha"))
         .groupBy("anio_mes", "departamento_nom")
         .agg(_sum("casos").alias("casos_totales"), _sum("fallecidos").alias("fallecidos"), _sum("recuperados").alias("recuperados"))
-        .orderBy(F.col("anio_mes").asc_nulls_first(), F.col("departamento_nom").asc_nulls_first())
+        .transform(in_report_order, "evolucion_mensual")
     )
 
 
@@ -151,7 +167,7 @@ def capacidad_hospitalaria_from(towns: DataFrame) -> DataFrame:
 def top_municipios_from(towns: DataFrame, k: int = TOP_MUNICIPALITIES) -> DataFrame:
     """The k municipalities with most cases; ties broken by name, NULL last."""
     return (
-        towns.orderBy(F.col("casos_totales").desc(), F.col("municipio_nom").asc_nulls_last())
+        in_report_order(towns, "top_municipios")
         .limit(k)
         .select(
             "municipio_nom",
@@ -200,7 +216,7 @@ def evolucion_mensual(base: DataFrame) -> DataFrame:
 def analisis_recuperacion(base: DataFrame) -> DataFrame:
     """One row: count, mean and approximate median of days from diagnosis to recovery."""
     return recovery_days(base).agg(
-        F.count(F.lit(1)).alias("n_registros"),
+        F.count("dias").alias("n_registros"),
         F.avg("dias").alias("promedio_dias"),
         F.percentile_approx("dias", 0.5, PERCENTILE_ACCURACY).alias("mediana_dias"),
     )
@@ -223,17 +239,18 @@ def cumulative_cases_by_department(base: DataFrame) -> DataFrame:
 
 def recovery_by_department(base: DataFrame) -> DataFrame:
     """Count, mean and approximate median recovery days per department."""
-    return recovery_days(base).groupBy("departamento_nom").agg(
-        F.count(F.lit(1)).alias("n_registros"),
+    days = recovery_days(base).groupBy("departamento_nom").agg(
+        F.count("dias").alias("n_registros"),
         F.avg("dias").alias("promedio_dias"),
         F.percentile_approx("dias", 0.5, PERCENTILE_ACCURACY).alias("mediana_dias"),
     )
+    return days.where("n_registros > 0")
 
 
 def approx_recovery_quantiles(base: DataFrame) -> DataFrame:
     """One row: n and the approximate 25th, 50th, 75th and 90th percentiles of recovery days."""
     q = F.percentile_approx("dias", [0.25, 0.5, 0.75, 0.9], PERCENTILE_ACCURACY)
-    return recovery_days(base).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    return recovery_days(base).agg(F.count("dias").alias("n"), q.alias("_q")).select(
         "n",
         *[F.col("_q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p90"])],
     )

@@ -43,16 +43,16 @@ ANALYSIS_FEED_COLUMNS = [
 ]
 
 
-def current_cases(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per case: its row with the latest `cargado_en`.
+def current_cases(feed: DataFrame, columns: list[str] | None = None, per: list[str] | None = None) -> DataFrame:
+    """One row per case (and per value of the columns `per`): its row with the latest `cargado_en`.
 
-    With `columns`, only those feed columns are read and shuffled; ties are
-    then broken among rows that differ in those columns.
+    With `columns`, only those feed columns are read and shuffled. As long as
+    the analysis columns are among them, ties fall to the same row as without.
     """
     if columns is not None:
         keep = list(dict.fromkeys(["id_de_caso", "cargado_en", *columns]))
         feed = feed.select(*keep)
-    return latest_per_key(feed, "id_de_caso", "cargado_en")
+    return latest_per_key(feed, ["id_de_caso", *(per or [])], "cargado_en", ANALYSIS_FEED_COLUMNS)
 
 
 def with_report_date(cases: DataFrame) -> DataFrame:

@@ -142,10 +142,3 @@ ANALYSIS_BASE = _schema(
     ("camas_uci", _I),
 )
 ANALYSIS_BASE_COLUMNS = ANALYSIS_BASE.fieldNames()
-
-RESUMEN = _schema(
-    ("total_casos", _L),
-    ("total_fallecidos", _L),
-    ("total_recuperados", _L),
-    ("tasa_mortalidad", _DB),
-)

@@ -93,7 +93,7 @@ def key_problems(df: DataFrame, key: str, name: str | None = None, name_limit: i
 
 def check_dimension(df: DataFrame, key: str, name: str | None = None, name_limit: int | None = None) -> None:
     """Raise LoadRejected naming the offending keys, if any."""
-    problems = key_problems(df, key, name, name_limit).orderBy("problema", "clave").limit(50).collect()
+    problems = key_problems(df, key, name, name_limit).orderBy("problema", "clave").collect()
     if problems:
         listed = [(r["clave"], r["problema"], r["filas"]) for r in problems]
         raise LoadRejected(f"{key}: rejected keys {listed}")

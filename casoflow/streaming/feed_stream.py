@@ -4,13 +4,13 @@ All three jobs keep their progress in a checkpoint location, so a stopped
 job restarts where it left off, and none uses a watermark: a row that lands
 200 days after its report date is applied like any other.
 
-- `stream_case_state`: each micro-batch is merged into the current-state
-  table keyed by case id (`merge_landing`): older rows and re-sends change
-  nothing, so a batch replayed after a restart is harmless.
+- `stream_case_state`: each micro-batch is merged into the case state
+  (`merge_landings`): older rows and re-sends change nothing, so a batch
+  replayed after a restart is harmless.
 - `stream_trusted`: each micro-batch first finds the cases whose state it
   changes, refreshes the trusted partitions that hold them, and only then
-  commits the new case state. A batch replayed after a stop between the two
-  writes finds the same changes again and refreshes the same partitions.
+  merges its rows into the case state. A batch replayed after a stop between
+  the two writes finds the same changes again and refreshes the same partitions.
 - `stream_daily_counts`: distinct cases per report date, with streaming
   de-duplication on (date, case) in the state store, so a restart counts no
   row twice. The counts table is replaced after each micro-batch.
@@ -25,9 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from casoflow import schemas
 from casoflow.functions import parse_feed_date
 from casoflow.operators.dimensions import population_dimension
-from casoflow.operators.partitions import _exists, refresh_partitions
-from casoflow.plans.incremental import merge_landing
+from casoflow.operators.partitions import path_exists, refresh_partitions
+from casoflow.plans.incremental import merge_landings, newer_cases
 from casoflow.plans.trusted import read_trusted, trusted_projection, write_trusted
+from casoflow.workspace import checkpoint_root
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_case_state(
     """Start merging the feed stream into the case-state table; returns the running query."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_landing(batch.sparkSession, batch, state_path)
+        merge_landings(batch, state_path)
 
     return _start(feed_stream(spark, landing, files_per_batch), checkpoint, apply, "case_state")
 
@@ -67,19 +68,16 @@ def stream_trusted(
 ) -> StreamingQuery:
     """Start keeping the partitioned trusted table current from the feed stream."""
     dim = population_dimension(population)
+    checkpoint_root(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-
-        def refresh(changed: DataFrame) -> None:
-            rows = trusted_projection(changed, dim)
-            if _exists(session, trusted_path):
-                stored = read_trusted(session, trusted_path)
-                refresh_partitions(session, stored, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
-            else:
-                write_trusted(rows, trusted_path)
-
-        merge_landing(session, batch, state_path, before_commit=refresh)
+        rows = trusted_projection(newer_cases(session, batch, state_path), dim).checkpoint()
+        if path_exists(session, trusted_path):
+            refresh_partitions(session, read_trusted, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+        else:
+            write_trusted(rows, trusted_path)
+        merge_landings(batch, state_path)
 
     return _start(feed_stream(spark, landing, files_per_batch), checkpoint, apply, "trusted")
 

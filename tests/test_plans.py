@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casoflow import jobs
+from casoflow.plans import reports
 
 REPORTS = [
     "casos_por_departamento", "tendencia_temporal", "distribucion_edad_sexo", "top_municipios",
@@ -12,13 +13,18 @@ REPORTS = [
 ]
 
 
+def report(spark, folder, name):
+    """The report as it is computed, before it is stored."""
+    return getattr(reports, name)(jobs.analysis_base(spark, folder))
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_run_without_python(spark, sf0001, name):
-    text = plan(getattr(jobs, name)(spark, sf0001))
+    text = plan(report(spark, sf0001, name))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
@@ -30,24 +36,30 @@ def test_dimensions_are_broadcast(spark, sf0001):
 
 
 def test_top_k_is_a_bounded_sort(spark, sf0001):
-    assert "TakeOrderedAndProject" in plan(jobs.top_municipios(spark, sf0001))
+    assert "TakeOrderedAndProject" in plan(report(spark, sf0001, "top_municipios"))
 
 
 def test_reports_read_only_needed_columns(spark, sf0001):
-    text = plan(jobs.casos_por_departamento(spark, sf0001))
+    text = plan(report(spark, sf0001, "casos_por_departamento"))
     scan = [line for line in text.splitlines() if "casos_feed" in line and "FileScan" in line][0]
     for unused in ["nom_grupo_", "pais_viajo_1_nom", "tipo_recuperacion", "fecha_muerte"]:
         assert unused not in scan
 
 
-def test_current_state_never_gathers_a_case_in_one_task(spark, sf0001):
+def test_current_state_takes_one_scan_and_a_partial_aggregate(spark, sf0001):
     text = plan(jobs.analysis_base(spark, sf0001))
-    # No window keyed by case: copies and versions are cut down by partial aggregates,
-    # and the winners are picked with a semi join that adaptive execution can split.
+    # No window keyed by case: each task keeps one row per case before the shuffle.
     assert "Window" not in text
-    assert "LeftSemi" in text
-    assert text.count("partial_max") >= 1
-    assert text.count("HashAggregate") >= 2
+    assert "partial_max_by" in text
+    assert sum("FileScan" in line and "casos_feed" in line for line in text.splitlines()) == 1
+
+
+def test_date_texts_are_parsed_once_per_different_text(spark, sf0001):
+    for job in (jobs.unparsed_date_values, jobs.late_arriving_rows):
+        lines = plan(job(spark, sf0001)).splitlines()
+        parsing = [i for i, line in enumerate(lines) if "make_timestamp" in line.lower()]
+        counting = [i for i, line in enumerate(lines) if "partial_count" in line]
+        assert parsing and max(parsing) < min(counting)
 
 
 def test_repartitioning_changes_no_exact_result(spark, sf0001):

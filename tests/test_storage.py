@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.operators.dimensions import DimensionKeyError, capacity_dimension, population_dimension
-from casoflow.operators.partitions import read_state, refresh_partitions
-from casoflow.plans.incremental import merge_landing
+from casoflow.operators import partitions
+from casoflow.operators.partitions import refresh_partitions
+from casoflow.plans.incremental import case_state, merge_landings
 from casoflow.plans.base import analysis_base
 from casoflow.plans.trusted import analysis_input, current_cases, read_trusted, run_trusted, trusted_projection
 from casoflow.sources.csv import read_csv, read_feed_csv, write_csv
@@ -144,25 +146,71 @@ def test_refresh_rewrites_only_affected_partitions(spark, scratch):
         {"id_de_caso": 9, "fecha_reporte_web": "2021-03-01", "departamento": "5", "cargado_en": TS(2021, 4, 1)},
     ])
     changed = trusted_projection(current_cases(newer), dim)
-    affected = refresh_partitions(spark, read_trusted(spark, path), changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
-    assert affected == ["2021/3/1", "2021/3/2", "2021/3/5"]
+    affected = refresh_partitions(spark, read_trusted, changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+    assert affected == ["anio=2021/mes=3/dia=1", "anio=2021/mes=3/dia=2", "anio=2021/mes=3/dia=5"]
     after = _files(path)
     untouched = [p for p in before if "dia=3" in p or "dia=4" in p]
     assert untouched and all(after.get(p) == before[p] for p in untouched)
     got = {r["id_de_caso"]: r["dia"] for r in read_trusted(spark, path).collect()}
     assert got == {1: 1, 2: 5, 5: 2, 3: 3, 4: 4, 9: 1}
-    # Moving the last case out of day 2 empties it: the table is rewritten whole.
+    # Moving the last case out of day 2 empties it; days 1, 4 and 5 stay as they are.
+    before = _files(path)
     last = feed_rows(spark, [
         {"id_de_caso": 5, "fecha_reporte_web": "2021-03-03", "departamento": "5", "cargado_en": TS(2021, 5, 1)}
     ])
     changed = trusted_projection(current_cases(last), dim)
-    refresh_partitions(spark, read_trusted(spark, path), changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+    refresh_partitions(spark, read_trusted, changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
     got = {r["id_de_caso"]: r["dia"] for r in read_trusted(spark, path).collect()}
     assert got == {1: 1, 2: 5, 5: 3, 3: 3, 4: 4, 9: 1}
-    assert not any("dia=2" in p for p in _files(path))
+    after = _files(path)
+    untouched = [p for p in before if any(f"dia={d}" in p for d in (1, 4, 5))]
+    assert len(untouched) >= 3 and all(after.get(p) == before[p] for p in untouched)
+
+
+@pytest.mark.parametrize("stop", ["rows", "list", "swap", "emptied"])
+def test_stopped_refresh_loses_no_row(spark, scratch, monkeypatch, stop):
+    pop = population(spark, ["5"])
+    path = f"{scratch}/trusted"
+    rows = [
+        {"id_de_caso": i, "fecha_reporte_web": f"2021-03-0{i}", "departamento": "5", "cargado_en": TS(2021, 3, 10)}
+        for i in (1, 2, 3)
+    ]
+    run_trusted(spark, feed_rows(spark, rows + [{**rows[0], "id_de_caso": 4}]), pop, path)
+    moved = feed_rows(spark, [{**rows[1], "fecha_reporte_web": "2021-03-01", "cargado_en": TS(2021, 4, 1)}])
+    changed = trusted_projection(current_cases(moved), population_dimension(pop))
+
+    def refresh():
+        refresh_partitions(spark, read_trusted, changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+
+    class Stop(Exception):
+        pass
+
+    def stopping(*_):
+        raise Stop
+
+    with monkeypatch.context() as patched:
+        if stop == "rows":  # before the list of partitions is written
+            patched.setattr(partitions, "_write_list", stopping)
+        elif stop == "list":  # before any partition is replaced
+            finish = partitions.finish_refresh
+            calls = iter([finish, stopping])
+            patched.setattr(partitions, "finish_refresh", lambda *a: next(calls)(*a))
+        elif stop == "emptied":  # after the swap, before the list is emptied
+            write = partitions._write_list
+            patched.setattr(partitions, "_write_list", lambda s, listed, p: write(s, listed, p) if listed else stopping())
+        else:  # in the middle of the swap: one partition's files are gone
+            patched.setattr(partitions, "finish_refresh", lambda *a, c=iter([1, 0]): next(c) or stopping())
+        with pytest.raises(Stop):
+            refresh()
+    if stop == "swap":
+        shutil.rmtree(f"{path}/anio=2021/mes=3/dia=1")
+    refresh()
+    got = {r["id_de_caso"]: r["dia"] for r in read_trusted(spark, path).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 1}
+    assert read_trusted(spark, path).count() == 4
 
 
-def test_merge_latest_ignores_older_rows_and_replays(spark, scratch):
+def test_merged_landings_ignore_older_rows_and_replays(spark, scratch):
     path = f"{scratch}/state"
     first = feed_rows(spark, [
         {"id_de_caso": 1, "recuperado": "ACTIVO", "cargado_en": TS(2021, 1, 1)},
@@ -172,9 +220,9 @@ def test_merge_latest_ignores_older_rows_and_replays(spark, scratch):
         {"id_de_caso": 1, "recuperado": "RECUPERADO", "cargado_en": TS(2021, 2, 1)},
         {"id_de_caso": 2, "recuperado": "FALLECIDO", "cargado_en": TS(2020, 12, 1)},
     ])
-    merge_landing(spark, first, path)
-    merge_landing(spark, later, path)
-    merge_landing(spark, later, path)
-    got = {r["id_de_caso"]: r["recuperado"] for r in read_state(spark, path, schemas.FEED_COLUMNS).collect()}
+    merge_landings(first, path)
+    merge_landings(later, path)
+    merge_landings(later, path)
+    got = {r["id_de_caso"]: r["recuperado"] for r in case_state(spark, path).collect()}
     assert got == {1: "RECUPERADO", 2: "ACTIVO"}
-    assert read_state(spark, path, schemas.FEED_COLUMNS).count() == 2
+    assert case_state(spark, path).count() == 2
