@@ -154,6 +154,10 @@ def cumulative_cases_by_department(spark: SparkSession, folder: str) -> DataFram
     return reports.cumulative_cases_by_department(_base(spark, folder))
 
 
+def active_cases_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.active_cases_by_department(_base_with(spark, folder, ("fecha_muerte",)))
+
+
 def recovery_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return reports.recovery_by_department(_base(spark, folder))
 

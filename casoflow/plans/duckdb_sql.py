@@ -156,6 +156,20 @@ SELECT departamento_nom, fecha, casos, fallecidos,
     AS fallecidos_acumulados
 FROM dd"""
 
+ACTIVE_CASES_BY_DEPARTMENT = _BASE_WITH + f""", ends AS (
+  SELECT b.departamento_nom, b.fecha, least(b.fecha_recuperado, {date_rule('c.fecha_muerte')}) AS fin,
+    b.estado IS NOT DISTINCT FROM 'FALLECIDO' OR b.recuperado IS NOT DISTINCT FROM 'RECUPERADO' AS cerrado
+  FROM base b JOIN cur c ON b.id_de_caso = c.id_de_caso
+), ill AS (SELECT * FROM ends WHERE CASE WHEN fin IS NULL THEN NOT cerrado ELSE fin > fecha END),
+days AS (
+  SELECT departamento_nom, fecha AS dia, 1 AS nuevo, 0 AS cierre FROM ill
+  UNION ALL SELECT departamento_nom, fin, 0, 1 FROM ill WHERE fin IS NOT NULL
+), counted AS (
+  SELECT departamento_nom, dia, CAST(sum(nuevo) AS BIGINT) AS nuevos, CAST(sum(cierre) AS BIGINT) AS cerrados
+  FROM days GROUP BY 1, 2
+)
+SELECT *, CAST(sum(nuevos - cerrados) OVER (PARTITION BY departamento_nom ORDER BY dia) AS BIGINT) AS activos FROM counted"""
+
 AGE_BAND_DISTRIBUTION = _BASE_WITH + f""", aged AS (
   SELECT *, CASE WHEN edad IS NULL THEN NULL WHEN unidad_medida = 1 THEN edad
     WHEN unidad_medida IN (2, 3) THEN 0 END AS anios FROM base

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casoflow.functions import count_where, guarded_rate, month_label, percent_rate
+from casoflow.functions import count_where, guarded_rate, month_label, parse_feed_date, percent_rate
 
 # Exact status labels the reports count.
 DEATH = "FALLECIDO"
@@ -285,6 +285,31 @@ def case_fatality_by_age_band(base_with_units: DataFrame) -> DataFrame:
     )
 
 
+def active_cases_by_department(base_with_deaths: DataFrame) -> DataFrame:
+    """How many people were ill at once: cases that start, end and are active, by department and day.
+
+    Needs `fecha_muerte` beside the base's columns. A case is active from `fecha` until the day before its
+    recovery or death, whichever is first. Left out are cases that end by `fecha`, and cases that are
+    over without a known end. Days on which no case of a department starts or ends have no row.
+    """
+    ended = F.least("fecha_recuperado", parse_feed_date("fecha_muerte"))
+    over = F.coalesce(is_death(), F.lit(False)) | F.coalesce(is_recovery(), F.lit(False))
+    ill = base_with_deaths.select("departamento_nom", "fecha", ended.alias("fin"), over.alias("cerrado")).where(
+        (F.col("fin") > F.col("fecha")) | (F.col("fin").isNull() & ~F.col("cerrado"))
+    )
+    start = F.struct(F.col("fecha").alias("dia"), F.lit(1).alias("nuevo"), F.lit(0).alias("fin"))
+    end = F.struct(F.col("fin").alias("dia"), F.lit(0).alias("nuevo"), F.lit(1).alias("fin"))
+    daily = (
+        ill.select("departamento_nom", F.inline(F.array(start, end)))
+        .where(F.col("dia").isNotNull())
+        .groupBy("departamento_nom", "dia")
+        .agg(_sum("nuevo").alias("nuevos"), _sum("fin").alias("cerrados"))
+    )
+    # Each department holds one row per date, so its window partition stays small.
+    w = Window.partitionBy("departamento_nom").orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("activos", F.sum(F.col("nuevos") - F.col("cerrados")).over(w))
+
+
 # Names and builders of the eight published reports, in publishing order.
 PUBLISHED = [
     "casos_por_departamento",

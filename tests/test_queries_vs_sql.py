@@ -24,6 +24,7 @@ CASES = [
     ("resumen_ejecutivo", sql.RESUMEN_EJECUTIVO),
     ("daily_cases_by_department", sql.DAILY_CASES_BY_DEPARTMENT),
     ("cumulative_cases_by_department", sql.CUMULATIVE_CASES_BY_DEPARTMENT),
+    ("active_cases_by_department", sql.ACTIVE_CASES_BY_DEPARTMENT),
     ("daily_deaths_by_death_date", sql.DAILY_DEATHS_BY_DEATH_DATE),
     ("incidence_per_100k", sql.INCIDENCE_PER_100K),
     ("weekly_incidence_by_department", sql.WEEKLY_INCIDENCE_BY_DEPARTMENT),
