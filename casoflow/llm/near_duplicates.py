@@ -3,7 +3,9 @@
 A text is the set of its runs of five words (lower case, letters and digits); a text of fewer words
 is one run. Two texts are linked if the Jaccard similarity of their sets is 0.8 or more. Sets are
 kept as one-permutation sketches: 256 bins with the smallest hash of each, whose equal part estimates
-the similarity (standard error 0.025 at 0.8, less for short texts).
+the similarity (standard error 0.025 at 0.8, less for short texts). Where the estimate is too close to
+the threshold to decide, the sets themselves are compared: whole ones of up to 4,096 runs, the 4,096
+smallest hashes of longer ones (standard error 0.006).
 
 Each run of the join samples tokens and puts sets that share them into one bucket. Small buckets are
 compared pair by pair. In a large bucket every set is compared with one leader; the sets that are not
@@ -39,6 +41,10 @@ RECALL = 0.999
 SMALL = 400
 #: Buckets of up to so many sets give all their links.
 ALL_LINKS = 12
+#: Estimates this close to the threshold are checked on the sets.
+MARGIN = 0.06
+#: Hashes of a set that such a check looks at.
+SAMPLE = 4096
 
 _POWERS = np.array([pow(0x100000001B3, k, 1 << 64) for k in range(64)], np.uint64)
 
@@ -113,64 +119,129 @@ def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
     return df.select(doc_id, text).mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch binary, paths array<long>")
 
 
-def _similar(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether sketches are as similar as asked for, less the bins that agree by chance."""
+def _estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity of the sets behind sketches, less the bins that agree by chance."""
     either = ((a > 0) | (b > 0)).sum(-1)
     equal = ((a == b) & (a > 0)).sum(-1)
-    return equal - (either - equal) / 254 >= (similarity - 1e-9) * either
+    return (equal - (either - equal) / 254) / np.maximum(either, 1)
 
 
-def _links_within(sketches: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Similar pairs of a bucket: all of them in the smallest buckets, else those that hold its classes together."""
-    count = len(sketches)
-    similar = np.stack([_similar(row, sketches, similarity) for row in sketches])
-    if count <= ALL_LINKS:
-        return [(a, b) for a, b in zip(*np.nonzero(similar)) if a < b]
-    links, free = [], np.ones(count, bool)
+def _links_within(similar: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links of a bucket, given which pairs are similar, and each set's class in it.
+
+    The smallest buckets give all links, others those that hold their classes together.
+    """
+    count = len(similar)
+    links, classes = [], np.full(count, -1)
     for root in range(count):
-        reached = [root] if free[root] else []
-        free[root] = False
+        reached = [root] if classes[root] < 0 else []
+        classes[reached] = root
         while reached:
             a = reached.pop()
-            found = np.flatnonzero(similar[a] & free)
-            free[found] = False
+            found = np.flatnonzero(similar[a] & (classes < 0))
+            classes[found] = root
             links += [(a, b) for b in found]
             reached += found.tolist()
-    return links
+    if count <= ALL_LINKS:
+        links = [(a, b) for a, b in zip(*np.nonzero(similar)) if a < b]
+    return links, classes
 
 
 def _compare_small(buckets: DataFrame, similarity: float, kind: str) -> DataFrame:
-    """Links within buckets, each given as one row of `sets` (id, sketch)."""
+    """Links a, b within buckets, each given as one row of `sets` (id, sketch); and as `unsure`, the
+    sets of a bucket that could have further links."""
 
     def compare(batches):
         for batch in batches:
-            a, b = [], []
+            id_type = batch.column("sets").values.field("id").type
+            a, b, unsure = [], [], []
             for sets in batch.column("sets"):
-                ids = sets.values.field("id").to_pylist()
+                ids = np.array(sets.values.field("id").to_pylist(), object)
                 sketches = np.frombuffer(b"".join(sets.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-                for x, y in _links_within(sketches, similarity):
-                    a.append(min(ids[x], ids[y]))
-                    b.append(max(ids[x], ids[y]))
-            id_type = batch.column("sets").values.field("id").type
-            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
+                estimates = np.stack([_estimate(row, sketches) for row in sketches])
+                links, classes = _links_within(estimates >= similarity + MARGIN)
+                close = (estimates >= similarity - MARGIN) & (estimates < similarity + MARGIN)
+                if len(ids) > ALL_LINKS:
+                    close &= classes[:, None] != classes
+                a += [min(ids[x], ids[y]) for x, y in links]
+                b += [max(ids[x], ids[y]) for x, y in links]
+                if close.any():
+                    unsure.append(sorted(ids[close.any(1)]))
+            pairs, groups = len(a), len(unsure)
+            columns = [pa.array(a + [None] * groups, id_type), pa.array(b + [None] * groups, id_type)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([None] * pairs + unsure, pa.list_(id_type))], ["a", "b", "unsure"])
 
-    return buckets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}")
+    return buckets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}, unsure array<{kind}>")
 
 
-def _compare_with_leader(members: DataFrame, similarity: float) -> DataFrame:
-    """members (with sketch and leader_sketch) and whether each is `linked` to its leader."""
+def _compare_with_leader(members: DataFrame) -> DataFrame:
+    """members (with sketch and leader_sketch) and the `estimate` of each one's similarity to its leader."""
 
     def compare(batches):
         for batch in batches:
             sides = [np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, BINS) for n in ("sketch", "leader_sketch")]
-            linked = pa.array(_similar(*sides, similarity))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["leader_sketch"]).columns, linked], [*names, "linked"])
+            estimate = pa.array(_estimate(*sides), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["leader_sketch"]).columns, estimate], [*names, "estimate"])
 
     names = [n for n in members.columns if n != "leader_sketch"]
-    schema = members.drop("leader_sketch").schema.add("linked", "boolean")
+    schema = members.drop("leader_sketch").schema.add("estimate", "double")
     return members.mapInArrow(compare, schema)
 
 
+def _samples(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """id and sample: the text's smallest hashes, in order, as 32-bit integers."""
+
+    def sample(batches):
+        for batch, data, starts in text_slices(batches, text, 2 << 20):
+            texts, hashes = word_run_hashes(data, starts)
+            keys = np.unique((texts.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
+            bounds = np.searchsorted(keys, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(32))
+            values = keys.astype(np.uint32)
+            rows = [values[x : min(x + SAMPLE, y)].tobytes() for x, y in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(rows, pa.binary())], ["id", "sample"])
+
+    return df.select(doc_id, text).mapInArrow(sample, f"id {df.schema[doc_id].dataType.simpleString()}, sample binary")
+
+
+def similarities(samples: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of each two sets, over the hashes up to which all samples are complete."""
+    bound = min((s[-1] for s in samples if len(s) == SAMPLE), default=np.uint32(0xFFFFFFFF))
+    samples = [s[s <= bound] for s in samples]
+    sizes = np.array([len(s) for s in samples])
+    owners = np.repeat(np.arange(len(samples)), sizes)
+    values, places = np.unique(np.concatenate(samples), return_inverse=True)
+    order = np.argsort(places, kind="stable")
+    owners, places = owners[order], places[order]
+    common = np.zeros((len(samples), len(samples)))
+    for first in range(0, len(values), 8192):
+        part = slice(*np.searchsorted(places, [first, first + 8192]))
+        held = np.zeros((len(samples), 8192), np.float32)
+        held[owners[part], places[part] - first] = 1
+        common += held @ held.T
+    return common / np.maximum(sizes[:, None] + sizes - common, 1)
+
+
+def _compare_sets(groups: DataFrame, samples: DataFrame, similarity: float, kind: str) -> DataFrame:
+    """Links a, b within groups of sets, which are given by their ids in `unsure`."""
+
+    def compare(batches):
+        for batch in batches:
+            a, b = [], []
+            for sets in batch.column("sets"):
+                ids = sets.values.field("id").to_pylist()
+                found = similarities([np.frombuffer(x, np.uint32) for x in sets.values.field("sample").to_pylist()])
+                np.fill_diagonal(found, 0)
+                for x, y in _links_within(found >= similarity - 1e-9)[0]:
+                    a.append(min(ids[x], ids[y]))
+                    b.append(max(ids[x], ids[y]))
+            id_type = batch.column("sets").values.field("id").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
+
+    members = groups.select(F.xxhash64("unsure").alias("bucket"), F.explode("unsure").alias("id"))
+    sets = members.join(samples, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "sample")).alias("sets"))
+    return sets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def link_near_duplicates(
     df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, recall: float = RECALL
 ) -> DataFrame:
@@ -199,18 +270,26 @@ def link_near_duplicates(
         large = met.where((F.col("n") > SMALL) & (F.col("id") != F.col("leader.id"))).select(
             "id", "bucket", "sketch", F.col("leader.id").alias("leader"), F.col("leader.sketch").alias("leader_sketch")
         )
-        large = _compare_with_leader(large, similarity).checkpoint()
-        led = large.where("linked").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        found = found.union(led).distinct().checkpoint()
+        large = _compare_with_leader(large).checkpoint()
+        ends = F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
+        sure = F.col("estimate") >= similarity + MARGIN
+        led = large.where(sure).select(*ends, F.lit(None).cast(f"array<{kind}>").alias("unsure"))
+        close = large.where(~sure & (F.col("estimate") >= similarity - MARGIN)).select(*ends)
+        close = close.select(F.lit(None).cast(kind).alias("a"), F.lit(None).cast(kind).alias("b"), F.array("a", "b").alias("unsure"))
+        found = found.union(led).union(close).distinct().checkpoint()
         links = found if links is None else links.union(found)
-        left = large.where("not linked")
+        left = large.where(~sure)
         if left.isEmpty():
             break
         level += 1
         token = F.expr("substring(sketch, cast(pmod(bucket, 256) as int) + 1, 1)")
         waiting = left.select("id", F.xxhash64("bucket", token, F.lit(level)).alias("bucket"), "sketch")
 
-    links = links.distinct().checkpoint()
+    unsure = links.where("unsure is not null").select("unsure").distinct()
+    asked = unsure.select(F.explode("unsure").alias(doc_id)).distinct()
+    samples = _samples(df.select(doc_id, text).join(asked, doc_id, "left_semi"), doc_id, text)
+    checked = _compare_sets(unsure, samples, similarity, kind)
+    links = links.where("a is not null").select("a", "b").union(checked).distinct().checkpoint()
     ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).groupBy("id").agg(F.count("*").alias("n_links"))
     classes = owners.join(connected_components(links), "id", "left").join(ends, "id", "left")
     classes = classes.select("set_key", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -54,6 +54,23 @@ def test_near_copies_share_a_class(documents):
     assert [rows[alone + k].class_id - alone for k in range(5)] == [0, 1, 2, 3, 3]
 
 
+def test_links_near_the_threshold_match_a_plain_comparison(documents):
+    texts = []
+    for size in (30, 90, 300, 700):
+        for _ in range(12):
+            text = words(size)
+            other = list(text)
+            for place in RNG.sample(range(size), max(1, size // RNG.choice([38, 42, 46, 50]))):
+                other[place] = "changed"
+            texts += [" ".join(text), " ".join(other)]
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    linked = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    assert 5 < sum(linked) < 43
+    rows = {r.doc_id: r for r in link_near_duplicates(documents(texts)).collect()}
+    assert [rows[2 * k].class_id == rows[2 * k + 1].class_id for k in range(48)] == linked
+    assert [rows[2 * k].n_links for k in range(48)] == [int(x) for x in linked]
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
