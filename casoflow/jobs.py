@@ -325,3 +325,11 @@ def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
     incremental.merge_landings(read_feed(spark, folder), merged)
     write_table(incremental.case_state(spark, merged), path)
     return spark.read.parquet(path)
+
+
+def feed_text_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_text_shapes(read_feed(spark, folder))
+
+
+def nowcast_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.nowcast_daily_cases(read_feed(spark, folder))

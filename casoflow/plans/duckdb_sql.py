@@ -376,3 +376,30 @@ CASE_FATALITY_BY_AGE_BAND = _BASE_WITH + f""", aged AS (
 SELECT CAST(CASE WHEN anios >= 0 THEN least(floor(anios / 10) * 10, 80) END AS INTEGER) AS banda, departamento_nom,
   count(*) AS casos, {DEATHS} AS fallecidos, {rate(DEATHS, 'count(*)')} AS tasa_letalidad
 FROM aged GROUP BY 1, 2"""
+
+FEED_TEXT_SHAPES = r"""
+SELECT columna,
+  regexp_replace(regexp_replace(regexp_replace(valor, '[\p{L}\p{M}]+', 'a', 'g'), '\p{Nd}+', '9', 'g'),
+    '[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g') AS forma,
+  count(*) AS filas, min(cargado_en) AS primera_carga, max(cargado_en) AS ultima_carga
+FROM casos_feed UNPIVOT INCLUDE NULLS (
+  valor FOR columna IN (COLUMNS(* EXCLUDE (id_de_caso, edad, unidad_medida, pais_viajo_1_cod, per_etn_, cargado_en)))
+)
+GROUP BY ALL"""
+
+NOWCAST_DAILY_CASES = f"""
+WITH firsts AS (
+  SELECT {date_rule('fecha_reporte_web')} AS d, CAST(cargado_en AS DATE) AS landed FROM casos_feed
+  QUALIFY row_number() OVER (PARTITION BY id_de_caso ORDER BY cargado_en) = 1
+), c AS (
+  SELECT d, greatest(landed - d, 0) AS delay, count(*) AS n FROM firsts
+  WHERE d <= DATE '2022-01-15' GROUP BY ALL
+), f AS (
+  SELECT k, coalesce(sum(n) FILTER (WHERE delay <= k) / nullif(sum(n) FILTER (WHERE delay <= k - 1), 0), 1) AS growth
+  FROM range(1, 1500) ks(k) JOIN c ON d + CAST(k AS INT) <= DATE '2022-01-15' GROUP BY k
+), days AS (
+  SELECT d, coalesce(sum(n) FILTER (WHERE delay <= DATE '2022-01-15' - d), 0) AS known, sum(n) AS final FROM c GROUP BY d
+)
+SELECT d AS fecha, CAST(known AS BIGINT) AS casos_conocidos, known * coalesce(product(growth), 1) AS casos_esperados,
+  CAST(final AS BIGINT) AS casos_finales
+FROM days LEFT JOIN f ON k > DATE '2022-01-15' - d GROUP BY d, known, final"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -517,3 +517,50 @@ def check_report_invariants(spark: SparkSession, paths: dict[str, str]) -> DataF
         raise ReportCheckError(f"report checks failed: {failed}")
     return checks
 
+
+
+def feed_text_shapes(feed: DataFrame) -> DataFrame:
+    """Every shape of text in each text column (letters as `a`, digits as `9`), its rows and when it landed.
+
+    Rows are counted per distinct text first, so each text is turned into its shape once.
+    """
+    names = [f.name for f in feed.schema.fields if isinstance(f.dataType, T.StringType)]
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("columna"), F.col(n).alias("valor")) for n in names]))
+    texts = feed.select("cargado_en", cells.alias("c")).groupBy("c.columna", "c.valor").agg(
+        F.count("*").alias("n"), F.min("cargado_en").alias("primera"), F.max("cargado_en").alias("ultima")
+    )
+    shape = F.regexp_replace("valor", r"[\p{L}\p{M}]+", "a")
+    shape = F.regexp_replace(F.regexp_replace(shape, r"\p{Nd}+", "9"), r"\p{IsWhite_Space}+", " ")
+    return texts.groupBy("columna", shape.alias("forma")).agg(
+        F.sum("n").alias("filas"), F.min("primera").alias("primera_carga"), F.max("ultima").alias("ultima_carga")
+    )
+
+
+def nowcast_daily_cases(feed: DataFrame, day: str = "2022-01-15") -> DataFrame:
+    """Cases per report date as known on `day`, as expected once late landings are in, and as they ended.
+
+    For each delay k, the growth from k - 1 to k days is taken over the dates that are old enough. A case
+    counts in the divisor of every k from its delay + 1 to its date's age, so it is added at the first and
+    taken off after the last; a running sum over the delays gives all divisors.
+    """
+    first = feed.groupBy("id_de_caso").agg(F.min_by("fecha_reporte_web", "cargado_en").alias("texto"), F.min("cargado_en").alias("carga"))
+    texts = first.groupBy("texto", utc_date("carga").alias("carga")).agg(F.count("*").alias("n"))
+    dated = with_feed_dates(texts, {"fecha": "texto"}).where("fecha is not null")
+    age, delay = F.datediff(F.lit(day).cast("date"), "fecha"), F.greatest(F.datediff("carga", "fecha"), F.lit(0))
+    counts = dated.groupBy("fecha", age.alias("edad"), delay.alias("demora")).agg(F.sum("n").alias("n")).where("edad >= 0")
+
+    steps = counts.selectExpr(
+        """inline(array(
+            struct(demora as k, if(demora between 1 and edad, n, 0L) as llegados, 0L as cambio),
+            struct(demora + 1 as k, 0L as llegados, if(demora < edad, n, 0L) as cambio),
+            struct(edad + 1 as k, 0L as llegados, if(demora < edad, -n, 0L) as cambio)))"""
+    ).groupBy("k").agg(F.sum("llegados").alias("llegados"), F.sum("cambio").alias("cambio"))
+    known = F.sum("cambio").over(Window.orderBy("k"))
+    growth = steps.select("k", F.when(known > 0, 1 + F.col("llegados") / known).otherwise(1.0).alias("factor"))
+    growth = growth.select("k", F.product("factor").over(Window.orderBy(F.desc("k"))).alias("factor"))
+
+    days = counts.groupBy("fecha", (F.col("edad") + 1).alias("k")).agg(
+        F.sum(F.expr("if(demora <= edad, n, 0L)")).alias("casos_conocidos"), F.sum("n").alias("casos_finales")
+    )
+    expected = (F.col("casos_conocidos") * F.col("factor")).alias("casos_esperados")
+    return days.join(growth, "k").select("fecha", "casos_conocidos", expected, "casos_finales")

@@ -52,6 +52,8 @@ CASES = [
     ("parse_report_dates", sql.PARSE_REPORT_DATES),
     ("population_left_join", sql.POPULATION_LEFT_JOIN),
     ("capacity_left_join", sql.CAPACITY_LEFT_JOIN),
+    ("feed_text_shapes", sql.FEED_TEXT_SHAPES),
+    ("nowcast_daily_cases", sql.NOWCAST_DAILY_CASES),
 ]
 
 
