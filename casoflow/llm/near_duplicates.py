@@ -1,17 +1,18 @@
-"""Join of near-equal texts by chosen paths: sets that share sampled tokens meet, recursively.
+"""Join of near-equal texts: sets that share sampled tokens meet, and possible classes are compared whole.
 
 A text is the set of its runs of five words (lower case, letters and digits); a text of fewer words
-is one run. Two texts are linked if the Jaccard similarity of their sets is 0.8 or more. Sets are
-kept as one-permutation sketches: 256 bins with the smallest hash of each, whose equal part estimates
-the similarity (standard error 0.025 at 0.8, less for short texts). Where the estimate is too close to
-the threshold to decide, the sets themselves are compared: whole ones of up to 4,096 runs, the 4,096
-smallest hashes of longer ones (standard error 0.006).
-
-Each run of the join samples tokens and puts sets that share them into one bucket. Small buckets are
-compared pair by pair. In a large bucket every set is compared with one leader; the sets that are not
-linked to it are split by a further sampled token and go on. So a bucket of n near copies costs n
-comparisons and no bucket is ever gathered in a task. Runs are repeated until a pair at the threshold
-has met with the target probability.
+is one run. Two texts are linked if the Jaccard similarity of their sets is 0.8 or more.
+
+Each run of the join samples three tokens of every set and puts sets that agree in them into one bucket.
+Runs are repeated until a pair at the threshold has met with the target probability. All sets in a bucket
+are compared by one-permutation sketches: 256 bins with the smallest hash of each, whose equal part
+estimates the similarity (standard error 0.025 at 0.8, less for short texts). Sets whose estimate is at
+most four standard errors below the threshold belong to one possible class.
+
+In a possible class the whole sets of every pair are compared, which gives the links and their number.
+Large buckets and classes are cut into blocks, and each two blocks are compared in a task of their own. It
+returns a row per set and never one per pair, so the time grows with the square of a group's size, but the
+rows only with the square over the size of a block.
 
 Equal sets are joined as one, so copies cost nothing more. Links make classes by connected components.
 Null and wordless texts are linked to nothing.
@@ -19,6 +20,7 @@ Null and wordless texts are linked to nothing.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -28,23 +30,20 @@ from pyspark.sql import functions as F
 
 from casoflow.llm.components import connected_components
 from casoflow.llm.decontaminate import folded_words
-from casoflow.llm.text_bytes import mixed, text_slices
+from casoflow.llm.text_bytes import mixed, text_slices, utf8_bytes
 from casoflow.workspace import checkpoint_root
 
 BINS = 256
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Tokens that sets must share to meet at first.
+#: Tokens that sets must share to meet.
 DEPTH = 3
 RECALL = 0.999
-#: Buckets of up to so many sets are compared pair by pair, in one task each.
-SMALL = 400
-#: Buckets of up to so many sets give all their links.
-ALL_LINKS = 12
-#: Estimates this close to the threshold are checked on the sets.
-MARGIN = 0.06
-#: Hashes of a set that such a check looks at.
-SAMPLE = 4096
+#: Four standard errors of an estimate from sketches.
+MARGIN = 0.1
+#: Sets in a block, and hashes in a block of whole sets.
+BLOCK_SETS = 2048
+BLOCK_HASHES = 1 << 20
 
 _POWERS = np.array([pow(0x100000001B3, k, 1 << 64) for k in range(64)], np.uint64)
 
@@ -87,7 +86,7 @@ def sketches(texts: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndar
 
 
 def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
-    """doc_id, set_key (equal for equal sets), sketch, paths (the first bucket in each run)."""
+    """doc_id, set_key (equal for equal sets), n_hashes, sketch, paths (the bucket in each run)."""
     sampled = np.array([np.random.default_rng(run).choice(BINS, DEPTH, replace=False) for run in range(runs)])
 
     def sketch(batches):
@@ -110,136 +109,164 @@ def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
             columns = [
                 batch.column(doc_id).filter(pa.array(worded)),
                 pa.array([row.tobytes() for row in sums[worded]], pa.binary()),
+                pa.array(np.bincount(texts[new], minlength=batch.num_rows)[worded], pa.int64()),
                 pa.array([row.tobytes() for row in short[worded]], pa.binary()),
                 pa.array(paths[worded].astype(np.int64).tolist(), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "sketch", "paths"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "n_hashes", "sketch", "paths"])
 
     kind = df.schema[doc_id].dataType.simpleString()
-    return df.select(doc_id, text).mapInArrow(sketch, f"doc_id {kind}, set_key binary, sketch binary, paths array<long>")
-
-
-def _estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The similarity of the sets behind sketches, less the bins that agree by chance."""
-    either = ((a > 0) | (b > 0)).sum(-1)
-    equal = ((a == b) & (a > 0)).sum(-1)
+    schema = f"doc_id {kind}, set_key binary, n_hashes long, sketch binary, paths array<long>"
+    return df.select(doc_id, text).mapInArrow(sketch, schema)
+
+
+def _estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The similarity of the sets behind each sketch of a and each of b, less the bins that agree by chance."""
+    empty_a, empty_b = a == 0, b == 0
+    both_empty = empty_a.astype(np.float32) @ empty_b.astype(np.float32).T
+    if len(a) * len(b) <= 1024:
+        equal = (a[:, None] == b).sum(-1)
+    else:
+        equal = np.zeros((len(a), len(b)), np.uint16)
+        columns = np.ascontiguousarray(b.T)
+        for first in range(0, len(a), 32):
+            part = np.ascontiguousarray(a[first : first + 32].T)
+            for low in range(0, BINS, 128):
+                total = np.zeros((part.shape[1], len(b)), np.uint8)
+                for k in range(low, low + 128):
+                    total += part[k][:, None] == columns[k]
+                equal[first : first + 32] += total
+    either = BINS - both_empty
+    equal = equal - both_empty
     return (equal - (either - equal) / 254) / np.maximum(either, 1)
 
 
-def _links_within(similar: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links of a bucket, given which pairs are similar, and each set's class in it.
-
-    The smallest buckets give all links, others those that hold their classes together.
+def similarities(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of each set of a and each of b; sets are arrays of different hashes."""
+    sides = [a] if a is b else [a, b]
+    sizes = [np.array([len(s) for s in side]) for side in sides]
+    hashes, places = np.unique(np.concatenate([s for side in sides for s in side]), return_inverse=True)
+    cut = int(sizes[0].sum())
+    held = [np.bincount(p, minlength=len(hashes)) for p in ([places] if a is b else [places[:cut], places[cut:]])]
+    shared = held[0] > 1 if a is b else (held[0] > 0) & (held[1] > 0)
+    numbers = np.cumsum(shared) - 1  # hashes that only one set has add nothing to what two have in common
+    entries = []
+    for size, part in zip(sizes, [places] if a is b else [places[:cut], places[cut:]]):
+        owners, kept = np.repeat(np.arange(len(size)), size), shared[part]
+        owners, part = owners[kept], numbers[part[kept]]
+        order = np.argsort(part, kind="stable")
+        entries.append((owners[order], part[order]))
+    common = np.zeros((len(a), len(b)))
+    count = int(shared.sum())
+    for first in range(0, count, 8192):
+        width = min(8192, count - first)
+        blocks = []
+        for size, (owners, part) in zip(sizes, entries):
+            chosen = slice(*np.searchsorted(part, [first, first + width]))
+            block = np.zeros((len(size), width), np.float32)
+            block[owners[chosen], part[chosen] - first] = 1
+            blocks.append(block)
+        common += blocks[0] @ blocks[-1].T
+    return common / np.maximum(sizes[0][:, None] + sizes[-1] - common, 1)
+
+
+def _roots(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column the first row that it hangs together with, or -1."""
+    rows, columns = np.full(similar.shape[0], -1), np.full(similar.shape[1], -1)
+    for root in np.flatnonzero(similar.any(1)):
+        reached = np.array([root]) if rows[root] < 0 else []
+        rows[reached] = root
+        while len(reached):
+            found = np.flatnonzero(similar[reached].any(0) & (columns < 0))
+            columns[found] = root
+            reached = np.flatnonzero(similar[:, found].any(1) & (rows < 0))
+            rows[reached] = root
+    return rows, columns
+
+
+def _cells(batches):
+    """Batches whose rows are in the order of their cells, and the bounds of the cells that are complete."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        parts = [b for b in (rest, batch) if b is not None and b.num_rows]
+        if not parts:
+            continue
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        cells = rows.column("cell").to_numpy()
+        bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+        if batch is not None:
+            bounds.pop()
+            rest = rows.slice(bounds[-1])
+        yield rows, bounds
+
+
+def _similar_sketches(data: np.ndarray, starts: np.ndarray, a: slice, b: slice) -> np.ndarray:
+    sketches = data.reshape(-1, BINS)
+    return _estimates(sketches[a], sketches[b])
+
+
+def _similar_sets(data: np.ndarray, starts: np.ndarray, a: slice, b: slice) -> np.ndarray:
+    hashes, starts = data.view(np.uint64), starts // 8
+    first = [hashes[starts[k] : starts[k + 1]] for k in range(a.start, a.stop)]
+    return similarities(first, first if a == b else [hashes[starts[k] : starts[k + 1]] for k in range(b.start, b.stop)])
+
+
+def _compare_blocks(members: DataFrame, compare, least: float) -> DataFrame:
+    """Compares all members (group, blocks, id, value) of each group, which is cut into so many blocks.
+
+    For each two blocks and each set in them that is similar to others: id, root (a set that it hangs
+    together with) and n, the number of sets that it is similar to.
     """
-    count = len(similar)
-    links, classes = [], np.full(count, -1)
-    for root in range(count):
-        reached = [root] if classes[root] < 0 else []
-        classes[reached] = root
-        while reached:
-            a = reached.pop()
-            found = np.flatnonzero(similar[a] & (classes < 0))
-            classes[found] = root
-            links += [(a, b) for b in found]
-            reached += found.tolist()
-    if count <= ALL_LINKS:
-        links = [(a, b) for a, b in zip(*np.nonzero(similar)) if a < b]
-    return links, classes
-
-
-def _compare_small(buckets: DataFrame, similarity: float, kind: str) -> DataFrame:
-    """Links a, b within buckets, each given as one row of `sets` (id, sketch); and as `unsure`, the
-    sets of a bucket that could have further links."""
-
-    def compare(batches):
-        for batch in batches:
-            id_type = batch.column("sets").values.field("id").type
-            a, b, unsure = [], [], []
-            for sets in batch.column("sets"):
-                ids = np.array(sets.values.field("id").to_pylist(), object)
-                sketches = np.frombuffer(b"".join(sets.values.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-                estimates = np.stack([_estimate(row, sketches) for row in sketches])
-                links, classes = _links_within(estimates >= similarity + MARGIN)
-                close = (estimates >= similarity - MARGIN) & (estimates < similarity + MARGIN)
-                if len(ids) > ALL_LINKS:
-                    close &= classes[:, None] != classes
-                a += [min(ids[x], ids[y]) for x, y in links]
-                b += [max(ids[x], ids[y]) for x, y in links]
-                if close.any():
-                    unsure.append(sorted(ids[close.any(1)]))
-            pairs, groups = len(a), len(unsure)
-            columns = [pa.array(a + [None] * groups, id_type), pa.array(b + [None] * groups, id_type)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([None] * pairs + unsure, pa.list_(id_type))], ["a", "b", "unsure"])
-
-    return buckets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}, unsure array<{kind}>")
-
-
-def _compare_with_leader(members: DataFrame) -> DataFrame:
-    """members (with sketch and leader_sketch) and the `estimate` of each one's similarity to its leader."""
-
-    def compare(batches):
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, BINS) for n in ("sketch", "leader_sketch")]
-            estimate = pa.array(_estimate(*sides), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["leader_sketch"]).columns, estimate], [*names, "estimate"])
-
-    names = [n for n in members.columns if n != "leader_sketch"]
-    schema = members.drop("leader_sketch").schema.add("estimate", "double")
-    return members.mapInArrow(compare, schema)
-
-
-def _samples(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """id and sample: the text's smallest hashes, in order, as 32-bit integers."""
-
-    def sample(batches):
+
+    def work(batches):
+        for rows, bounds in _cells(batches):
+            sides, (data, starts) = rows.column("side").to_numpy(), utf8_bytes(rows.column("value"))
+            found, roots, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for first, last in zip(bounds, bounds[1:]):
+                middle = first + int(np.searchsorted(sides[first:last], 0))
+                within = middle == first and sides[first] == 0
+                a, b = (slice(first, last),) * 2 if within else (slice(first, middle), slice(middle, last))
+                if a.start == a.stop or b.start == b.stop or last - first < 2:
+                    continue
+                similar = compare(data, starts, a, b) >= least - 1e-9
+                if within:
+                    np.fill_diagonal(similar, True)
+                for side, root, n in zip((a, b), _roots(similar), (similar.sum(1) - within, similar.sum(0))):
+                    linked = np.flatnonzero(n > 0)
+                    found.append(side.start + linked)
+                    roots.append(a.start + root[linked])
+                    counts.append(n[linked])
+                    if within:
+                        break
+            ids = rows.column("id")
+            columns = [ids.take(pa.array(np.concatenate(found))), ids.take(pa.array(np.concatenate(roots)))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(counts), pa.int64())], ["id", "root", "n"])
+
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    cells = dealt.select(cell.alias("cell"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "id", "value")
+    kind = members.schema["id"].dataType.simpleString()
+    return cells.repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(work, f"id {kind}, root {kind}, n long")
+
+
+def _whole_sets(members: DataFrame, text: str) -> DataFrame:
+    """members (group, blocks, id and text) with the hashes of their texts' word runs as `value`."""
+
+    def hashed(batches):
         for batch, data, starts in text_slices(batches, text, 2 << 20):
             texts, hashes = word_run_hashes(data, starts)
-            keys = np.unique((texts.astype(np.uint64) << np.uint64(32)) | (hashes >> np.uint64(32)))
-            bounds = np.searchsorted(keys, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(32))
-            values = keys.astype(np.uint32)
-            rows = [values[x : min(x + SAMPLE, y)].tobytes() for x, y in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(doc_id), pa.array(rows, pa.binary())], ["id", "sample"])
-
-    return df.select(doc_id, text).mapInArrow(sample, f"id {df.schema[doc_id].dataType.simpleString()}, sample binary")
-
-
-def similarities(samples: list[np.ndarray]) -> np.ndarray:
-    """Jaccard similarity of each two sets, over the hashes up to which all samples are complete."""
-    bound = min((s[-1] for s in samples if len(s) == SAMPLE), default=np.uint32(0xFFFFFFFF))
-    samples = [s[s <= bound] for s in samples]
-    sizes = np.array([len(s) for s in samples])
-    owners = np.repeat(np.arange(len(samples)), sizes)
-    values, places = np.unique(np.concatenate(samples), return_inverse=True)
-    order = np.argsort(places, kind="stable")
-    owners, places = owners[order], places[order]
-    common = np.zeros((len(samples), len(samples)))
-    for first in range(0, len(values), 8192):
-        part = slice(*np.searchsorted(places, [first, first + 8192]))
-        held = np.zeros((len(samples), 8192), np.float32)
-        held[owners[part], places[part] - first] = 1
-        common += held @ held.T
-    return common / np.maximum(sizes[:, None] + sizes - common, 1)
-
-
-def _compare_sets(groups: DataFrame, samples: DataFrame, similarity: float, kind: str) -> DataFrame:
-    """Links a, b within groups of sets, which are given by their ids in `unsure`."""
-
-    def compare(batches):
-        for batch in batches:
-            a, b = [], []
-            for sets in batch.column("sets"):
-                ids = sets.values.field("id").to_pylist()
-                found = similarities([np.frombuffer(x, np.uint32) for x in sets.values.field("sample").to_pylist()])
-                np.fill_diagonal(found, 0)
-                for x, y in _links_within(found >= similarity - 1e-9)[0]:
-                    a.append(min(ids[x], ids[y]))
-                    b.append(max(ids[x], ids[y]))
-            id_type = batch.column("sets").values.field("id").type
-            yield pa.RecordBatch.from_arrays([pa.array(a, id_type), pa.array(b, id_type)], ["a", "b"])
-
-    members = groups.select(F.xxhash64("unsure").alias("bucket"), F.explode("unsure").alias("id"))
-    sets = members.join(samples, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "sample")).alias("sets"))
-    return sets.select("sets").mapInArrow(compare, f"a {kind}, b {kind}")
+            order = np.lexsort((hashes, texts))
+            texts, hashes = texts[order], hashes[order]
+            new = np.ones(len(texts), bool)
+            new[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
+            texts, hashes = texts[new], hashes[new]
+            bounds = np.searchsorted(texts, np.arange(batch.num_rows + 1))
+            values = pa.array([hashes[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], values], [*names, "value"])
+
+    names = ["group", "blocks", "id"]
+    return members.select(*names, text).mapInArrow(hashed, members.select(*names).schema.add("value", "binary"))
 
 
 def link_near_duplicates(
@@ -247,51 +274,30 @@ def link_near_duplicates(
 ) -> DataFrame:
     """doc_id, class_id (smallest id of the class) and n_links for every document.
 
-    n_links counts the other texts that the document's text was found linked to: all of them in small
-    groups of near copies, in larger ones at least the leaders through which the group hangs together.
+    n_links counts the other texts in the class that the document's text is linked to; equal sets count as one.
     """
     checkpoint_root(df.sparkSession)
     runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
     documents = _sketched(df, doc_id, text, runs).checkpoint()
     owners = documents.groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    sets = documents.join(owners, "set_key").where("doc_id = id").select("id", "sketch", "paths").checkpoint()
-
-    kind = sets.schema["id"].dataType.simpleString()
-    paths = sets.select("id", F.explode("paths").alias("bucket"))
-    shared = paths.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    waiting = paths.join(shared, "bucket").join(sets.select("id", "sketch"), "id").checkpoint()
-    links, level = None, 0
-    while True:
-        chosen = F.min_by(F.struct("id", "sketch"), F.xxhash64("id", "bucket"))
-        buckets = waiting.groupBy("bucket").agg(F.count("*").alias("n"), chosen.alias("leader")).where("n > 1")
-        met = waiting.join(buckets, "bucket")
-        small = met.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.collect_list(F.struct("id", "sketch")).alias("sets"))
-        found = _compare_small(small, similarity, kind).distinct()
-        large = met.where((F.col("n") > SMALL) & (F.col("id") != F.col("leader.id"))).select(
-            "id", "bucket", "sketch", F.col("leader.id").alias("leader"), F.col("leader.sketch").alias("leader_sketch")
-        )
-        large = _compare_with_leader(large).checkpoint()
-        ends = F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
-        sure = F.col("estimate") >= similarity + MARGIN
-        led = large.where(sure).select(*ends, F.lit(None).cast(f"array<{kind}>").alias("unsure"))
-        close = large.where(~sure & (F.col("estimate") >= similarity - MARGIN)).select(*ends)
-        close = close.select(F.lit(None).cast(kind).alias("a"), F.lit(None).cast(kind).alias("b"), F.array("a", "b").alias("unsure"))
-        found = found.union(led).union(close).distinct().checkpoint()
-        links = found if links is None else links.union(found)
-        left = large.where(~sure)
-        if left.isEmpty():
-            break
-        level += 1
-        token = F.expr("substring(sketch, cast(pmod(bucket, 256) as int) + 1, 1)")
-        waiting = left.select("id", F.xxhash64("bucket", token, F.lit(level)).alias("bucket"), "sketch")
-
-    unsure = links.where("unsure is not null").select("unsure").distinct()
-    asked = unsure.select(F.explode("unsure").alias(doc_id)).distinct()
-    samples = _samples(df.select(doc_id, text).join(asked, doc_id, "left_semi"), doc_id, text)
-    checked = _compare_sets(unsure, samples, similarity, kind)
-    links = links.where("a is not null").select("a", "b").union(checked).distinct().checkpoint()
-    ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).groupBy("id").agg(F.count("*").alias("n_links"))
-    classes = owners.join(connected_components(links), "id", "left").join(ends, "id", "left")
+    sets = documents.join(owners, "set_key").where("doc_id = id").select("id", "n_hashes", "sketch", "paths").checkpoint()
+
+    paths = sets.select("id", F.explode("paths").alias("group"))
+    buckets = paths.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = buckets.select("group", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
+    met = paths.join(buckets, "group").join(sets.select("id", F.col("sketch").alias("value")), "id")
+    near = _compare_blocks(met, _similar_sketches, similarity - MARGIN).where("id != root")
+    possible = connected_components(near.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
+
+    possible = possible.join(sets.select("id", "n_hashes"), "id").select("id", "n_hashes", F.xxhash64("component").alias("group"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_hashes") / BLOCK_HASHES))
+    members = possible.join(possible.groupBy("group").agg(blocks.alias("blocks")), "group").select("group", "blocks", "id")
+    texts = df.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(members, "id")
+    linked = _compare_blocks(_whole_sets(texts, "text"), _similar_sets, similarity).checkpoint()
+
+    counts = linked.groupBy("id").agg(F.sum("n").alias("n_links"))
+    links = linked.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b"))
+    classes = owners.join(connected_components(links), "id", "left").join(counts, "id", "left")
     classes = classes.select("set_key", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     known = documents.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id", "n_links")
     every = df.select(F.col(doc_id).alias("doc_id")).join(known, "doc_id", "left")

@@ -71,6 +71,25 @@ def test_links_near_the_threshold_match_a_plain_comparison(documents):
     assert [rows[2 * k].n_links for k in range(48)] == [int(x) for x in linked]
 
 
+def edited(text: list[str], places: list[int]) -> list[str]:
+    """The text with a new word at each of the places."""
+    return [f"new{RNG.randrange(10**12)}" if k in places else word for k, word in enumerate(text)]
+
+
+def similarity(a: list[str], b: list[str]) -> float:
+    a, b = ({tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_edited_members_of_a_large_group_join_its_class(documents):
+    family = words(280)
+    copies = [edited(family, [k % 140]) for k in range(600)]
+    further = [edited(copy, [160, 190, 220, 240, 260]) for copy in copies[:30]]
+    assert similarity(copies[0], further[0]) > 0.8 > similarity(copies[20], further[0])
+    texts = [" ".join(t) for t in copies + further]
+    assert {r.class_id for r in link_near_duplicates(documents(texts)).collect()} == {0}
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
