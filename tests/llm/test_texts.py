@@ -90,6 +90,16 @@ def test_edited_members_of_a_large_group_join_its_class(documents):
     assert {r.class_id for r in link_near_duplicates(documents(texts)).collect()} == {0}
 
 
+def test_all_links_of_a_group_are_counted(documents):
+    family = words(120)
+    texts = [edited(family, RNG.sample(range(5, 115), RNG.randint(0, 3))) for _ in range(60)]
+    texts = list({" ".join(t): t for t in texts}.values())
+    expected = [sum(similarity(a, b) >= 0.8 for b in texts) - 1 for a in texts]
+    assert min(expected) < max(expected) and max(expected) > 12
+    rows = link_near_duplicates(documents([" ".join(t) for t in texts])).collect()
+    assert [r.n_links for r in sorted(rows)] == expected
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
