@@ -100,6 +100,15 @@ def test_all_links_of_a_group_are_counted(documents):
     assert [r.n_links for r in sorted(rows)] == expected
 
 
+def test_near_copies_among_texts_with_a_long_common_passage_are_found(documents):
+    passage = words(200)
+    texts = [passage + [f"own{k}x{n}" for n in range(70)] for k in range(2500)]
+    copies = [edited(t, [30, 90, 150, 210]) for t in texts]
+    assert similarity(texts[0], copies[0]) > 0.8 > 0.7 > similarity(texts[0], texts[1])
+    rows = {r.doc_id: r.class_id for r in link_near_duplicates(documents([" ".join(t) for t in texts + copies])).collect()}
+    assert sum(rows[k] != rows[k + 2500] for k in range(2500)) <= 2
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
