@@ -109,6 +109,20 @@ def test_near_copies_among_texts_with_a_long_common_passage_are_found(documents)
     assert sum(rows[k] != rows[k + 2500] for k in range(2500)) <= 2
 
 
+def test_links_of_long_texts_just_over_the_threshold_are_found(documents):
+    pairs = []
+    for size, count in ((1200, 400), (9000, 16)):
+        for k in range(count):
+            text = [f"{k}x{RNG.randrange(10**12)}" for _ in range(size)]
+            step = 44 + k % 4
+            pairs.append((text, edited(text, range(9, size - 9, step))))
+    linked = [similarity(a, b) >= 0.8 for a, b in pairs]
+    assert 100 < sum(linked) < len(pairs) - 50
+    texts = [" ".join(t) for pair in pairs for t in pair]
+    rows = {r.doc_id: r.class_id for r in link_near_duplicates(documents(texts), recall=1 - 1e-9).collect()}
+    assert [rows[2 * k] == rows[2 * k + 1] for k in range(len(pairs))] == linked
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
