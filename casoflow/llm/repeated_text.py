@@ -1,15 +1,10 @@
-"""Removal of repeated byte strings by a depth-limited radix sort of all suffixes.
+"""Removal of repeated byte strings, found by the hashes of their anchors and then of all their bytes.
 
-A string of 50 bytes that also starts in an earlier document is removed wherever it stands. To find
-them, the suffixes of all documents are ordered only as far as 50 bytes, most significant digits
-first; suffixes that are alone in their group at any digit are dropped, and the groups left at the
-full depth are exactly the repeated strings.
-
-The first digit is cheap because it needs one suffix in about sixteen: every 50 bytes contain a
-20-byte string with the smallest hash (their anchor), and equal strings have equal anchors. So
-suffixes are first dealt out by the hash of their anchor, and strings whose anchor stands in one
-document only are done. What is left is dealt out once more with its bytes and sorted to the full
-depth.
+A string of 50 bytes that also starts in an earlier document is removed wherever it stands. Every 50
+bytes contain a 20-byte string with the smallest hash (their anchor), and equal strings have equal
+anchors. So strings are first dealt out by the hash of their anchor, which takes one position in about
+sixteen, and strings whose anchor stands in one document only are done. What is left is dealt out once
+more with its bytes and sorted by a 64-bit hash of all 50 bytes; equal hashes count as equal strings.
 
 Documents are put into groups of bounded size. A group sends each anchor and each stretch of text
 once, with the earliest of its documents that holds it, so a passage that stands in every document
@@ -132,7 +127,7 @@ def _repeated_anchors(batches: list[np.ndarray]) -> list[np.ndarray]:
 def _earliest_elsewhere(stretches: list[pa.RecordBatch]) -> list[dict[str, np.ndarray]]:
     """For each group the strings of its stretches that an earlier document of another group has.
 
-    Strings are sorted by all their 50 bytes; each group of equal ones gives its earliest document.
+    Strings are sorted by a 64-bit hash of their 50 bytes; each group of equal ones gives its earliest document.
     """
     texts = pa.concat_arrays([s.column("text") for s in stretches])
     owners = np.concatenate([s.column("doc").to_numpy() for s in stretches])
