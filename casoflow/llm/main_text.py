@@ -4,7 +4,8 @@ Every element of a page gets a density: its characters per tag, lowered by the p
 The element whose children have the largest sum of densities holds the article. The lowest density
 on the way from it up to the body is the threshold for further elements with text of their own.
 Menus, page headers and footers, sidebars, forms, adverts, notices and reader comments are known by
-their element or class and never count.
+their element or class and never count; but an element that is known by its class only and holds most of
+the page's text is judged by its density.
 
 Broken markup is read as browsers do in the main: a new block ends an open paragraph, an end tag
 closes everything inside it, end tags without a start are passed over. Null and empty pages, and
@@ -33,7 +34,9 @@ _NOT_ARTICLE = re.compile(
     re.IGNORECASE,
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = set("script style title textarea noscript template iframe svg math object select".split())
+_RAW = set("script style title textarea iframe".split())
+#: Elements without text of the page that hold others: they end with the element around them at the latest, or at once by "/>".
+_NESTED = set("noscript template svg math object select".split())
 _HIDDEN = set("nav header footer aside form button dialog menu head".split())
 _BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -52,15 +55,33 @@ _ENDS = {t: ({"p"}, set()) for t in _BLOCK - {"td", "th", "tr", "li", "dd", "dt"
 }
 
 
+def _nested_end(page: str, at: int, tag: str, around: set[str]) -> int:
+    """Where an element that starts before `at` ends: after its end tag, or before that of an element around it."""
+    inside = {tag: 1}
+    for found in _MARKUP.finditer(page, at):
+        name = (found[2] or "").lower()
+        if name != tag and name not in around:
+            continue
+        if not found[1]:
+            inside[name] = inside.get(name, 0) + (not found[3].endswith("/>"))
+        elif inside.get(name, 0):
+            inside[name] -= 1
+            if name == tag and not inside[name]:
+                return found.end()
+        else:
+            return found.start()
+    return len(page)
+
+
 def _tree(page: str):
     """The page's elements (tag, parent; parents first) and its pieces of text (element, text, starts a block)."""
-    tags, parents, hidden = ["body"], [-1], [False]
+    tags, parents, hidden, hinted = ["body"], [-1], [False], [False]
     pieces: list[tuple[int, str, bool]] = []
     open_elements, at, new_block = [0], 0, True
     while at < len(page):
         found = _MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text and not hidden[open_elements[-1]]:
+        if text:
             pieces.append((open_elements[-1], html.unescape(text) if "&" in text else text, new_block))
             new_block = False
         if not found:
@@ -88,6 +109,10 @@ def _tree(page: str):
                     break
         if tag in ("html", "body"):
             continue
+        if tag in _NESTED:
+            if not (tag in ("svg", "math") and found[3].endswith("/>")):
+                at = _nested_end(page, at, tag, {tags[k] for k in open_elements})
+            continue
         if tag in _RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -96,10 +121,24 @@ def _tree(page: str):
         hint = _HINT.findall(found[3]) if "=" in found[3] else ()
         tags.append(tag)
         parents.append(up)
-        hidden.append(hidden[up] or tag in _HIDDEN or any(_NOT_ARTICLE.search(h) for h in hint))
+        hidden.append(tag in _HIDDEN)
+        hinted.append(any(_NOT_ARTICLE.search(h) for h in hint))
         if tag not in _VOID:
             open_elements.append(len(tags) - 1)
-    return tags, parents, hidden, pieces
+    chars = [0] * len(tags)
+    for element, text, _ in pieces:
+        chars[element] += len(text.strip())
+    for k in range(len(tags) - 1, 0, -1):
+        chars[parents[k]] += chars[k]
+    for k in range(1, len(tags)):
+        hidden[k] = hidden[k] or hidden[parents[k]] or (hinted[k] and 2 * chars[k] <= chars[0])
+    shown, new_block = [], False
+    for element, text, starts in pieces:
+        new_block |= starts
+        if not hidden[element]:
+            shown.append((element, text, new_block))
+            new_block = False
+    return tags, parents, hidden, shown
 
 
 def _article_elements(tags: list[str], parents: list[int], hidden: list[bool], pieces) -> list[bool]:

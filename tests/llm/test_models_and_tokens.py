@@ -59,6 +59,15 @@ def test_page_text(spark):
     assert [bool(r.text) for r in sorted(rows)] == [True, False]
 
 
+def test_page_text_after_unclosed_elements_and_in_wrappers():
+    body = "Words of the article that go on for a while, so that it is dense. " * 4
+    line = body.strip()
+    for odd in ("<svg/>", "<math />", "<div><select><option>x</div>", "<div><noscript><p>x</p></div>", "<div><object></div>"):
+        assert main_text(f"<body>{odd}<article><p>{body}</p></article><svg></svg></body>") == line
+    page = f'<body><div class="layout has-sidebar"><article><p>{body}</p></article><div class="sidebar">Other</div></div></body>'
+    assert main_text(page) == line
+
+
 def test_top_k_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(k, rng.normal(0, 0.2, 8).tolist()) for k in range(300)] + [(k, [0.5] * 8) for k in range(300, 310)]
