@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.operators.dimensions import attach, capacity_dimension, population_dimension
-from casoflow.plans import incremental, quality, reports
+from casoflow.plans import bulletin, history, incremental, municipalities, quality, reports
 from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
@@ -61,6 +61,10 @@ def _cases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return current_cases(read_feed(spark, folder), list(columns))
 
 
+#: Landing days that the case-state job merges one by one.
+SINGLE_DAYS = 5
+
+
 # Pipeline stages ---------------------------------------------------------------
 
 
@@ -320,11 +324,10 @@ def replace_trusted_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_case_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landing day merged into the case state, which is then stored with one row per case."""
-    merged, path = new_location(spark, "case-landings"), new_location(spark, "case-state")
-    incremental.merge_landings(read_feed(spark, folder), merged)
-    write_table(incremental.case_state(spark, merged), path)
-    return spark.read.parquet(path)
+    """The case state after merging the feed: its last landing days one by one, all earlier ones at once."""
+    path = new_location(spark, "case-state")
+    incremental.merge_day_by_day(read_feed(spark, folder), path, SINGLE_DAYS)
+    return incremental.case_state(spark, path)
 
 
 def feed_text_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,3 +336,31 @@ def feed_text_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def nowcast_daily_cases(spark: SparkSession, folder: str) -> DataFrame:
     return quality.nowcast_daily_cases(read_feed(spark, folder))
+
+
+# Bulletins, municipalities and history ---------------------------------------------
+
+
+def daily_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    return bulletin.daily_bulletin(read_feed(spark, folder))
+
+
+def municipality_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the municipality table, replacing it, and return it as read back."""
+    cases = _cases(spark, folder, *ANALYSIS_FEED_COLUMNS, "ciudad_municipio")
+    capacity = capacity_dimension(read_capacity(spark, folder), read_aliases(spark, folder))
+    path = new_location(spark, "municipalities")
+    write_table(municipalities.municipality_dimension(cases, capacity), path)
+    return spark.read.parquet(path)
+
+
+def capacity_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    unmatched = quality.unmatched_capacity_names(_base_with(spark, folder, ()))
+    return municipalities.capacity_suggestions(unmatched, read_capacity(spark, folder), read_aliases(spark, folder))
+
+
+def case_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each case with the time it held, and return the stored versions."""
+    path = new_location(spark, "case-versions")
+    history.store_versions(read_feed(spark, folder), path)
+    return history.read_versions(spark, path)

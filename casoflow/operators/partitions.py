@@ -60,6 +60,15 @@ def finish_refresh(spark: SparkSession, path: str, partitions: list[str]) -> Non
     _write_list(spark, [], path)
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, folders: list[str], path: str, partitions: list[str]) -> None:
+    """Replace the partitions in `folders` by `rows`, which holds all that is to be in them."""
+    rows.write.mode("overwrite").parquet(f"{path}/_staged/rows")
+    staged = spark.read.parquet(f"{path}/_staged/rows").select(partition_folder(partitions).alias("folder")).distinct()
+    filled = {r["folder"] for r in staged.collect()}
+    _write_list(spark, [(folder, folder not in filled) for folder in folders], path)
+    finish_refresh(spark, path, partitions)
+
+
 def refresh_partitions(
     spark: SparkSession,
     read: Callable[[SparkSession, str], DataFrame],
@@ -67,33 +76,24 @@ def refresh_partitions(
     path: str,
     key: str,
     partitions: list[str],
+    held: DataFrame | None = None,
 ) -> list[str]:
     """Replace the rows of `changed` keys in the table at `path`; returns the folders of the rewritten partitions.
 
     `read` reads the table; `changed` holds the new rows, one per key, with the
     table's columns. It is used more than once, so it should be stored or
-    checkpointed.
+    checkpointed. `held` has the partition columns of the places where these keys
+    stand now; without it, all keys of the table are read to find them.
     """
     finish_refresh(spark, path, partitions)
     stored = read(spark, path)
-    keys = changed.select(key, F.lit(True).alias("_changed"))
+    keys = changed.select(key)
     folder = partition_folder(partitions)
-    held = stored.select(key, folder.alias("folder")).join(keys, key, "left")
-    moves = held.select("folder", F.col("_changed").isNotNull().alias("leaves"), F.lit(False).alias("comes")).union(
-        changed.select(folder, F.lit(False), F.lit(True))
-    )
-    touched = (
-        moves.groupBy("folder")
-        .agg(F.bool_or(F.col("leaves") | F.col("comes")).alias("touched"), F.bool_and("leaves").alias("emptied"))
-        .where("touched")
-        .orderBy("folder")
-        .collect()
-    )
-    if not touched:
-        return []
-    folders = [r["folder"] for r in touched]
-    kept = stored.where(folder.isin(folders)).join(keys, key, "left_anti")
-    kept.unionByName(changed).write.mode("overwrite").parquet(f"{path}/_staged/rows")
-    _write_list(spark, [(r["folder"], r["emptied"]) for r in touched], path)
-    finish_refresh(spark, path, partitions)
+    if held is None:
+        held = stored.join(keys, key, "left_semi")
+    places = held.select(folder.alias("folder")).union(changed.select(folder)).distinct()
+    folders = sorted(r["folder"] for r in places.collect())
+    if folders:
+        kept = stored.where(folder.isin(folders)).join(keys, key, "left_anti")
+        replace_partitions(spark, kept.unionByName(changed), folders, path, partitions)
     return folders

@@ -403,3 +403,61 @@ WITH firsts AS (
 SELECT d AS fecha, CAST(known AS BIGINT) AS casos_conocidos, known * coalesce(product(growth), 1) AS casos_esperados,
   CAST(final AS BIGINT) AS casos_finales
 FROM days LEFT JOIN f ON k > DATE '2022-01-15' - d GROUP BY d, known, final"""
+
+DAILY_BULLETIN = f"""
+WITH last_of_day AS (
+  SELECT *, CAST(timezone('UTC', cargado_en) AS DATE) AS dia FROM casos_feed
+  QUALIFY row_number() OVER (PARTITION BY id_de_caso, dia ORDER BY cargado_en DESC) = 1
+), spans AS (
+  SELECT *, lead(dia) OVER (PARTITION BY id_de_caso ORDER BY dia) AS hasta,
+    coalesce({date_rule('fecha_diagnostico')}, {date_rule('fecha_reporte_web')}) AS fecha
+  FROM last_of_day
+), days AS (
+  SELECT dia AS fecha_carga, lag(dia) OVER (ORDER BY dia) AS anterior FROM (SELECT DISTINCT dia FROM last_of_day)
+), totals AS (
+  SELECT fecha_carga, anterior, departamento_nom, count(*) AS casos, {DEATHS} AS fallecidos, {RECOVERIES} AS recuperados
+  FROM days JOIN spans ON dia <= fecha_carga AND (hasta IS NULL OR hasta > fecha_carga)
+  WHERE fecha IS NOT NULL GROUP BY ALL
+)
+SELECT t.fecha_carga, t.departamento_nom, t.casos - coalesce(p.casos, 0) AS casos_nuevos,
+  t.fallecidos - coalesce(p.fallecidos, 0) AS fallecidos_nuevos, t.recuperados - coalesce(p.recuperados, 0) AS recuperados_nuevos,
+  t.casos AS casos_totales, t.fallecidos AS fallecidos_totales, t.recuperados AS recuperados_totales
+FROM totals t LEFT JOIN totals p
+  ON p.fecha_carga = t.anterior AND p.departamento_nom IS NOT DISTINCT FROM t.departamento_nom"""
+
+MUNICIPALITY_DIMENSION = f"""WITH {CURRENT},\n{CAP},
+names AS (
+  SELECT {code_rule('ciudad_municipio', 5)} AS code, nullif({fold('ciudad_municipio_nom')}, '') AS name, count(*) AS n
+  FROM cur GROUP BY ALL HAVING code IS NOT NULL
+), codes AS (
+  SELECT code, CAST(sum(n) AS BIGINT) AS casos,
+    (SELECT name FROM names o WHERE o.code = names.code AND name IS NOT NULL ORDER BY n DESC, encode(name) LIMIT 1) AS nombre
+  FROM names GROUP BY code
+), shared AS (
+  SELECT *, nombre IS NOT NULL AND count(*) OVER (PARTITION BY nombre) > 1 AS compartido FROM codes
+)
+SELECT code AS codigo_municipio, CASE WHEN regexp_full_match(code, '[0-9]{{5}}') THEN code[:2] END AS codigo_departamento,
+  nombre, casos, compartido, id_municipio, camas, camas_uci
+FROM shared LEFT JOIN cap ON nombre = k AND NOT compartido"""
+
+CAPACITY_NAME_SUGGESTIONS = f"""WITH missing AS ({UNMATCHED_CAPACITY_NAMES}),
+rows AS (
+  SELECT c.id_municipio, c.municipio, {fold('coalesce(a.municipio, c.municipio)')} AS k
+  FROM capacidad_municipio c LEFT JOIN alias_municipio a ON c.municipio = a.alias
+), near AS (
+  SELECT nombre, id_municipio, municipio, CAST(levenshtein(nombre, k) AS INTEGER) AS distancia FROM missing JOIN rows ON levenshtein(nombre, k) <= 2
+  QUALIFY levenshtein(nombre, k) = min(levenshtein(nombre, k)) OVER (PARTITION BY nombre)
+)
+SELECT nombre, casos, id_municipio, municipio, distancia FROM missing LEFT JOIN near USING (nombre) WHERE nombre IS NOT NULL"""
+
+_CONTENT = ", ".join(c for c, _ in _FEED_COLUMNS if c not in ("id_de_caso", "cargado_en"))
+
+CASE_HISTORY_INTERVALS = f"""WITH states AS (
+  SELECT *, row({_CONTENT}) AS content FROM casos_feed
+  QUALIFY row_number() OVER (PARTITION BY id_de_caso, cargado_en) = 1
+), starts AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY id_de_caso ORDER BY cargado_en)
+  QUALIFY row_number() OVER w = 1 OR lag(content) OVER w IS DISTINCT FROM content
+)
+SELECT {_ALL}, lead(cargado_en) OVER (PARTITION BY id_de_caso ORDER BY cargado_en) AS vigente_hasta FROM starts"""

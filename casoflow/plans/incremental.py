@@ -5,12 +5,10 @@ their latest row per case, enriches it as the trusted job does, and rewrites
 only the report-date partitions that hold one of those cases before or
 after the update.
 
-The case state is stored as merged landings: `merge_landings` keeps the latest
-row per case of every landing day (UTC) and adds it to that day's partition.
-`case_state` reads each case's latest row of all days. Merging a day therefore
-costs as much as the day's rows, however large the table is, and no merge
-touches stored rows. Merging a day twice, or after later ones, adds only rows
-that `case_state` passes over.
+The case state is a stored table with one row per case. A batch of landed rows
+is merged into the parts of it that hold the batch's cases: new cases are added,
+and a stored row gives way only to one that landed later. So a batch may span
+any number of landing days, and merging it again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +19,11 @@ from pyspark.sql import functions as F
 from casoflow import schemas
 from casoflow.functions import utc_date
 from casoflow.operators.dimensions import population_dimension
-from casoflow.operators.partitions import path_exists, refresh_partitions
+from casoflow.operators.keyed_table import merge_latest, newer_rows, read_keyed
+from casoflow.operators.partitions import refresh_partitions
 from casoflow.plans.trusted import current_cases, read_trusted, run_trusted, trusted_projection
 from casoflow.workspace import checkpoint_root
 
-LANDING_DAY = "dia_carga"
-
-
 def refresh_trusted(spark: SparkSession, newer: DataFrame, population: DataFrame, path: str) -> list[str]:
     """Apply feed rows that all landed after the stored table's rows; returns the rewritten partitions."""
     checkpoint_root(spark)
@@ -44,31 +40,31 @@ def replace_trusted_days(
     return refresh_trusted(spark, feed.where(~before), population, path)
 
 
-def merge_landings(landed: DataFrame, path: str) -> None:
-    """Merge feed rows of one or more landing days into the case state at `path`, each day by itself."""
-    daily = current_cases(landed.withColumn(LANDING_DAY, utc_date("cargado_en")), per=[LANDING_DAY])
-    daily.hint("rebalance", LANDING_DAY).write.mode("append").partitionBy(LANDING_DAY).parquet(path)
+def merge_landings(landed: DataFrame, path: str) -> list[int]:
+    """Merge feed rows of one or more landing days into the case state at `path`; returns the rewritten parts."""
+    return merge_latest(landed.sparkSession, current_cases(landed), path, "id_de_caso", "cargado_en")
 
 
-def _merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.FEED).parquet(path).select(*schemas.FEED_COLUMNS)
+def merge_day_by_day(feed: DataFrame, path: str, days: int) -> None:
+    """Merge everything landed before the last `days` landing days at once, then these days one by one."""
+    day = utc_date("cargado_en")
+    last = [r["day"] for r in feed.select(day.alias("day")).distinct().orderBy(F.desc("day")).limit(days).collect()]
+    if last:
+        merge_landings(feed.where(day < last[-1]), path)
+    for landed in reversed(last):
+        merge_landings(feed.where(day == landed), path)
 
 
 def case_state(spark: SparkSession, path: str) -> DataFrame:
-    """The latest merged row of every case, with the feed's columns."""
-    return current_cases(_merged(spark, path))
+    """The merged row of every case, with the feed's columns."""
+    return read_keyed(spark, schemas.FEED, path).select(*schemas.FEED_COLUMNS)
 
 
 def newer_cases(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
-    """The latest landed row of each case that landed later than the case's state at `path`."""
-    incoming = current_cases(landed)
-    if not path_exists(spark, path):
-        return incoming
-    known = (
-        _merged(spark, path)
-        .join(incoming.select("id_de_caso"), "id_de_caso", "left_semi")
-        .groupBy("id_de_caso")
-        .agg(F.max("cargado_en").alias("_known"))
-    )
-    later = F.col("_known").isNull() | (F.col("cargado_en") > F.col("_known"))
-    return incoming.join(known, "id_de_caso", "left").where(later).select(*landed.columns)
+    """The latest landed row of each case that is new or landed later than its state at `path`.
+
+    `_previous` holds the report date text that the case had until then; it is null for new cases. Only the parts of the state that hold
+    these cases are read.
+    """
+    incoming = current_cases(landed).checkpoint()
+    return newer_rows(read_keyed(spark, schemas.FEED, path), incoming, "id_de_caso", "cargado_en", previous="fecha_reporte_web")

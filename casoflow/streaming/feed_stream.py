@@ -8,7 +8,7 @@ job restarts where it left off, and none uses a watermark: a row that lands
   (`merge_landings`): older rows and re-sends change nothing, so a batch
   replayed after a restart is harmless.
 - `stream_trusted`: each micro-batch first finds the cases whose state it
-  changes, refreshes the trusted partitions that hold them, and only then
+  changes and where they stand, refreshes these trusted partitions, and only then
   merges its rows into the case state. A batch replayed after a stop between
   the two writes finds the same changes again and refreshes the same partitions.
 - `stream_daily_counts`: distinct cases per report date, with streaming
@@ -27,7 +27,7 @@ from casoflow.functions import parse_feed_date
 from casoflow.operators.dimensions import population_dimension
 from casoflow.operators.partitions import path_exists, refresh_partitions
 from casoflow.plans.incremental import merge_landings, newer_cases
-from casoflow.plans.trusted import read_trusted, trusted_projection, write_trusted
+from casoflow.plans.trusted import read_trusted, trusted_projection, with_report_date, write_trusted
 from casoflow.workspace import checkpoint_root
 
 
@@ -72,9 +72,13 @@ def stream_trusted(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = trusted_projection(newer_cases(session, batch, state_path), dim).checkpoint()
+        newer = newer_cases(session, batch, state_path).checkpoint()
+        rows = trusted_projection(newer, dim).checkpoint()
         if path_exists(session, trusted_path):
-            refresh_partitions(session, read_trusted, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+            moved = newer.where("_previous is not null").select("_previous.*")
+            refresh_partitions(
+                session, read_trusted, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS, with_report_date(moved)
+            )
         else:
             write_trusted(rows, trusted_path)
         merge_landings(batch, state_path)

@@ -54,6 +54,11 @@ CASES = [
     ("capacity_left_join", sql.CAPACITY_LEFT_JOIN),
     ("feed_text_shapes", sql.FEED_TEXT_SHAPES),
     ("nowcast_daily_cases", sql.NOWCAST_DAILY_CASES),
+    ("daily_bulletin", sql.DAILY_BULLETIN),
+    ("municipality_dimension", sql.MUNICIPALITY_DIMENSION),
+    ("capacity_name_suggestions", sql.CAPACITY_NAME_SUGGESTIONS),
+    ("case_history_intervals", sql.CASE_HISTORY_INTERVALS),
+    ("upsert_case_state", sql.CURRENT_CASE_STATE),
 ]
 
 

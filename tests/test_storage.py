@@ -226,3 +226,19 @@ def test_merged_landings_ignore_older_rows_and_replays(spark, scratch):
     got = {r["id_de_caso"]: r["recuperado"] for r in case_state(spark, path).collect()}
     assert got == {1: "RECUPERADO", 2: "ACTIVO"}
     assert case_state(spark, path).count() == 2
+
+
+def test_merging_touches_only_parts_with_newer_rows(spark, scratch):
+    path = f"{scratch}/state"
+    rows = [{"id_de_caso": i, "recuperado": "ACTIVO", "cargado_en": TS(2021, 1, 1)} for i in range(0, 400_000, 20_000)]
+    parts = merge_landings(feed_rows(spark, rows), path)
+    assert len(parts) > 5
+    before = _files(path)
+    assert merge_landings(feed_rows(spark, rows), path) == []
+    assert _files(path) == before
+    changed = [{**rows[3], "recuperado": "RECUPERADO", "cargado_en": TS(2021, 1, 2)}, {**rows[4], "cargado_en": TS(2020, 1, 2)}]
+    (part,) = merge_landings(feed_rows(spark, changed), path)
+    untouched = [p for p in before if f"parte={part}/" not in p]
+    assert untouched and all(_files(path).get(p) == before[p] for p in untouched)
+    got = {r["id_de_caso"]: r["recuperado"] for r in case_state(spark, path).collect()}
+    assert got == {r["id_de_caso"]: "RECUPERADO" if r is rows[3] else "ACTIVO" for r in rows}
