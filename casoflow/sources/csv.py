@@ -14,8 +14,12 @@ give the parallelism.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,14 +65,33 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line a task reads, if it is the first of its file; the rest of the file isn't read."""
+    for batch in batches:
+        if batch.num_rows:
+            if batch.column("file_block_start")[0].as_py() == 0:
+                yield batch.slice(0, 1)
+            return
+
+
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files at `path` under their headers; only file names and first lines are read."""
+    """The CSV files at `path` under their headers, found by one job that reads each file's first line.
+
+    A header is one line. Files without any line are counted under the empty header.
+    """
+    # In a session of its own, every file gets a task of its own, which stops after one line.
+    single = spark.newSession()
+    single.conf.set("spark.sql.files.openCostInBytes", single.conf.get("spark.sql.files.maxPartitionBytes"))
+    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    lines = single.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
     found: dict[tuple[str, ...], list[str]] = {}
-    names = spark.read.format("binaryFile").load(path).select("path")
-    for row in names.orderBy("path").collect():
-        header = tuple(spark.read.options(**READ_OPTIONS).csv(row["path"]).columns)
-        found.setdefault(header, []).append(row["path"])
-    return found
+    rows = lines.mapInArrow(_first_lines, "value string, file_path string, file_block_start long").collect()
+    for row in sorted(rows, key=lambda r: r["file_path"]):
+        names = next(csv.reader([row["value"].removeprefix("\ufeff")]), [])
+        header = tuple(f"{name}{k}" if names.count(name) > 1 else name for k, name in enumerate(names))
+        found.setdefault(header, []).append(unquote(row["file_path"]))
+    empty = len(lines.inputFiles()) - len(rows)
+    return found | ({(): [f"{empty} empty files"]} if empty else {})
 
 
 def read_header(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
@@ -105,7 +128,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, table: str =
         missing = [name for name, problem in schema_drift(list(header), schema) if problem == "falta"]
         if missing:
             raise SchemaError(f"{table}: missing declared columns {missing} in {files}")
-        raw = spark.read.options(**READ_OPTIONS).csv(files)
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        raw = spark.read.options(**READ_OPTIONS).schema(texts).csv(files)
         parts.append(raw.select(*[_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields]))
     if not parts:
         raise SchemaError(f"{table}: no files at {path}")

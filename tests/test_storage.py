@@ -106,6 +106,26 @@ def test_missing_declared_column_fails(spark, scratch):
         read_feed_csv(spark, f"{scratch}/feed")
 
 
+def test_headers_of_many_files_take_one_job(spark, scratch):
+    folder = f"{scratch}/some landing"  # a name with a blank
+    os.makedirs(folder)
+    for k in range(40):
+        with open(f"{folder}/{k}.csv", "w", encoding="utf-8") as out:
+            # Made-up rows; every other file has its columns the other way round and a quoted name.
+            out.write(f'a,b\n{k},"x, ""{k}"""\n' if k % 2 else f'\ufeff"b",a\n"x, ""{k}""",{k}\n' + f"y,{k}\n" * 3)
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("headers", "headers")
+    df = read_csv(spark, folder, spark.createDataFrame([], "a long, b string").schema)
+    assert len(jobs.getJobIdsForGroup("headers")) == 1
+    spark.sparkContext.setJobGroup("other", "other")
+    rows = df.collect()
+    assert {tuple(r) for r in rows} == {(k, f'x, "{k}"') for k in range(40)} | {(k, "y") for k in range(0, 40, 2)}
+    assert len(rows) == 40 + 60
+    open(f"{folder}/empty.csv", "w").close()
+    with pytest.raises(SchemaError, match="empty"):
+        read_csv(spark, folder, df.schema)
+
+
 def test_failed_page_keeps_previous_landing(spark, scratch):
     df = feed_rows(spark, [{"id_de_caso": i, "cargado_en": TS(2021, 1, 1)} for i in range(5)])
     write_csv(df.coalesce(1), f"{scratch}/pages")
