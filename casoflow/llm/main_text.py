@@ -4,8 +4,9 @@ Every element of a page gets a density: its characters per tag, lowered by the p
 The element whose children have the largest sum of densities holds the article. The lowest density
 on the way from it up to the body is the threshold for further elements with text of their own.
 Menus, page headers and footers, sidebars, forms, adverts, notices and reader comments are known by
-their element or class and never count; but an element that is known by its class only and holds most of
-the page's text is judged by its density.
+their element or by the name in their class, id or role, and never count, however much text they hold.
+The name decides, not a word in it: `comments` and `comment-list` hold comments, `comments-open` doesn't.
+Only if no article element stands outside them may one inside such an element, comments aside, count.
 
 Broken markup is read as browsers do in the main: a new block ends an open paragraph, an end tag
 closes everything inside it, end tags without a start are passed over. Null and empty pages, and
@@ -26,13 +27,26 @@ from pyspark.sql import types as T
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+>|[^>]*>)", re.DOTALL
 )
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_NOT_ARTICLE = re.compile(
-    r"(?:^|[\s_\-\"'])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|side-?bar|"
-    r"menu|nav|navbar|navigation|breadcrumbs?|comments?|disqus|replies|share|social|related|newsletter|subscribe|"
-    r"site-?header|page-?header|masthead|footer|contentinfo|complementary)(?=$|[\s_\-\"'\d])",
-    re.IGNORECASE,
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Names of reader comments.
+_COMMENTS = set("comment comments disqus replies reply respond".split())
+#: Names of other elements that aren't part of an article.
+_NOT_ARTICLE = _COMMENTS | set(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsored sponsors cookie cookies consent gdpr popup "
+    "modal sidebar menu nav navbar navigation breadcrumb breadcrumbs newsletter subscribe siteheader pageheader masthead footer "
+    "contentinfo complementary".split()
 )
+#: Names that mean the same on elements that hold others, but on a paragraph only say how it looks.
+_HOLDER_NAMES = set("alert alerts banner notice notices promo promos promotion related share sharing social".split())
+_HOLDERS = set("center div ol section table ul".split())
+#: Words at the end of a name that only say what kind of box it is, or where.
+_BOX_WORDS = set(
+    "area articles bar block body bottom box button buttons container content dialog group holder inner item items left links list "
+    "main message outer overlay panel posts region right row section slot stories text thread top unit widget wrap wrapper zone".split()
+)
+#: Words that make a name the state of an element which holds something else.
+_STATE_WORDS = set("closed disabled enabled has hide is no not open show with without".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style title textarea iframe".split())
 #: Elements without text of the page that hold others: they end with the element around them at the latest, or at once by "/>".
@@ -55,6 +69,24 @@ _ENDS = {t: ({"p"}, set()) for t in _BLOCK - {"td", "th", "tr", "li", "dd", "dt"
 }
 
 
+def _named(attributes: str, tag: str) -> str | None:
+    """The word that tells by class, id or role that an element isn't part of an article."""
+    for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() not in ("class", "id", "role"):
+            continue
+        for part in value.strip("\"'").split():
+            words = [w.lower() for w in _WORD.findall(part)]
+            if _STATE_WORDS.intersection(words):
+                continue
+            while words:
+                for last in (words[-1], "".join(words[-2:])):
+                    if last in _NOT_ARTICLE or (last in _HOLDER_NAMES and tag in _HOLDERS):
+                        return last
+                if words.pop() not in _BOX_WORDS:
+                    break
+    return None
+
+
 def _nested_end(page: str, at: int, tag: str, around: set[str]) -> int:
     """Where an element that starts before `at` ends: after its end tag, or before that of an element around it."""
     inside = {tag: 1}
@@ -75,7 +107,7 @@ def _nested_end(page: str, at: int, tag: str, around: set[str]) -> int:
 
 def _tree(page: str):
     """The page's elements (tag, parent; parents first) and its pieces of text (element, text, starts a block)."""
-    tags, parents, hidden, hinted = ["body"], [-1], [False], [False]
+    tags, parents, hidden, names = ["body"], [-1], [False], [None]
     pieces: list[tuple[int, str, bool]] = []
     open_elements, at, new_block = [0], 0, True
     while at < len(page):
@@ -118,20 +150,19 @@ def _tree(page: str):
             at = end.end() if end else len(page)
             continue
         up = open_elements[-1]
-        hint = _HINT.findall(found[3]) if "=" in found[3] else ()
         tags.append(tag)
         parents.append(up)
-        hidden.append(tag in _HIDDEN)
-        hinted.append(any(_NOT_ARTICLE.search(h) for h in hint))
+        own_header = tag == "header" and any(tags[k] in ("article", "main") for k in open_elements)
+        hidden.append(tag in _HIDDEN and not own_header)
+        names.append(_named(found[3], tag) if "=" in found[3] else None)
         if tag not in _VOID:
             open_elements.append(len(tags) - 1)
-    chars = [0] * len(tags)
-    for element, text, _ in pieces:
-        chars[element] += len(text.strip())
-    for k in range(len(tags) - 1, 0, -1):
-        chars[parents[k]] += chars[k]
     for k in range(1, len(tags)):
-        hidden[k] = hidden[k] or hidden[parents[k]] or (hinted[k] and 2 * chars[k] <= chars[0])
+        hidden[k] = hidden[k] or hidden[parents[k]]
+    for k in _wrappers(tags, parents, hidden, names):
+        names[k] = None
+    for k in range(1, len(tags)):
+        hidden[k] = hidden[k] or hidden[parents[k]] or names[k] is not None
     shown, new_block = [], False
     for element, text, starts in pieces:
         new_block |= starts
@@ -141,6 +172,23 @@ def _tree(page: str):
     return tags, parents, hidden, shown
 
 
+def _wrappers(tags: list[str], parents: list[int], hidden: list[bool], names: list[str | None]) -> set[int]:
+    """Elements with a telling name that hold the page's only article elements, so that the name can't be right."""
+    around: set[int] = set()
+    for k, tag in enumerate(tags):
+        if tag in ("article", "main") and not hidden[k] and names[k] is None:
+            named, up = set(), parents[k]
+            while up >= 0:
+                if names[up]:
+                    named.add(up)
+                up = parents[up]
+            if not named:
+                return set()
+            if not any(names[n] in _COMMENTS for n in named):
+                around |= named
+    return around
+
+
 def _article_elements(tags: list[str], parents: list[int], hidden: list[bool], pieces) -> list[bool]:
     """Which elements belong to the article."""
     count = len(tags)
@@ -182,13 +230,18 @@ def _article_elements(tags: list[str], parents: list[int], hidden: list[bool], p
     while k >= 0:
         threshold, k = min(threshold, densities[k]), parents[k]
     chosen, dense = [False] * count, [False] * count
+    # An article element is taken as a whole, with a title that stands apart from its text.
+    whole = list(range(count))
+    for k in range(1, count):
+        above = whole[parents[k]]
+        whole[k] = above if tags[above] == "article" else k
     for k in range(count):
         dense[k] = densities[k] >= threshold and (k == 0 or dense[parents[k]])
         if dense[k] and densities[k] > 0:
             holder = best[k]
             while tags[holder] not in _CONTAINERS:
                 holder = parents[holder]
-            chosen[holder] = True
+            chosen[whole[holder]] = True
     for k in range(1, count):
         chosen[k] = chosen[k] or chosen[parents[k]]
     return chosen
