@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casoflow import schemas
 from casoflow.operators.dimensions import attach, capacity_dimension, population_dimension
-from casoflow.plans import bulletin, history, incremental, municipalities, quality, reports
+from casoflow.plans import bulletin, history, incremental, municipalities, quality, reports, summaries, waves
 from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
@@ -364,3 +364,23 @@ def case_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     path = new_location(spark, "case-versions")
     history.store_versions(read_feed(spark, folder), path)
     return history.read_versions(spark, path)
+
+
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    path = new_location(spark, name)
+    write_table(table, path)
+    return spark.read.parquet(path)
+
+
+def wave_onsets_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return waves.wave_onsets_by_department(_base(spark, folder))
+
+
+def recovery_medians_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly recovery times, then answer every run of months from them."""
+    return summaries.recovery_by_period(_stored(spark, summaries.recovery_summaries(_base(spark, folder)), "recovery-months"))
+
+
+def distinct_cases_by_landing_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the monthly sketches of landed cases, then answer every run of months from them."""
+    return summaries.distinct_cases_by_period(_stored(spark, summaries.landing_summaries(read_feed(spark, folder)), "landing-months"))

@@ -461,3 +461,36 @@ CASE_HISTORY_INTERVALS = f"""WITH states AS (
   QUALIFY row_number() OVER w = 1 OR lag(content) OVER w IS DISTINCT FROM content
 )
 SELECT {_ALL}, lead(cargado_en) OVER (PARTITION BY id_de_caso ORDER BY cargado_en) AS vigente_hasta FROM starts"""
+
+WAVE_ONSETS_BY_DEPARTMENT = _BASE_WITH + f""", n AS (SELECT {fold('departamento_nom')} AS d, fecha, count(*) AS n FROM base GROUP BY ALL),
+spans AS (SELECT d, min(fecha) AS a, max(fecha) - min(fecha) + 1 AS days, CAST(sum(n) AS BIGINT) AS total FROM n GROUP BY d),
+e AS (
+  SELECT spans.d, a, total * days AS rise, k, coalesce(n, 0) AS n,
+    20 * (coalesce(sum(n) OVER (PARTITION BY spans.d ORDER BY k), 0) * days - total * k) AS e
+  FROM spans, range(0, 3000) r(k) LEFT JOIN n ON n.d IS NOT DISTINCT FROM spans.d AND n.fecha = a + CAST(k - 1 AS INTEGER)
+  WHERE k <= days
+), around AS (
+  SELECT x.d, x.a, x.k,
+    min(y.k) FILTER (WHERE y.k > x.k AND y.e >= x.e + x.rise) AS up, min(y.k) FILTER (WHERE y.k > x.k AND y.e < x.e) AS below,
+    max(y.k) FILTER (WHERE y.k < x.k AND y.e >= x.e + x.rise) AS fell, max(y.k) FILTER (WHERE y.k < x.k AND y.e <= x.e) AS lower
+  FROM e x JOIN e y ON x.d IS NOT DISTINCT FROM y.d GROUP BY ALL
+), lows AS (
+  SELECT d, a, k, lead(k, 1, 3000) OVER (PARTITION BY d ORDER BY k) AS next FROM around
+  WHERE up < coalesce(below, 3000) AND (lower IS NULL OR fell > lower)
+), peaks AS (
+  SELECT lows.d, lows.a, lows.k, (SELECT y.k FROM e y WHERE y.d IS NOT DISTINCT FROM lows.d AND y.k > lows.k AND y.k <= next ORDER BY y.e DESC, y.k LIMIT 1) AS peak
+  FROM lows
+)
+SELECT p.d AS departamento, p.a + CAST(p.k AS INTEGER) AS inicio, p.a + CAST(peak - 1 AS INTEGER) AS fin, CAST(sum(n) AS BIGINT) AS casos
+FROM peaks p JOIN e ON e.d IS NOT DISTINCT FROM p.d AND e.k > p.k AND e.k <= peak GROUP BY ALL"""
+
+_RECOVERIES = _BASE_WITH + """, r AS (
+  SELECT departamento_nom AS d, strftime(fecha_diagnostico, '%Y-%m') AS m, fecha_recuperado - fecha_diagnostico AS dias FROM base
+  WHERE fecha_diagnostico IS NOT NULL AND fecha_recuperado IS NOT NULL
+), months AS (SELECT DISTINCT d, m FROM r)
+"""
+
+RECOVERY_MEDIANS_BY_PERIOD = _RECOVERIES + """SELECT a.d AS departamento_nom, a.m AS desde, b.m AS hasta, count(*) AS n_registros, avg(dias) AS promedio_dias,
+  CAST(quantile_disc(dias, 0.5) AS INTEGER) AS mediana_dias
+FROM months a JOIN months b ON a.d IS NOT DISTINCT FROM b.d AND a.m <= b.m
+JOIN r ON r.d IS NOT DISTINCT FROM a.d AND r.m BETWEEN a.m AND b.m GROUP BY ALL"""

@@ -11,7 +11,10 @@ from casoflow.operators.dimensions import capacity_dimension
 from casoflow.plans.bulletin import daily_bulletin
 from casoflow.plans.history import case_versions, cases_as_of, read_versions, store_versions
 from casoflow.plans.municipalities import capacity_suggestions, municipality_dimension
+from casoflow.plans.summaries import distinct_cases_by_period, landing_summaries
 from casoflow.plans.trusted import current_cases
+from casoflow.plans.waves import wave_onsets_by_department
+from casoflow.sources.tables import read_feed
 
 
 def day(n, hour=0):
@@ -85,3 +88,33 @@ def test_suggestions_are_the_nearest_names(spark):
     }
     tied = spark.createDataFrame([("CALI ", 1)], "nombre string, casos long")
     assert {r["id_municipio"] for r in capacity_suggestions(tied, capacity, aliases).collect()} == {1, 2}
+
+
+def test_waves_begin_at_lows_of_the_excess(spark):
+    # Made-up daily cases: a quiet start, a wave, a pause without any case, and a second wave; and one flat department.
+    counts = [1] * 30 + [40] * 10 + [0] * 30 + [25] * 10 + [1] * 5
+    first = dt.date(2021, 1, 1)
+    days = [("a" if k % 2 else "Á", first + dt.timedelta(k), n) for k, n in enumerate(counts)] + [("flat", first + dt.timedelta(k), 3) for k in range(50)]
+    base = spark.createDataFrame([(d, f) for d, f, n in days for _ in range(n)], "departamento_nom string, fecha date")
+    got = [tuple(r) for r in wave_onsets_by_department(base).orderBy("inicio").collect()]
+    assert got == [
+        ("A", first + dt.timedelta(30), first + dt.timedelta(39), 400),
+        ("A", first + dt.timedelta(70), first + dt.timedelta(79), 250),
+    ]
+
+
+def test_estimated_cases_of_any_run_of_months(spark, sf001):
+    feed = read_feed(spark, sf001)
+    got = {tuple(r)[:3]: r["casos_aprox"] for r in distinct_cases_by_period(landing_summaries(feed)).collect()}
+    landed = {}
+    for r in feed.select("departamento_nom", F.date_format("cargado_en", "yyyy-MM").alias("m"), "id_de_caso").collect():
+        landed.setdefault(r[0], {}).setdefault(r[1], set()).add(r[2])
+    errors = []
+    for name, months in landed.items():
+        for start in sorted(months):
+            seen = set()
+            for end in sorted(m for m in months if m >= start):
+                seen |= months[end]
+                errors.append(abs(got.pop((name, start, end)) / len(seen) - 1))
+    assert not got
+    assert max(errors) <= 0.15 and sorted(errors)[int(len(errors) * 0.95)] <= 0.05

@@ -56,3 +56,11 @@ def test_report_sums_agree(spark, odd):
     dep = jobs.casos_por_departamento(spark, odd).agg(F.sum("casos_totales"), F.sum("fallecidos"), F.sum("recuperados")).first()
     assert tuple(dep) == (total["total_casos"], total["total_fallecidos"], total["total_recuperados"])
     assert jobs.report_invariants_check(spark, odd).where("NOT cumple").count() == 0
+
+
+def test_last_bulletin_equals_the_department_report(spark, odd):
+    bulletin = jobs.daily_bulletin(spark, odd)
+    last = bulletin.where(F.col("fecha_carga") == F.lit(bulletin.agg(F.max("fecha_carga")).first()[0]))
+    totals = {tuple(r) for r in last.select("departamento_nom", "casos_totales", "fallecidos_totales", "recuperados_totales").collect()}
+    report = jobs.casos_por_departamento(spark, odd).drop("tasa_mortalidad")
+    assert totals == {tuple(r) for r in report.collect()}

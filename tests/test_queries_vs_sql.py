@@ -58,6 +58,8 @@ CASES = [
     ("municipality_dimension", sql.MUNICIPALITY_DIMENSION),
     ("capacity_name_suggestions", sql.CAPACITY_NAME_SUGGESTIONS),
     ("case_history_intervals", sql.CASE_HISTORY_INTERVALS),
+    ("wave_onsets_by_department", sql.WAVE_ONSETS_BY_DEPARTMENT),
+    ("recovery_medians_by_period", sql.RECOVERY_MEDIANS_BY_PERIOD),
     ("upsert_case_state", sql.CURRENT_CASE_STATE),
 ]
 
