@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casoflow import schemas
+from casoflow.operators.changes import column_changes
 from casoflow.operators.dimensions import attach, capacity_dimension, population_dimension
-from casoflow.plans import bulletin, history, incremental, municipalities, quality, reports, summaries, waves
+from casoflow.plans import bulletin, history, incremental, municipalities, quality, reports, spread, summaries, waves
 from casoflow.plans.base import analysis_base as build_base
 from casoflow.plans.base import base_with_match
 from casoflow.plans.publish import publish_reports as publish
@@ -26,6 +27,7 @@ from casoflow.plans.trusted import (
     department_key,
     read_trusted,
     run_trusted,
+    trusted_projection,
     with_report_date,
 )
 from casoflow.sources.tables import read_aliases, read_capacity, read_feed, read_population
@@ -63,6 +65,10 @@ def _cases(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 #: Landing days that the case-state job merges one by one.
 SINGLE_DAYS = 5
+#: The landing time (UTC) that parts the two trusted tables compared by default.
+COMPARED_FROM = "2022-02-01T00:00:00Z"
+#: The day on which outcomes are looked at by default: amid a wave, with many cases open.
+OUTCOMES_ON = "2022-01-15"
 
 
 # Pipeline stages ---------------------------------------------------------------
@@ -384,3 +390,20 @@ def recovery_medians_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_cases_by_landing_period(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly sketches of landed cases, then answer every run of months from them."""
     return summaries.distinct_cases_by_period(_stored(spark, summaries.landing_summaries(read_feed(spark, folder)), "landing-months"))
+
+
+def reproduction_number_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return spread.reproduction_number_by_department(_base(spark, folder))
+
+
+def outcome_curves_by_age_band(spark: SparkSession, folder: str, day: str = OUTCOMES_ON) -> DataFrame:
+    base = _base_with(spark, folder, ("fecha_muerte", "unidad_medida"))
+    return spread.outcome_curves_by_age_band(base, F.lit(day).cast("date"))
+
+
+def trusted_change_report(spark: SparkSession, folder: str, landed_from: str = COMPARED_FROM) -> DataFrame:
+    """What the feed rows landed from a given time on change in each column of the trusted table."""
+    feed, population = read_feed(spark, folder), population_dimension(read_population(spark, folder))
+    earlier = feed.where(F.col("cargado_en") < F.lit(landed_from).cast("timestamp"))
+    old, new = (trusted_projection(current_cases(rows), population) for rows in (earlier, feed))
+    return column_changes(old, new, "id_de_caso")

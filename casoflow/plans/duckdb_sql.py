@@ -10,6 +10,8 @@ check the allowed error instead.
 
 from __future__ import annotations
 
+from casoflow import schemas
+
 _TRIM = "trim({x}, ' ' || chr(9))"
 
 
@@ -494,3 +496,49 @@ RECOVERY_MEDIANS_BY_PERIOD = _RECOVERIES + """SELECT a.d AS departamento_nom, a.
   CAST(quantile_disc(dias, 0.5) AS INTEGER) AS mediana_dias
 FROM months a JOIN months b ON a.d IS NOT DISTINCT FROM b.d AND a.m <= b.m
 JOIN r ON r.d IS NOT DISTINCT FROM a.d AND r.m BETWEEN a.m AND b.m GROUP BY ALL"""
+
+REPRODUCTION_NUMBER_BY_DEPARTMENT = _BASE_WITH + f""", n AS (SELECT {fold('departamento_nom')} AS d, fecha, count(*) AS n FROM base GROUP BY ALL),
+w AS (SELECT k, sum((k - i) * power(2 / 3, k - i) / 6) AS w FROM range(1, 1500) a(k), range(0, 7) b(i) WHERE k > i GROUP BY k)
+SELECT x.d AS departamento, x.fecha, CAST(sum(y.n) FILTER (WHERE y.fecha > x.fecha - 7) AS BIGINT) AS casos_7d,
+  coalesce(sum(y.n * w), 0) AS esperados, sum(y.n) FILTER (WHERE y.fecha > x.fecha - 7) / nullif(sum(y.n * w), 0) AS r
+FROM n x JOIN n y ON x.d IS NOT DISTINCT FROM y.d AND y.fecha <= x.fecha LEFT JOIN w ON w.k = x.fecha - y.fecha
+GROUP BY x.d, x.fecha"""
+
+OUTCOME_CURVES_BY_AGE_BAND = "WITH RECURSIVE" + _BASE_WITH.removeprefix("WITH") + f""", ends AS (
+  SELECT b.fecha, CASE WHEN b.edad >= 0 AND c.unidad_medida = 1 THEN least(b.edad // 10 * 10, 80) WHEN b.edad IS NOT NULL AND c.unidad_medida IN (2, 3) THEN 0 END AS banda,
+    {date_rule('c.fecha_muerte')} AS muerte, b.fecha_recuperado AS alta,
+    coalesce(b.estado = 'FALLECIDO', false) OR coalesce(b.recuperado = 'RECUPERADO', false) AS cerrado
+  FROM base b JOIN cur c ON b.id_de_caso = c.id_de_caso WHERE b.fecha <= DATE '2022-01-15'
+), kinds AS (
+  SELECT banda, greatest(least(muerte, alta, DATE '2022-01-15') - fecha, 0) AS dia,
+    CASE WHEN muerte <= coalesce(alta, muerte) AND muerte <= DATE '2022-01-15' THEN 'm' WHEN alta <= DATE '2022-01-15' THEN 'r' END AS kind
+  FROM ends WHERE muerte IS NOT NULL OR alta IS NOT NULL OR NOT cerrado
+), lengths AS (
+  SELECT banda, dia, count(*) AS n, count(*) FILTER (WHERE kind = 'm') AS m, count(*) FILTER (WHERE kind = 'r') AS r FROM kinds GROUP BY banda, dia
+), risk AS (
+  SELECT *, sum(n) OVER (PARTITION BY banda ORDER BY dia DESC) AS en_riesgo FROM lengths
+), steps AS (
+  SELECT banda, dia, en_riesgo, m, r, row_number() OVER (PARTITION BY banda ORDER BY dia) AS k FROM risk WHERE m + r > 0
+), curve AS (
+  SELECT *, m / en_riesgo AS pm, r / en_riesgo AS pr FROM steps WHERE k = 1
+  UNION ALL
+  SELECT s.*, pm + (1 - pm - pr) * s.m / s.en_riesgo, pr + (1 - pm - pr) * s.r / s.en_riesgo
+  FROM curve c JOIN steps s ON s.banda IS NOT DISTINCT FROM c.banda AND s.k = c.k + 1
+)
+SELECT CAST(banda AS INTEGER) AS banda, CAST(dia AS INTEGER) AS dia, CAST(en_riesgo AS BIGINT) AS en_riesgo, m AS fallecidos, r AS recuperados,
+  pm AS prob_muerte, pr AS prob_recuperado
+FROM curve"""
+
+_COMPARED = [name for name in schemas.TRUSTED_COLUMNS if name != "id_de_caso"]
+
+TRUSTED_CHANGE_REPORT = f"""WITH new AS (WITH {CURRENT},\n{POP},\n{TRUSTED} SELECT * FROM trusted),
+old AS (WITH {CURRENT.replace("FROM casos_feed", "FROM casos_feed WHERE cargado_en < '2022-02-01'")},\n{POP},\n{TRUSTED} SELECT * FROM trusted)
+SELECT 'id_de_caso' AS columna, count(*) FILTER (WHERE o.id_de_caso = n.id_de_caso) AS iguales, 0 AS cambiados,
+  count(*) FILTER (WHERE n.id_de_caso IS NULL) AS perdidos, count(*) FILTER (WHERE o.id_de_caso IS NULL) AS ganados
+FROM old o FULL JOIN new n ON o.id_de_caso = n.id_de_caso
+""" + "".join(
+    f"""UNION ALL SELECT '{c}', count(*) FILTER (WHERE o.{c} IS NOT DISTINCT FROM n.{c}), count(*) FILTER (WHERE o.{c} <> n.{c}),
+  count(o.{c}) FILTER (WHERE n.{c} IS NULL), count(n.{c}) FILTER (WHERE o.{c} IS NULL) FROM old o JOIN new n ON o.id_de_caso = n.id_de_caso
+"""
+    for c in _COMPARED
+)

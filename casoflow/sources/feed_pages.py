@@ -8,7 +8,7 @@ task, and the job fails: nothing is marked complete.
 
 Each page's text is written unchanged as one file of a new landing version
 folder. Only when every page is written is the version marked complete, by an
-empty marker file under `_landed/`; readers take the newest complete version,
+empty marker file under `_landed/`; readers take the version marked last,
 so the previous landing stays readable and unchanged until the new one is
 whole, and a failed landing leaves no marker. Nothing is overwritten or
 deleted; old versions are left for the retention process of the raw zone.
@@ -38,8 +38,8 @@ class PageFetchError(RuntimeError):
     """A feed page could not be fetched in full."""
 
 
-def fetch_page(url: str, timeout: float) -> str:
-    """The whole text of one page, UTF-8; raises PageFetchError on any failure or timeout."""
+def fetch_bytes(url: str, timeout: float) -> bytes:
+    """One page as served; raises PageFetchError on any failure or timeout."""
     from urllib.request import urlopen
 
     deadline = time.monotonic() + timeout
@@ -61,7 +61,12 @@ def fetch_page(url: str, timeout: float) -> str:
         raise
     except Exception as exc:  # any transport error fails the page
         raise PageFetchError(f"{url}: {exc}") from exc
-    return b"".join(parts).decode("utf-8")
+    return b"".join(parts)
+
+
+def fetch_page(url: str, timeout: float) -> str:
+    """The whole text of one page, UTF-8; raises PageFetchError on any failure or timeout."""
+    return fetch_bytes(url, timeout).decode("utf-8")
 
 
 class _Page(InputPartition):
@@ -112,23 +117,29 @@ def read_pages(spark: SparkSession, urls: list[str], timeout: float = DEFAULT_TI
     )
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds `path`, the path in its own form, and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def current_landing(spark: SparkSession, root: str) -> str | None:
-    """The newest complete landing under `root`, or None before the first one."""
-    fs, markers, _ = _fs(spark, f"{root.rstrip('/')}/{MARKERS}")
+    """The landing under `root` that was completed last, or None before the first one."""
+    fs, markers, _ = file_system(spark, f"{root.rstrip('/')}/{MARKERS}")
     if not fs.exists(markers):
         return None
     names = sorted(str(st.getPath().getName()) for st in fs.listStatus(markers))
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    return f"{root.rstrip('/')}/{names[-1].rpartition('~')[2]}" if names else None
+
+
+def _stamp() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
 
 
-def _mark_complete(spark: SparkSession, root: str, version: str) -> None:
-    fs, marker, _ = _fs(spark, f"{root.rstrip('/')}/{MARKERS}/{version}")
+def mark_complete(spark: SparkSession, root: str, version: str) -> None:
+    """Make the landing `version` the current one; markers sort by the time at which they were set."""
+    fs, marker, _ = file_system(spark, f"{root.rstrip('/')}/{MARKERS}/landing-{_stamp()}~{version}")
     fs.create(marker, False).close()
 
 
@@ -141,10 +152,9 @@ def land_pages(
     failure leaves the previous landing current.
     """
     root = root.rstrip("/")
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
-    version = f"landing-{stamp}-{uuid.uuid4().hex[:8]}"
+    version = f"landing-{_stamp()}-{uuid.uuid4().hex[:8]}"
     pages = read_pages(spark, urls, timeout)
     # One input partition per page, so each page becomes exactly one file.
     pages.select("contenido").write.mode("errorifexists").text(f"{root}/{version}")
-    _mark_complete(spark, root, version)
+    mark_complete(spark, root, version)
     return f"{root}/{version}"

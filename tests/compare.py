@@ -26,7 +26,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        # Of large values, ten digits must agree.
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

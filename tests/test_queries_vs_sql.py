@@ -60,6 +60,9 @@ CASES = [
     ("case_history_intervals", sql.CASE_HISTORY_INTERVALS),
     ("wave_onsets_by_department", sql.WAVE_ONSETS_BY_DEPARTMENT),
     ("recovery_medians_by_period", sql.RECOVERY_MEDIANS_BY_PERIOD),
+    ("reproduction_number_by_department", sql.REPRODUCTION_NUMBER_BY_DEPARTMENT),
+    ("outcome_curves_by_age_band", sql.OUTCOME_CURVES_BY_AGE_BAND),
+    ("trusted_change_report", sql.TRUSTED_CHANGE_REPORT),
     ("upsert_case_state", sql.CURRENT_CASE_STATE),
 ]
 
