@@ -65,13 +65,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+#: Files up to this size are read to their end, as a task that stops early costs a new Python process.
+_SMALL_FILE = 4 << 20
+
+
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first line a task reads, if it is the first of its file; the rest of the file isn't read."""
+    """The first line a task reads, if it is the first of its file; the rest of a large file isn't read."""
+    first = True
     for batch in batches:
-        if batch.num_rows:
+        if first and batch.num_rows:
+            first = False
             if batch.column("file_block_start")[0].as_py() == 0:
-                yield batch.slice(0, 1)
-            return
+                yield batch.slice(0, 1).select(["value", "file_path"])
+            if batch.column("file_size")[0].as_py() > _SMALL_FILE:
+                return
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -79,13 +86,13 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
 
     A header is one line. Files without any line are counted under the empty header.
     """
-    # In a session of its own, every file gets a task of its own, which stops after one line.
+    # In a session of its own, every file gets a task of its own, which stops after the first lines.
     single = spark.newSession()
     single.conf.set("spark.sql.files.openCostInBytes", single.conf.get("spark.sql.files.maxPartitionBytes"))
-    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    lines = single.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    lines = single.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size")
     found: dict[tuple[str, ...], list[str]] = {}
-    rows = lines.mapInArrow(_first_lines, "value string, file_path string, file_block_start long").collect()
+    rows = lines.mapInArrow(_first_lines, "value string, file_path string").collect()
     for row in sorted(rows, key=lambda r: r["file_path"]):
         names = next(csv.reader([row["value"].removeprefix("\ufeff")]), [])
         header = tuple(f"{name}{k}" if names.count(name) > 1 else name for k, name in enumerate(names))

@@ -1,7 +1,7 @@
 """Land a paged feed that comes with a list of its pages, so that a failed landing can resume.
 
-The list gives each page's size and SHA-256. Pages are fetched in parallel, one task each, and those that
-agree with the list are written even if others fail. The landing then fails naming the missing pages, and
+The list gives each page's size and SHA-256. Pages are fetched in parallel, small ones several to a task, and
+those that agree with the list are written even if others fail. The landing then fails naming the missing pages, and
 the previous landing stays current. The next try with the same list fetches only what is missing, and once
 all pages are there the landing becomes the current one.
 
@@ -34,6 +34,8 @@ from casoflow.sources.feed_pages import (
 
 #: Missing pages that an error names.
 _NAMED = 20
+#: A task fetches pages up to this many and up to this size together, or one larger page.
+_TASK_PAGES, _TASK_BYTES = 32, 8 << 20
 
 
 @dataclass(frozen=True)
@@ -55,26 +57,33 @@ def fetch_listed(page: ListedPage, timeout: float) -> str:
     return content.decode("utf-8")
 
 
-class _Numbered(InputPartition):
-    def __init__(self, number: int, page: ListedPage):
-        super().__init__(number)
-        self.number = number
-        self.page = page
+class _Pages(InputPartition):
+    def __init__(self, pages: list[tuple[int, ListedPage]]):
+        super().__init__(pages[0][0])
+        self.pages = pages
 
 
 class _ListedReader(DataSourceReader):
     def __init__(self, pages: list[list], timeout: float):
-        self.pages = pages
+        self.pages = [(number, ListedPage(*page)) for number, *page in pages]
         self.timeout = timeout
 
     def partitions(self):
-        return [_Numbered(number, ListedPage(*page)) for number, *page in self.pages]
-
-    def read(self, partition: _Numbered) -> Iterator[tuple[int, str | None, str | None]]:
-        try:
-            yield partition.number, fetch_listed(partition.page, self.timeout), None
-        except (PageFetchError, UnicodeDecodeError) as problem:
-            yield partition.number, None, str(problem)
+        tasks, size = [], 0
+        for number, page in self.pages:
+            if not tasks or len(tasks[-1]) == _TASK_PAGES or size + page.size > _TASK_BYTES:
+                tasks.append([])
+                size = 0
+            tasks[-1].append((number, page))
+            size += page.size
+        return [_Pages(task) for task in tasks]
+
+    def read(self, partition: _Pages) -> Iterator[tuple[int, str | None, str | None]]:
+        for number, page in partition.pages:
+            try:
+                yield number, fetch_listed(page, self.timeout), None
+            except (PageFetchError, UnicodeDecodeError) as problem:
+                yield number, None, str(problem)
 
 
 class ListedPagesSource(DataSource):
@@ -96,12 +105,11 @@ class ListedPagesSource(DataSource):
 
 def _pages_by_try(spark: SparkSession, landing: str) -> dict[int, set[int]]:
     """The numbers of the pages that each try has written."""
-    fs, folder, _ = file_system(spark, landing)
+    fs, files, _ = file_system(spark, f"{landing}/intento=*/pagina=*/*")
     found: dict[int, set[int]] = {}
-    if fs.exists(folder):
-        for file in spark.read.text(landing).inputFiles():
-            attempt, page = map(int, re.search(r"/intento=(\d+)/pagina=(\d+)/", file).groups())
-            found.setdefault(attempt, set()).add(page)
+    for status in fs.globStatus(files) or []:
+        attempt, page = map(int, re.search(r"/intento=(\d+)/pagina=(\d+)/", status.getPath().toString()).groups())
+        found.setdefault(attempt, set()).add(page)
     return found
 
 
