@@ -158,6 +158,22 @@ def test_shards_are_even_and_keep_copies_together(documents):
     assert assign_shards(documents([None]).where("false")).count() == 0
 
 
+def test_texts_that_share_lines_mostly_share_a_shard(documents):
+    topics = [[" ".join(words(6)) for _ in range(6)] for _ in range(60)]
+    # Each text has four of its topic's six lines, lines of its own, a blank one, and one that all texts have.
+    texts = ["\n".join(["all rights reserved", " ".join(words(8)), "", *RNG.sample(topics[k % 60], 4)]) for k in range(600)]
+    shard = {r.doc_id: r.shard for r in assign_shards(documents(texts), 4).collect()}
+    lines = [set(t.split("\n")) - {"", "all rights reserved"} for t in texts]
+    links = [(a, b) for a in range(600) for b in range(a) if lines[a] & lines[b]]
+
+    def cut(place) -> float:
+        return sum(place(a) != place(b) for a, b in links) / len(links)
+
+    even = [k % 4 for k in range(600)]
+    RNG.shuffle(even)
+    assert cut(shard.get) < cut(even.__getitem__) / 2
+
+
 def test_empty_tables(spark, documents):
     none = documents(["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
