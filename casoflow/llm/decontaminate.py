@@ -108,16 +108,16 @@ class RunSearch:
 
 
 def word_runs(items: pa.Table, window: int = WINDOW) -> dict[bytes, list[str]]:
-    """Each distinct run of words with the ids of its items."""
+    """Each distinct run of words with the ids of its items; an item without an id adds its runs only."""
     runs: dict[bytes, set[str]] = {}
     for batch in items.to_batches():
         data, starts = folded_words(*utf8_bytes(batch.column("text")))
         for k, item in enumerate(batch.column("item_id").to_pylist()):
             words = data[starts[k] : starts[k + 1]].tobytes().strip(b"\0 ").split()
-            if item is None or not words:
+            if not words:
                 continue
             for first in range(max(len(words) - window, 0) + 1):
-                runs.setdefault(b" ".join(words[first : first + window]), set()).add(str(item))
+                runs.setdefault(b" ".join(words[first : first + window]), set()).update([] if item is None else [str(item)])
     return {run: sorted(ids) for run, ids in runs.items()}
 
 
@@ -125,7 +125,8 @@ def mark_contamination(df: DataFrame, benchmark: DataFrame, text: str = "text",
     """df with n_words, n_hit (words inside a benchmark run), items (ids of the items found, sorted) and
     contaminated (at least one word in 20 is hit).
 
-    `benchmark` has item_id and text. It is shared with all tasks in parts of bounded size.
+    `benchmark` has item_id and text, and is shared with all tasks in parts of bounded size. Words of an item
+    without an id are hit like any others, but `items` can't name it.
     """
     context = df.sparkSession.sparkContext
     items = benchmark.select("item_id", "text").where("text is not null")

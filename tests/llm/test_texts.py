@@ -125,7 +125,7 @@ def test_links_of_long_texts_just_over_the_threshold_are_found(documents):
 
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
-    texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", items[0][1].upper().replace(" ", ", "), items[4][1]]
+    texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", "so no ID here", items[0][1].upper().replace(" ", ", "), items[4][1]]
     texts += [f"{' '.join(words(400))} {items[0][1][10:120]} {' '.join(words(30))}" for _ in range(20)]
 
     def split(t):
@@ -136,12 +136,12 @@ def test_benchmark_runs_match_a_plain_search(spark, documents):
         own, hit, found = split(text), set(), set()
         for item, content in items:
             run = split(content)
-            for first in range(max(len(run) - 13, 0) + 1) if run and item is not None else ():
+            for first in range(max(len(run) - 13, 0) + 1) if run else ():
                 part = run[first : first + 13]
                 for p in range(len(own) - len(part) + 1):
                     if own[p : p + len(part)] == part:
                         hit.update(range(p, p + len(part)))
-                        found.add(str(item))
+                        found.update([] if item is None else [str(item)])
         expected[k] = (len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     rows = mark_contamination(documents(texts), benchmark).collect()
