@@ -2,10 +2,9 @@
 
 A dimension is joined on a normalized key. Before joining, the key is checked:
 a key that repeats would multiply the cases it matches, so the job fails and
-names the repeated keys. The same pass counts the rows, and the dimension is
-broadcast only when that count is under a limit; above it the join is left to
-a shuffle join, which adaptive execution can still turn into a broadcast or
-split for skewed keys.
+names the repeated keys. Spark decides by the dimension's size whether to
+broadcast it; a shuffle join can still be turned into a broadcast, or split for
+skewed keys, by adaptive execution.
 """
 
 from __future__ import annotations
