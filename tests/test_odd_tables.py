@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casoflow import jobs
+from casoflow.operators.snapshot import latest_per_key
 from casoflow.plans import duckdb_sql as sql
 from casoflow.plans.trusted import current_cases
 from casoflow.sources.tables import read_feed
@@ -64,3 +69,19 @@ def test_last_bulletin_equals_the_department_report(spark, odd):
     totals = {tuple(r) for r in last.select("departamento_nom", "casos_totales", "fallecidos_totales", "recuperados_totales").collect()}
     report = jobs.casos_por_departamento(spark, odd).drop("tasa_mortalidad")
     assert totals == {tuple(r) for r in report.collect()}
+
+
+@pytest.fixture(scope="module")
+def untied(spark, odd):
+    """The odd tables with one row per case and landing time, so that each case has one latest row."""
+    folder = tempfile.mkdtemp(prefix="casoflow-test-")
+    for name in ("poblacion_departamento", "capacidad_municipio", "alias_municipio"):
+        shutil.copy(f"{odd}/{name}.parquet", folder)
+    feed = latest_per_key(spark.read.parquet(f"{odd}/casos_feed.parquet"), ["id_de_caso", "cargado_en"])
+    pq.write_table(feed.toArrow(), f"{folder}/casos_feed.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["reproduction_number_by_department", "outcome_curves_by_age_band", "trusted_change_report"])
+def test_jobs_on_current_cases_match_sql_without_ties(spark, untied, name):
+    assert_same_rows(getattr(jobs, name)(spark, untied), untied, getattr(sql, name.upper()))
