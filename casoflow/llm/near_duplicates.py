@@ -1,12 +1,17 @@
-"""Join of near-equal texts: sets that share sampled tokens meet, and possible classes are compared whole.
+"""Join of near-equal texts: sets are split on sampled tokens until few are left to compare.
 
 A text is the set of its runs of five words (lower case, letters and digits); a text of fewer words
 is one run. Two texts are linked if the Jaccard similarity of their sets is 0.8 or more.
 
-Each run of the join samples three tokens of every set and puts sets that agree in them into one bucket.
-Runs are repeated until a pair at the threshold has met with the target probability. All sets in a bucket
-are compared by one-permutation sketches: 256 bins with the smallest hash of each, whose equal part
-estimates the similarity (standard error 0.025 at 0.8, less for short texts). Sets whose estimate is at
+Sets are split recursively on sampled tokens. A run starts with all sets in one bucket; every bucket samples one
+token place or more, 1 / 0.8 on average, and sends its sets to a smaller bucket for the token they have at each.
+Two sets at the threshold so stay together in one bucket on average, however deep it lies, while others part.
+A bucket is no longer split once it is small, or if its sets are so alike that further tokens wouldn't part
+them. Runs are repeated until a pair at the threshold has met with the target probability; deeper buckets take
+more runs.
+
+All sets in a last bucket are compared by one-permutation sketches: 256 bins with the smallest hash of each, whose
+equal part estimates the similarity (standard error 0.025 at 0.8, less for short texts). Sets whose estimate is at
 most four standard errors below the threshold belong to one possible class.
 
 In a possible class the whole sets of every pair are compared, which gives the links and their number.
@@ -20,6 +25,7 @@ Null and wordless texts are linked to nothing.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 
@@ -30,18 +36,24 @@ from pyspark.sql import functions as F
 
 from casoflow.llm.components import connected_components
 from casoflow.llm.decontaminate import folded_words
+from casoflow.llm.frequent_keys import with_labels
 from casoflow.llm.text_bytes import mixed, text_slices, utf8_bytes
 from casoflow.workspace import checkpoint_root
 
 BINS = 256
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Tokens that sets must share to meet.
-DEPTH = 3
 RECALL = 0.999
+#: Splits before buckets are first counted (more for over 16 million sets), and the most there can be.
+FIRST_DEPTH = 3
+LAST_DEPTH = 12
+#: Sets in a bucket that is not split again.
+SMALL = 256
+#: Sketches by which a bucket is judged to be of one kind.
+SAMPLES = 8
 #: Four standard errors of an estimate from sketches.
 MARGIN = 0.1
-#: Sets in a block, and hashes in a block of whole sets.
+#: Sets in a block, and hashes in a block of whole sets. Groups of over 512 sets take up to four blocks anyway.
 BLOCK_SETS = 2048
 BLOCK_HASHES = 1 << 20
 
@@ -70,30 +82,55 @@ def word_run_hashes(data: np.ndarray, starts: np.ndarray, length: int = RUN_WORD
     return texts[whole], mixed(total[whole])
 
 
-def sketches(texts: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's smallest hash per bin (40 bits, 0 if none), and the same with empty bins filled
-    from the next one that has a hash."""
+def sketches(texts: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
+    """Each text's smallest hash per bin, as a number from 1 to 255; 0 for bins without any."""
     keys = np.unique((texts.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
     cells = (keys >> np.uint64(40)).astype(np.int64)
     first = np.flatnonzero(np.diff(cells, prepend=-1))
     bins = np.zeros(count * BINS, np.uint64)
     bins[cells[first]] = (keys[first] & np.uint64((1 << 40) - 1)) | np.uint64(1)
-    bins = bins.reshape(count, BINS)
-    twice = np.where(np.concatenate([bins, bins], 1) > 0, np.arange(2 * BINS), 2 * BINS)
+    return np.where(bins > 0, mixed(bins) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8).reshape(count, BINS)
+
+
+def tokens_of(sketch: np.ndarray) -> np.ndarray:
+    """A token for every bin of each sketch; an empty bin takes the next one's that has a hash, and the way there."""
+    twice = np.where(np.concatenate([sketch, sketch], 1) > 0, np.arange(2 * BINS, dtype=np.int32), 2 * BINS - 1)
     following = np.minimum.accumulate(twice[:, ::-1], 1)[:, ::-1][:, :BINS]
-    filled = np.take_along_axis(bins, np.minimum(following, 2 * BINS - 1) % BINS, 1)
-    return bins, filled + (following % BINS).astype(np.uint64)
+    return np.take_along_axis(sketch, following % BINS, 1) + (following - np.arange(BINS, dtype=np.int32)) * 256
+
+
+def split(tokens: np.ndarray, sets: np.ndarray, buckets: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sends each set (a row of `tokens`) in a bucket to smaller ones: the sets, and their new buckets.
+
+    The bucket's number decides which places are sampled, so all its sets are split by the same ones. There are
+    1 / similarity places on average.
+    """
+    places, part = divmod(1 / similarity, 1)
+    found = []
+    for k in range(int(places) + 1):
+        draw = mixed(buckets + np.uint64(k + 1))
+        chosen = draw < np.uint64(part * (1 << 63)) * np.uint64(2) if k == places else slice(None)
+        owners, draw = sets[chosen], draw[chosen]
+        found.append((owners, mixed(draw + tokens[owners, draw % np.uint64(BINS)].astype(np.uint64))))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
 
+def runs_needed(depth: int, similarity: float, recall: float) -> int:
+    """Runs after which two sets of this similarity have shared a bucket after `depth` splits, with this probability."""
+    places, part = divmod(1 / similarity, 1)
+    met = 1.0
+    for _ in range(depth):
+        met = 1 - (1 - similarity * met) ** places * (1 - part * similarity * met)
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
-def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
-    """doc_id, set_key (equal for equal sets), n_hashes, sketch, paths (the bucket in each run)."""
-    sampled = np.array([np.random.default_rng(run).choice(BINS, DEPTH, replace=False) for run in range(runs)])
+
+def _sketched(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """doc_id, set_key (equal for equal sets), n_hashes and sketch of every text with words."""
 
     def sketch(batches):
         for batch, data, starts in text_slices(batches, text, 2 << 20):
             texts, hashes = word_run_hashes(data, starts)
-            bins, filled = sketches(texts, hashes, batch.num_rows)
-            short = np.where(bins > 0, mixed(bins) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
+            short = sketches(texts, hashes, batch.num_rows)
             order = np.lexsort((hashes, texts))
             texts, hashes = texts[order], hashes[order]
             new = np.ones(len(texts), bool)
@@ -101,23 +138,78 @@ def _sketched(df: DataFrame, doc_id: str, text: str, runs: int) -> DataFrame:
             sums = np.zeros((batch.num_rows, 2), np.uint64)
             for k in range(2):
                 np.add.at(sums[:, k], texts[new], mixed(hashes[new] + np.uint64(k)))
-            paths = np.zeros((batch.num_rows, runs), np.uint64)
-            for k in range(DEPTH):
-                paths = mixed(paths + filled[:, sampled[:, k]])
-            paths = mixed(paths + np.arange(runs, dtype=np.uint64))
             worded = np.bincount(texts, minlength=batch.num_rows) > 0
             columns = [
                 batch.column(doc_id).filter(pa.array(worded)),
                 pa.array([row.tobytes() for row in sums[worded]], pa.binary()),
                 pa.array(np.bincount(texts[new], minlength=batch.num_rows)[worded], pa.int64()),
                 pa.array([row.tobytes() for row in short[worded]], pa.binary()),
-                pa.array(paths[worded].astype(np.int64).tolist(), pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "n_hashes", "sketch", "paths"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_key", "n_hashes", "sketch"])
 
     kind = df.schema[doc_id].dataType.simpleString()
-    schema = f"doc_id {kind}, set_key binary, n_hashes long, sketch binary, paths array<long>"
-    return df.select(doc_id, text).mapInArrow(sketch, schema)
+    return df.select(doc_id, text).mapInArrow(sketch, f"doc_id {kind}, set_key binary, n_hashes long, sketch binary")
+
+
+def _split_rows(rows: DataFrame, similarity: float, runs: range | None = None, depth: int = 1) -> DataFrame:
+    """id and group, a bucket `depth` splits below, for rows of id, sketch and, unless `runs` start here, group."""
+
+    def work(batches):
+        for whole in batches:
+            for first in range(0, whole.num_rows, 4096):
+                batch = whole.slice(first, 4096)
+                data, _ = utf8_bytes(batch.column("sketch"))
+                tokens, sets = tokens_of(data.reshape(-1, BINS)), np.arange(batch.num_rows)
+                if runs is None:
+                    buckets = batch.column("group").to_numpy().view(np.uint64)
+                else:
+                    buckets = np.repeat(mixed(np.array(runs, np.uint64) + np.uint64(1)), len(sets))
+                    sets = np.tile(sets, len(runs))
+                for _ in range(depth):
+                    sets, buckets = split(tokens, sets, buckets, similarity)
+                columns = [batch.column("id").take(pa.array(sets)), pa.array(buckets.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "group"])
+
+    return rows.mapInArrow(work, f"id {rows.schema['id'].dataType.simpleString()}, group long")
+
+
+def _alike(rows: DataFrame, least: float) -> DataFrame:
+    """The groups in rows (group, id, sketch) whose sets have at least this similarity on average, by a few of each."""
+
+    def judge(batches):
+        for batch in batches:
+            data, _ = utf8_bytes(batch.column("samples").flatten())
+            sampled = data.reshape(-1, SAMPLES, BINS)
+            means = np.array([(_estimates(s, s).sum() - SAMPLES) / (SAMPLES * (SAMPLES - 1)) for s in sampled])
+            yield pa.RecordBatch.from_arrays([batch.column("group").filter(pa.array(means >= least))], ["group"])
+
+    samples = F.array(*[F.min_by("sketch", F.xxhash64("id", F.lit(k))) for k in range(SAMPLES)])
+    return rows.groupBy("group").agg(samples.alias("samples")).mapInArrow(judge, "group long")
+
+
+def _last_buckets(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """group, id and n (the group's sets) of all buckets with several sets that are not split again."""
+    sketched = sets.select("id", "sketch")
+    first_depth = max(FIRST_DEPTH, math.ceil(math.log(max(sets.count(), 1), 255)))
+    deepest, done, last = first_depth, 0, []
+    while done < (runs := runs_needed(deepest, similarity, recall)):
+        rows, depth = _split_rows(sketched, similarity, range(done, runs), first_depth), first_depth
+        done = runs
+        while True:
+            rows = rows.checkpoint()
+            sizes = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+            placed = rows.join(sizes, "group").select("group", "id", "n").checkpoint()
+            large = placed.where(F.col("n") > SMALL)
+            if depth >= LAST_DEPTH or large.isEmpty():
+                last.append(placed)
+                break
+            last.append(placed.where(F.col("n") <= SMALL))
+            large = large.join(sketched, "id")
+            alike = _alike(large, similarity - MARGIN).checkpoint()
+            last.append(placed.join(alike, "group", "left_semi"))
+            rows, depth = _split_rows(large.join(alike, "group", "left_anti"), similarity), depth + 1
+            deepest = max(deepest, depth)
+    return functools.reduce(DataFrame.unionByName, last)
 
 
 def _estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -250,6 +342,11 @@ def _compare_blocks(members: DataFrame, compare, least: float) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(work, f"id {kind}, root {kind}, n long")
 
 
+def _blocks(sets):
+    """The number of blocks for a group of so many sets, so that no task gets a large part of all."""
+    return F.ceil(F.greatest(sets / BLOCK_SETS, F.least(sets / 512, F.lit(4))))
+
+
 def _whole_sets(members: DataFrame, text: str) -> DataFrame:
     """members (group, blocks, id and text) with the hashes of their texts' word runs as `value`."""
 
@@ -277,29 +374,26 @@ def link_near_duplicates(
     n_links counts the other texts in the class that the document's text is linked to; equal sets count as one.
     """
     checkpoint_root(df.sparkSession)
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity**DEPTH))
-    documents = _sketched(df, doc_id, text, runs).checkpoint()
-    owners = documents.groupBy("set_key").agg(F.min("doc_id").alias("id"))
-    sets = documents.join(owners, "set_key").where("doc_id = id").select("id", "n_hashes", "sketch", "paths").checkpoint()
-
-    paths = sets.select("id", F.explode("paths").alias("group"))
-    buckets = paths.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.select("group", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
-    met = paths.join(buckets, "group").join(sets.select("id", F.col("sketch").alias("value")), "id")
+    documents = _sketched(df, doc_id, text).checkpoint()
+    first = [F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_hashes").alias("n_hashes")]
+    sets = documents.groupBy("set_key").agg(*first, F.first("sketch").alias("sketch")).checkpoint()
+
+    buckets = _last_buckets(sets, similarity, recall).select("group", _blocks(F.col("n")).alias("blocks"), "id")
+    met = buckets.join(sets.select("id", F.col("sketch").alias("value")), "id")
     near = _compare_blocks(met, _similar_sketches, similarity - MARGIN).where("id != root")
     possible = connected_components(near.select(F.col("id").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
 
     possible = possible.join(sets.select("id", "n_hashes"), "id").select("id", "n_hashes", F.xxhash64("component").alias("group"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_hashes") / BLOCK_HASHES))
+    blocks = F.greatest(_blocks(F.count("*")), F.ceil(F.sum("n_hashes") / BLOCK_HASHES))
     members = possible.join(possible.groupBy("group").agg(blocks.alias("blocks")), "group").select("group", "blocks", "id")
     texts = df.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(members, "id")
     linked = _compare_blocks(_whole_sets(texts, "text"), _similar_sets, similarity).checkpoint()
 
     counts = linked.groupBy("id").agg(F.sum("n").alias("n_links"))
     links = linked.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b"))
-    classes = owners.join(connected_components(links), "id", "left").join(counts, "id", "left")
-    classes = classes.select("set_key", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    known = documents.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "class_id", "n_links")
+    classes = sets.select("set_key", "copies", "id").join(connected_components(links), "id", "left").join(counts, "id", "left")
+    classes = classes.select("set_key", "copies", F.coalesce("component", "id").alias("class_id"), "n_links").checkpoint()
+    known = with_labels(documents.select("doc_id", "set_key"), classes, "set_key").drop("set_key")
     every = df.select(F.col(doc_id).alias("doc_id")).join(known, "doc_id", "left")
     return every.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from casoflow.llm.decontaminate import mark_contamination
-from casoflow.llm.near_duplicates import link_near_duplicates
+from casoflow.llm.near_duplicates import BINS, link_near_duplicates, runs_needed, split
 from casoflow.llm.repeated_text import remove_repeated_text
 from casoflow.llm.sharding import assign_shards
 
@@ -123,6 +125,22 @@ def test_links_of_long_texts_just_over_the_threshold_are_found(documents):
     assert [rows[2 * k] == rows[2 * k + 1] for k in range(len(pairs))] == linked
 
 
+def test_pairs_at_the_threshold_stay_together_as_often_as_the_number_of_runs_assumes():
+    rng = np.random.default_rng(8)
+    tokens = rng.integers(1, 1 << 40, (2, BINS))
+    tokens[1, : int(0.8 * BINS)] = tokens[0, : int(0.8 * BINS)]
+    for depth in (3, 8):
+        runs = 3000
+        together = 0
+        for run in range(runs):
+            sets, buckets = np.arange(2), np.full(2, run * 7919 + 1, np.uint64)
+            for _ in range(depth):
+                sets, buckets = split(tokens, sets, buckets, 0.8)
+            together += bool(set(buckets[sets == 0]) & set(buckets[sets == 1]))
+        missed = (1 - together / runs) ** runs_needed(depth, 0.8, 0.999)
+        assert missed < 0.002
+
+
 def test_benchmark_runs_match_a_plain_search(spark, documents):
     items = [(1, " ".join(words(40))), (2, "Short item"), (3, None), (None, "no id here"), (10, " ".join(words(13)))]
     texts = [None, "", "...", "short ITEM", "xshort item", "a short, item!", "so no ID here", items[0][1].upper().replace(" ", ", "), items[4][1]]
