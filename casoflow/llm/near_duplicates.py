@@ -7,8 +7,8 @@ Sets are split recursively on sampled tokens. A run starts with all sets in one
 token place or more, 1 / 0.8 on average, and sends its sets to a smaller bucket for the token they have at each.
 Two sets at the threshold so stay together in one bucket on average, however deep it lies, while others part.
 A bucket is no longer split once it is small, or if its sets are so alike that further tokens wouldn't part
-them. Runs are repeated until a pair at the threshold has met with the target probability; deeper buckets take
-more runs.
+them. Runs are repeated until a pair at the threshold has met with the target probability. Deeper buckets take
+more runs, but only of sets that were in a large bucket: any other pair has met in a small one by then.
 
 All sets in a last bucket are compared by one-permutation sketches: 256 bins with the smallest hash of each, whose
 equal part estimates the similarity (standard error 0.025 at 0.8, less for short texts). Sets whose estimate is at
@@ -48,7 +48,7 @@ RECALL = 0.999
 FIRST_DEPTH = 3
 LAST_DEPTH = 12
 #: Sets in a bucket that is not split again.
-SMALL = 256
+SMALL = 2048
 #: Sketches by which a bucket is judged to be of one kind.
 SAMPLES = 8
 #: Four standard errors of an estimate from sketches.
@@ -192,23 +192,26 @@ def _last_buckets(sets: DataFrame, similarity: float, recall: float) -> DataFram
     sketched = sets.select("id", "sketch")
     first_depth = max(FIRST_DEPTH, math.ceil(math.log(max(sets.count(), 1), 255)))
     deepest, done, last = first_depth, 0, []
+    asked = sketched
     while done < (runs := runs_needed(deepest, similarity, recall)):
-        rows, depth = _split_rows(sketched, similarity, range(done, runs), first_depth), first_depth
-        done = runs
+        rows, depth = _split_rows(asked, similarity, range(done, runs), first_depth).checkpoint(), first_depth
         while True:
-            rows = rows.checkpoint()
             sizes = rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
             placed = rows.join(sizes, "group").select("group", "id", "n").checkpoint()
             large = placed.where(F.col("n") > SMALL)
             if depth >= LAST_DEPTH or large.isEmpty():
                 last.append(placed)
                 break
+            if not done:
+                done = runs
+                asked = sketched.join(large.select("id").distinct(), "id", "left_semi").checkpoint()
             last.append(placed.where(F.col("n") <= SMALL))
-            large = large.join(sketched, "id")
+            large = large.join(asked, "id")
             alike = _alike(large, similarity - MARGIN).checkpoint()
             last.append(placed.join(alike, "group", "left_semi"))
-            rows, depth = _split_rows(large.join(alike, "group", "left_anti"), similarity), depth + 1
+            rows, depth = _split_rows(large.join(alike, "group", "left_anti"), similarity).checkpoint(), depth + 1
             deepest = max(deepest, depth)
+        done = runs
     return functools.reduce(DataFrame.unionByName, last)
 
 
