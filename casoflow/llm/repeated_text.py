@@ -1,10 +1,13 @@
-"""Removal of repeated byte strings, found by the hashes of their anchors and then of all their bytes.
+"""Removal of repeated byte strings, found by a radix sort of the suffixes that stops after 50 bytes.
 
-A string of 50 bytes that also starts in an earlier document is removed wherever it stands. Every 50
-bytes contain a 20-byte string with the smallest hash (their anchor), and equal strings have equal
-anchors. So strings are first dealt out by the hash of their anchor, which takes one position in about
-sixteen, and strings whose anchor stands in one document only are done. What is left is dealt out once
-more with its bytes and sorted by a 64-bit hash of all 50 bytes; equal hashes count as equal strings.
+A string of 50 bytes that also starts in an earlier document is removed wherever it stands. Suffixes are
+sorted by their first 50 bytes only, in passes of eight bytes from the front; a suffix that differs from all
+others leaves at once, and the groups that are left after the last pass are exactly the repeated strings.
+
+Tasks sort apart from each other, so equal strings have to meet in one. Every 50 bytes contain a 20-byte
+string with the smallest hash (their anchor), and equal strings have equal anchors. Anchors are dealt out
+first, which takes one position in about sixteen, and strings whose anchor stands in one document only are
+done. What is left is dealt out by anchor once more, with its bytes, and sorted.
 
 Documents are put into groups of bounded size. A group sends each anchor and each stretch of text
 once, with the earliest of its documents that holds it, so a passage that stands in every document
@@ -33,6 +36,55 @@ GROUP_BYTES = 6 << 20
 
 #: Anchors travel as the upper 48 bits of their hash; the few that differ only below are sorted out later.
 _DIGIT = np.uint64(16)
+#: Anchors are looked for in pieces of this many positions, which the lower 28 bits of a number can hold.
+_PIECE = 1 << 24
+_PLACE = np.uint64((1 << 28) - 1)
+
+
+def sorted_strings(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the order of the 50 bytes from each on, and for each in that order whether its string is a new one.
+
+    Each pass looks at the next eight bytes of strings that were equal so far, and sorts the groups where they differ.
+    """
+    order, new = np.arange(len(places)), np.zeros(len(places), bool)
+    new[:1] = True
+    if len(places) < 2:
+        return order, new
+    eights = np.ndarray(len(data) - 7, ">u8", np.ascontiguousarray(data), strides=(1,))
+    tied = order.copy()
+    # The last pass goes back a little, over bytes known to be equal, to end with the string.
+    for depth in (*range(0, LENGTH - 7, 8), LENGTH - 8):
+        digits = eights[places[order[tied]] + depth].astype(np.uint64)
+        group = np.cumsum(new[tied]) - 1
+        unequal = np.zeros(group[-1] + 1, bool)
+        unequal[group[1:][(digits[1:] != digits[:-1]) & (group[1:] == group[:-1])]] = True
+        some = unequal[group]
+        ranks, digits, group = tied[some], digits[some], group[some]
+        by_digit = np.lexsort((digits, group))
+        order[ranks] = order[ranks[by_digit]]
+        digits = digits[by_digit]
+        new[ranks[1:]] |= digits[1:] != digits[:-1]
+        tied = tied[~(new[tied] & np.append(new[1:], True)[tied])]
+        if not len(tied):
+            break
+    return order, new
+
+
+def _anchor_places(hashes: np.ndarray, total: int) -> np.ndarray:
+    """For each of the first `total` strings where its anchor begins."""
+    places = np.empty(total, np.int64)
+    for begin in range(0, total, _PIECE):
+        size = min(_PIECE, total - begin)
+        piece = hashes[begin : begin + size + _REACH - 1]
+        # The hash's upper 36 bits and the place, so that the smallest one tells where it is.
+        least = (piece & ~_PLACE) | np.arange(len(piece), dtype=np.uint64)
+        width = 1
+        while 2 * width <= _REACH:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        least = np.minimum(least[:size], least[_REACH - width : _REACH - width + size])
+        places[begin : begin + size] = (least & _PLACE).astype(np.int64) + begin
+    return places
 
 
 class Stretches:
@@ -52,14 +104,7 @@ class Stretches:
             self.anchor = np.zeros(0, np.uint64)
             return
         hashes = window_hashes(self.data, ANCHOR)
-        # The hash's upper 36 bits and the place, so that the smallest one tells where it is.
-        least = (hashes & ~np.uint64((1 << 28) - 1)) | np.arange(len(hashes), dtype=np.uint64)
-        width = 1
-        while 2 * width <= _REACH:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        least = np.minimum(least[:total], least[_REACH - width : _REACH - width + total])
-        place = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
+        place = _anchor_places(hashes, total)
         inside = np.zeros(total, bool)
         for first, last in zip(self.starts[:-1], self.starts[1:] - LENGTH + 1):
             inside[first : max(first, last)] = True
@@ -87,12 +132,15 @@ class Stretches:
         """The first of each group of equal stretches, and for every stretch its place among those."""
         if not len(self.begin):
             return self.begin, self.begin
-        whole = window_hashes(self.data, LENGTH)
         # The first and the last 50 bytes cover a stretch, so they tell stretches of a length apart.
-        keys = np.stack([whole[self.begin], whole[self.begin + self.count - 1], self.count.astype(np.uint64)], 1)
+        order, new = sorted_strings(self.data, np.concatenate([self.begin, self.begin + self.count - 1]))
+        string = np.empty(len(order), np.int64)
+        string[order] = np.cumsum(new)
+        first_string, last_string = np.split(string, 2)
+        keys = (first_string * (len(string) + 1) + last_string) * (_REACH + 1) + self.count
         # Stretches stand in the order of their documents, so the first one is the earliest document's.
-        _, first, which = np.unique(keys, axis=0, return_index=True, return_inverse=True)
-        return first, which.ravel()
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        return first, which
 
     def bytes_of(self, chosen: np.ndarray) -> pa.Array:
         """The text of some stretches."""
@@ -125,19 +173,15 @@ def _repeated_anchors(batches: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _earliest_elsewhere(stretches: list[pa.RecordBatch]) -> list[dict[str, np.ndarray]]:
-    """For each group the strings of its stretches that an earlier document of another group has.
-
-    Strings are sorted by a 64-bit hash of their 50 bytes; each group of equal ones gives its earliest document.
-    """
+    """For each group the strings of its stretches that an earlier document of another group has."""
     texts = pa.concat_arrays([s.column("text") for s in stretches])
     owners = np.concatenate([s.column("doc").to_numpy() for s in stretches])
     data, starts = utf8_bytes(texts)
     counts = np.diff(starts) - LENGTH + 1
     stretch = np.repeat(np.arange(len(counts)), counts)
     offset = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
-    strings = window_hashes(data, LENGTH)[starts[stretch] + offset]
-    order = np.argsort(strings, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(strings[order]) != 0))
+    order, new = sorted_strings(data, starts[stretch] + offset)
+    first = np.flatnonzero(new)
     earliest = np.zeros(len(order), np.int64)
     docs = owners[stretch]
     earliest[order] = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.append(first, len(order))))

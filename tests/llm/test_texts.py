@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 
+from casoflow.llm import repeated_text
 from casoflow.llm.decontaminate import mark_contamination
 from casoflow.llm.near_duplicates import BINS, link_near_duplicates, runs_needed, split
-from casoflow.llm.repeated_text import remove_repeated_text
+from casoflow.llm.repeated_text import remove_repeated_text, sorted_strings
 from casoflow.llm.sharding import assign_shards
 
 RNG = random.Random(7)
@@ -42,6 +43,26 @@ def test_repeated_strings_match_a_plain_search(documents):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
+def test_strings_are_sorted_by_their_first_50_bytes():
+    passage = bytes(RNG.choice(b"ab") for _ in range(90))
+    # Strings that differ in one byte only, at every depth, among repeats and runs of one byte.
+    changed = [passage[:k] + b"\xff" + passage[k + 1 :] for k in range(0, 60, 3)]
+    text = b"".join([passage, *changed, b"a" * 120, passage])
+    places = np.array(RNG.sample(range(len(text) - 49), len(text) - 49))
+    order, new = sorted_strings(np.frombuffer(text, np.uint8), places)
+    strings = [text[p : p + 50] for p in places[order]]
+    assert strings == sorted(strings)
+    assert new.tolist() == [k == 0 or s != strings[k - 1] for k, s in enumerate(strings)]
+
+
+def test_anchors_do_not_depend_on_the_pieces_they_are_looked_for_in(monkeypatch):
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    whole = repeated_text._anchor_places(hashes, 970)
+    monkeypatch.setattr(repeated_text, "_PIECE", 64)
+    assert (repeated_text._anchor_places(hashes, 970) == whole).all()
+    assert all(hashes[p] >> np.uint64(28) == min(hashes[k : k + 31]) >> np.uint64(28) for k, p in enumerate(whole))
+
+
 def test_near_copies_share_a_class(documents):
     originals = [words(120) for _ in range(25)]
     changed = [[*o[:50], "changed", *o[51:]] for o in originals]
