@@ -2,9 +2,9 @@
 
 Such a file is nothing but token ids of fixed width, with a separator id after each document. The
 files are scanned in blocks, all at once: a block finds its separators with one array comparison and
-keeps their positions. A prefix scan over the blocks of a file then gives each block the last
-separator before it and the number of documents before it, which is all it takes to measure the
-documents that cross blocks.
+tells how many there are and where the last one is. A prefix scan over these few numbers gives each block
+the last separator before it and the number of documents before it. With them every block is scanned
+again, on its own, and measures the documents that end in it. Positions never leave their block's task.
 
 A document without tokens has length 0. Tokens after the last separator are a document that was cut
 off (`complete` false). Empty files have no documents.
@@ -32,46 +32,45 @@ def document_lengths(
     files = spark.read.format("binaryFile").load(paths).select("path", "length").where("length > 0")
     offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long"))
     blocks = files.select("path", "length", F.explode(offsets).alias("offset"))
-    tasks = max(1, int((files.agg(F.sum("length")).first()[0] or 0) // block_bytes))
-    dealt = blocks.repartition(min(tasks, 100_000), "path", "offset")
+    tasks = min(int((files.agg(F.sum("length")).first()[0] or 0) // block_bytes) or 1, 100_000)
 
-    def scan(batches):
+    def separators(row: dict) -> np.ndarray:
+        """Where in its file, in tokens, the separators of a block are."""
         from pyarrow import fs
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                system, path = fs.FileSystem.from_uri(row["path"])
-                with system.open_input_file(path) as file:
-                    data = file.read_at(min(block_bytes, row["length"] - row["offset"]), row["offset"])
-                tokens = np.frombuffer(data, f"<u{token_bytes}", len(data) // token_bytes)
-                ends = np.flatnonzero(tokens == separator) + row["offset"] // token_bytes
-                columns = [[row["path"]], [row["length"] // token_bytes], [row["offset"] // token_bytes], [ends]]
-                types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["path", "length", "offset", "ends"]
-                )
+        system, path = fs.FileSystem.from_uri(row["path"])
+        with system.open_input_file(path) as file:
+            data = file.read_at(min(block_bytes, row["length"] - row["offset"]), row["offset"])
+        tokens = np.frombuffer(data, f"<u{token_bytes}", len(data) // token_bytes)
+        return np.flatnonzero(tokens == separator) + row["offset"] // token_bytes
 
-    found = dealt.mapInArrow(scan, "path string, length long, offset long, ends array<long>")
-    before = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.when(F.size("ends") > 0, F.array_max("ends"))
-    stitched = found.select(
+    def count(batches):
+        for row in (r for b in batches for r in b.to_pylist()):
+            ends = separators(row)
+            yield pa.RecordBatch.from_pylist([{**row, "found": len(ends), "last": int(ends[-1]) if len(ends) else -1}], counted)
+
+    def measure(batches):
+        for row in (r for b in batches for r in b.to_pylist()):
+            ends, tokens = separators(row), row["length"] // token_bytes
+            previous = ends[-1] if len(ends) else row["previous"]
+            if row["final"] and previous < tokens - 1:
+                ends = np.append(ends, tokens)
+            starts = np.append(row["previous"], ends)[:-1] + 1
+            columns = [pa.repeat(row["path"], len(ends)), row["documents"] + np.arange(len(ends)), starts, ends - starts, ends < tokens]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["path", "document", "first_token", "n_tokens", "complete"])
+
+    counted = pa.schema([("path", pa.string()), ("length", pa.int64()), ("offset", pa.int64()), ("found", pa.int64()), ("last", pa.int64())])
+    counts = blocks.repartition(tasks, "path", "offset").mapInArrow(count, "path string, length long, offset long, found long, last long")
+    in_file = Window.partitionBy("path").orderBy("offset")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    stitched = counts.select(
         "path",
         "length",
-        "ends",
-        F.coalesce(F.max(last).over(before), F.lit(-1)).alias("previous"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"),
-        (F.lead("offset").over(Window.partitionBy("path").orderBy("offset")).isNull()).alias("final"),
+        "offset",
+        F.coalesce(F.max("last").over(before), F.lit(-1)).alias("previous"),
+        F.coalesce(F.sum("found").over(before), F.lit(0)).alias("documents"),
+        F.lead("offset").over(in_file).isNull().alias("final"),
     )
-    final_end = F.coalesce(last, F.col("previous"))
-    cut_off = F.col("final") & (final_end < F.col("length") - 1)
-    ends = F.when(cut_off, F.array_append("ends", F.col("length"))).otherwise(F.col("ends"))
-    starts = F.concat(F.array("previous"), F.col("ends"))
-    each = stitched.select("path", "length", "documents", F.posexplode(F.arrays_zip(starts.alias("before"), ends.alias("end"))))
-    each = each.where("col.end is not null").select("*", (F.col("col.before") + 1).alias("first_token"))
-    return each.select(
-        "path",
-        (F.col("documents") + F.col("pos")).alias("document"),
-        "first_token",
-        (F.col("col.end") - F.col("first_token")).alias("n_tokens"),
-        (F.col("col.end") < F.col("length")).alias("complete"),
+    return stitched.repartition(tasks, "path", "offset").mapInArrow(
+        measure, "path string, document long, first_token long, n_tokens long, complete boolean"
     )
