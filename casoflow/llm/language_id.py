@@ -26,6 +26,8 @@ from casoflow.llm.text_bytes import mixed, text_slices
 UNDETERMINED = "und"
 GRAM = 5
 HASHES = 2
+#: Bytes looked up at once: every n-gram takes some 60 bytes meanwhile, in each Python process of an executor.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass
@@ -132,7 +134,8 @@ def identify_languages(df: DataFrame, filters: LanguageFilters, text: str = "tex
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("known", T.DoubleType())]
     kept = [f for f in df.schema if f.name not in {a.name for a in added}]
     names = [f.name for f in kept]
-    padded, lettered = "_padded_text", "_has_letter"
+    unused = "_" * (1 + max(map(len, names), default=0))  # longer than any name there is
+    padded, lettered = f"{unused}text", f"{unused}letter"
     rows = df.select(
         *[F.col(f"`{n}`") for n in names],
         F.coalesce(_padded(F.col(f"`{text}`")), F.lit("")).alias(padded),
@@ -142,7 +145,7 @@ def identify_languages(df: DataFrame, filters: LanguageFilters, text: str = "tex
     def predict(batches):
         model = shared.value
         known_to = len(model.languages)
-        for batch, data, starts in text_slices(batches, padded):
+        for batch, data, starts in text_slices(batches, padded, SLICE_BYTES):
             codes = _codes(data)
             inside = _inside(starts, len(codes))
             masks = [m[_slot(codes, 0, len(m))] for m in model.slots]

@@ -27,7 +27,8 @@ def test_languages(spark):
 
     labelled = spark.createDataFrame([(text(n), n) for n in ("aa", "bb") for _ in range(40)] + [(None, "aa"), ("x", None)], "text string, lang string")
     asked = [("aa", text("aa")), ("bb", text("bb").upper()), ("und", None), ("und", ""), ("und", "12 ?!")]
-    rows = identify_languages(spark.createDataFrame(asked, "want string, text string"), fit_language_filters(labelled)).collect()
+    table = spark.createDataFrame(asked, "want string, text string").selectExpr("*", "1 as _padded_text", "2 as _has_letter")
+    rows = identify_languages(table, fit_language_filters(labelled)).collect()
     assert all(r.want == r.lang_pred and 0 <= r.score <= 1 for r in rows)
     none = fit_language_filters(labelled.where("false"))
     assert {r.lang_pred for r in identify_languages(labelled, none).collect()} == {"und"}
