@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from casoflow import jobs
+from casoflow.plans.trusted import current_cases
+from casoflow.sources.tables import read_feed
 from casoflow.plans import reports
 
 REPORTS = [
@@ -70,3 +72,15 @@ def test_repartitioning_changes_no_exact_result(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = sorted(map(tuple, jobs.casos_por_departamento(spark, sf0001).collect()), key=str)
     assert a == b
+
+
+def moves_of_whole_rows(df) -> int:
+    """Shuffles by case in a plan."""
+    return sum("Exchange hashpartitioning(id_de_caso" in line for line in plan(df).splitlines())
+
+
+def test_feed_rows_move_before_they_are_sorted(spark, sf0001):
+    lines = plan(current_cases(read_feed(spark, sf0001))).splitlines()
+    moved = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    # Plans list the last step first.
+    assert all(i < moved for i, line in enumerate(lines) if "Sort" in line or "Aggregate" in line)
