@@ -47,8 +47,7 @@ def finish_refresh(spark: SparkSession, path: str, partitions: list[str]) -> Non
         return
     rows = spark.read.parquet(f"{path}/_staged/rows")
     (
-        rows.hint("rebalance", *partitions)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -62,7 +61,8 @@ def finish_refresh(spark: SparkSession, path: str, partitions: list[str]) -> Non
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, folders: list[str], path: str, partitions: list[str]) -> None:
     """Replace the partitions in `folders` by `rows`, which holds all that is to be in them."""
-    rows.write.mode("overwrite").parquet(f"{path}/_staged/rows")
+    # Gathered by partition here, the rows need not move again when they are put in place.
+    rows.hint("rebalance", *partitions).write.mode("overwrite").parquet(f"{path}/_staged/rows")
     staged = spark.read.parquet(f"{path}/_staged/rows").select(partition_folder(partitions).alias("folder")).distinct()
     filled = {r["folder"] for r in staged.collect()}
     _write_list(spark, [(folder, folder not in filled) for folder in folders], path)

@@ -5,9 +5,8 @@ their latest row per case, enriches it as the trusted job does, and rewrites
 only the report-date partitions that hold one of those cases before or
 after the update.
 
-The case state is a stored table with one row per case. A batch of landed rows
-is merged into the parts of it that hold the batch's cases: new cases are added,
-and a stored row gives way only to one that landed later. So a batch may span
+The case state is a stored table with one current row per case. A batch of landed rows
+is merged into it: new cases are added, and a stored row gives way only to one that landed later. So a batch may span
 any number of landing days, and merging it again changes nothing.
 """
 
@@ -19,16 +18,17 @@ from pyspark.sql import functions as F
 from casoflow import schemas
 from casoflow.functions import utc_date
 from casoflow.operators.dimensions import population_dimension
-from casoflow.operators.keyed_table import merge_latest, newer_rows, read_keyed
+from casoflow.operators.keyed_table import merge_latest, newer_rows, read_keyed, read_latest
 from casoflow.operators.partitions import refresh_partitions
-from casoflow.plans.trusted import current_cases, read_trusted, run_trusted, trusted_projection
-from casoflow.workspace import checkpoint_root
+from casoflow.plans.trusted import ANALYSIS_FEED_COLUMNS, current_cases, read_trusted, run_trusted, trusted_projection
+from casoflow.workspace import stored_rows
+
 
 def refresh_trusted(spark: SparkSession, newer: DataFrame, population: DataFrame, path: str) -> list[str]:
     """Apply feed rows that all landed after the stored table's rows; returns the rewritten partitions."""
-    checkpoint_root(spark)
-    changed = trusted_projection(current_cases(newer), population_dimension(population)).checkpoint()
-    return refresh_partitions(spark, read_trusted, changed, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
+    changed = trusted_projection(current_cases(newer), population_dimension(population))
+    with stored_rows(spark, changed, "changed-cases") as rows:
+        return refresh_partitions(spark, read_trusted, rows, path, "id_de_caso", schemas.TRUSTED_PARTITIONS)
 
 
 def replace_trusted_days(
@@ -41,8 +41,8 @@ def replace_trusted_days(
 
 
 def merge_landings(landed: DataFrame, path: str) -> list[int]:
-    """Merge feed rows of one or more landing days into the case state at `path`; returns the rewritten parts."""
-    return merge_latest(landed.sparkSession, current_cases(landed), path, "id_de_caso", "cargado_en")
+    """Merge feed rows of one or more landing days into the case state at `path`; returns the parts that got rows."""
+    return merge_latest(landed.sparkSession, landed, path, "id_de_caso", "cargado_en", ANALYSIS_FEED_COLUMNS)
 
 
 def merge_day_by_day(feed: DataFrame, path: str, days: int) -> None:
@@ -57,7 +57,7 @@ def merge_day_by_day(feed: DataFrame, path: str, days: int) -> None:
 
 def case_state(spark: SparkSession, path: str) -> DataFrame:
     """The merged row of every case, with the feed's columns."""
-    return read_keyed(spark, schemas.FEED, path).select(*schemas.FEED_COLUMNS)
+    return read_latest(spark, schemas.FEED, path, "id_de_caso", "cargado_en", ANALYSIS_FEED_COLUMNS)
 
 
 def newer_cases(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
@@ -66,5 +66,5 @@ def newer_cases(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
     `_previous` holds the report date text that the case had until then; it is null for new cases. Only the parts of the state that hold
     these cases are read.
     """
-    incoming = current_cases(landed).checkpoint()
-    return newer_rows(read_keyed(spark, schemas.FEED, path), incoming, "id_de_caso", "cargado_en", previous="fecha_reporte_web")
+    stored = read_keyed(spark, schemas.FEED, path)
+    return newer_rows(stored, landed, "id_de_caso", "cargado_en", ANALYSIS_FEED_COLUMNS, previous="fecha_reporte_web")

@@ -9,7 +9,7 @@ job restarts where it left off, and none uses a watermark: a row that lands
   replayed after a restart is harmless.
 - `stream_trusted`: each micro-batch first finds the cases whose state it
   changes and where they stand, refreshes these trusted partitions, and only then
-  merges its rows into the case state. A batch replayed after a stop between
+  adds these rows to the case state. A batch replayed after a stop between
   the two writes finds the same changes again and refreshes the same partitions.
 - `stream_daily_counts`: distinct cases per report date, with streaming
   de-duplication on (date, case) in the state store, so a restart counts no
@@ -25,10 +25,11 @@ from pyspark.sql.streaming import StreamingQuery
 from casoflow import schemas
 from casoflow.functions import parse_feed_date
 from casoflow.operators.dimensions import population_dimension
+from casoflow.operators.keyed_table import append_rows
 from casoflow.operators.partitions import path_exists, refresh_partitions
 from casoflow.plans.incremental import merge_landings, newer_cases
 from casoflow.plans.trusted import read_trusted, trusted_projection, with_report_date, write_trusted
-from casoflow.workspace import checkpoint_root
+from casoflow.workspace import stored_rows
 
 
 def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,20 +69,19 @@ def stream_trusted(
 ) -> StreamingQuery:
     """Start keeping the partitioned trusted table current from the feed stream."""
     dim = population_dimension(population)
-    checkpoint_root(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        newer = newer_cases(session, batch, state_path).checkpoint()
-        rows = trusted_projection(newer, dim).checkpoint()
-        if path_exists(session, trusted_path):
-            moved = newer.where("_previous is not null").select("_previous.*")
-            refresh_partitions(
-                session, read_trusted, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS, with_report_date(moved)
-            )
-        else:
-            write_trusted(rows, trusted_path)
-        merge_landings(batch, state_path)
+        with stored_rows(session, newer_cases(session, batch, state_path), "newer-cases") as newer:
+            rows = trusted_projection(newer, dim)
+            if path_exists(session, trusted_path):
+                moved = with_report_date(newer.where("_previous is not null").select("_previous.*"))
+                refresh_partitions(
+                    session, read_trusted, rows, trusted_path, "id_de_caso", schemas.TRUSTED_PARTITIONS, moved
+                )
+            else:
+                write_trusted(rows, trusted_path)
+            append_rows(newer.drop("_previous"), state_path)
 
     return _start(feed_stream(spark, landing, files_per_batch), checkpoint, apply, "trusted")
 

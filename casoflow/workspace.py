@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def stored_rows(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The rows of df, computed once and kept as compressed files while the block runs."""
+    path = new_location(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
