@@ -60,9 +60,13 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV files at `path` with df, header first in each file."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+#: A file is read by one task, so larger tables get more files rather than larger ones.
+FILE_ROWS = 200_000
+
+
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Replace the CSV files at `path` with df, header first in each file, which holds at most `file_rows` rows."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=file_rows).csv(path)
 
 
 #: Files up to this size are read to their end, as a task that stops early costs a new Python process.

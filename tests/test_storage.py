@@ -262,3 +262,20 @@ def test_merging_touches_only_parts_with_newer_rows(spark, scratch):
     assert untouched and all(_files(path).get(p) == before[p] for p in untouched)
     got = {r["id_de_caso"]: r["recuperado"] for r in case_state(spark, path).collect()}
     assert got == {r["id_de_caso"]: "RECUPERADO" if r is rows[3] else "ACTIVO" for r in rows}
+
+
+def test_merging_leaves_stored_rows_where_they_are(spark, scratch):
+    path = f"{scratch}/state"
+    rows = [{"id_de_caso": i, "recuperado": "ACTIVO", "cargado_en": TS(2021, 1, 1)} for i in range(1, 50)]
+    (part,) = merge_landings(feed_rows(spark, rows), path)
+    before = _files(path)
+    assert merge_landings(feed_rows(spark, [{**rows[0], "recuperado": "RECUPERADO", "cargado_en": TS(2021, 1, 2)}]), path) == [part]
+    assert before.items() <= _files(path).items()
+    got = {r["id_de_caso"]: r["recuperado"] for r in case_state(spark, path).collect()}
+    assert got == {r["id_de_caso"]: "RECUPERADO" if r is rows[0] else "ACTIVO" for r in rows}
+
+
+def test_large_tables_get_more_csv_files(spark, scratch):
+    write_csv(spark.range(0, 100, 1, 1), f"{scratch}/csv", file_rows=30)
+    assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 4
+    assert read_csv(spark, f"{scratch}/csv", spark.range(1).schema).count() == 100
