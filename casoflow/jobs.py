@@ -406,4 +406,4 @@ def trusted_change_report(spark: SparkSession, folder: str, landed_from: str = C
     feed, population = read_feed(spark, folder), population_dimension(read_population(spark, folder))
     earlier = feed.where(F.col("cargado_en") < F.lit(landed_from).cast("timestamp"))
     old, new = (trusted_projection(current_cases(rows), population) for rows in (earlier, feed))
-    return column_changes(old, new, "id_de_caso")
+    return column_changes(old, new, "id_de_caso", null_keys=False)
