@@ -18,7 +18,7 @@ UNTIL = "vigente_hasta"
 def case_versions(feed: DataFrame) -> DataFrame:
     """One row per version of a case: the feed row that starts it, and when the next version does.
 
-    Re-sends are merged by tasks before any row moves, so a case sent very often doesn't gather in one place.
+    A case's rows move once, to one task, where re-sends are merged before versions are compared.
     """
     # Rows of a case that share a time: one of them counts, the same as in the current cases.
     states = current_cases(feed.select(*schemas.FEED_COLUMNS, F.col("cargado_en").alias("_time")), per=["_time"]).drop("_time")
