@@ -248,10 +248,19 @@ def null_profile(feed: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _by_case(feed: DataFrame) -> DataFrame:
+    """The feed with the rows of a case in one task.
+
+    Few feed rows are equal, so comparing whole rows before they move would fill the reading tasks' memory for little.
+    """
+    return feed.repartition("id_de_caso")
+
+
 def duplicate_rows(feed: DataFrame) -> DataFrame:
     """Each feed row that occurs two or more times, with its number of occurrences."""
     return (
-        feed.groupBy(*feed.columns)
+        _by_case(feed)
+        .groupBy(*feed.columns)
         .agg(_n().alias("veces"))
         .where(F.col("veces") >= 2)
         .select("id_de_caso", "cargado_en", "veces")
@@ -260,17 +269,15 @@ def duplicate_rows(feed: DataFrame) -> DataFrame:
 
 def dedupe_rows(feed: DataFrame) -> DataFrame:
     """Each distinct feed row once; every distinct version of a case is kept."""
-    return feed.dropDuplicates()
+    return _by_case(feed).dropDuplicates()
 
 
 def case_version_history(feed: DataFrame) -> DataFrame:
     """Cases with two or more distinct rows: versions, landing span, first and last outcome.
 
-    Exact copies collapse first, de-duplicated on the map side before their
-    shuffle; the per-case aggregates are partial-aggregated as well, so a case
-    landed very many times never gathers its rows in one task.
+    Rows move once, to their case's task; there exact copies collapse first.
     """
-    versions = feed.dropDuplicates()
+    versions = _by_case(feed).dropDuplicates()
     return (
         versions.groupBy("id_de_caso")
         .agg(

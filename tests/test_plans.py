@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from casoflow import jobs
+from casoflow.plans import reports
+from casoflow.plans.history import case_versions
 from casoflow.plans.trusted import current_cases
 from casoflow.sources.tables import read_feed
-from casoflow.plans import reports
 
 REPORTS = [
     "casos_por_departamento", "tendencia_temporal", "distribucion_edad_sexo", "top_municipios",
@@ -84,3 +85,16 @@ def test_feed_rows_move_before_they_are_sorted(spark, sf0001):
     moved = next(i for i, line in enumerate(lines) if "Exchange" in line)
     # Plans list the last step first.
     assert all(i < moved for i, line in enumerate(lines) if "Sort" in line or "Aggregate" in line)
+
+
+@pytest.mark.parametrize("job", [jobs.duplicate_feed_rows, jobs.dedupe_feed_rows, jobs.case_version_history])
+def test_equal_feed_rows_meet_in_one_move(spark, sf0001, job):
+    text = plan(job(spark, sf0001))
+    assert moves_of_whole_rows(job(spark, sf0001)) == text.count("Exchange") == 1
+
+
+def test_versions_and_changes_move_each_feed_row_once(spark, sf0001):
+    assert plan(case_versions(read_feed(spark, sf0001))).count("Exchange") == 1
+    changes = jobs.trusted_change_report(spark, sf0001)
+    assert moves_of_whole_rows(changes) == 2
+    assert "Exchange hashpartitioning(coalesce" not in plan(changes)
