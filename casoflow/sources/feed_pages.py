@@ -6,8 +6,8 @@ partition per page, so pages are fetched in parallel on the executors, each
 with its own timeout. A page that is missing, fails or times out fails its
 task, and the job fails: nothing is marked complete.
 
-Each page's text is written unchanged as one file of a new landing version
-folder. Only when every page is written is the version marked complete, by an
+Each page's text is written unchanged as one gzip-compressed file of a new
+landing version folder. Only when every page is written is the version marked complete, by an
 empty marker file under `_landed/`; readers take the version marked last,
 so the previous landing stays readable and unchanged until the new one is
 whole, and a failed landing leaves no marker. Nothing is overwritten or
@@ -155,6 +155,6 @@ def land_pages(
     version = f"landing-{_stamp()}-{uuid.uuid4().hex[:8]}"
     pages = read_pages(spark, urls, timeout)
     # One input partition per page, so each page becomes exactly one file.
-    pages.select("contenido").write.mode("errorifexists").text(f"{root}/{version}")
+    pages.select("contenido").write.mode("errorifexists").option("compression", "gzip").text(f"{root}/{version}")
     mark_complete(spark, root, version)
     return f"{root}/{version}"

@@ -6,7 +6,7 @@ the previous landing stays current. The next try with the same list fetches only
 all pages are there the landing becomes the current one.
 
 A landing's folder follows from the sizes and checksums in its list, not from the pages' addresses, which
-may differ between tries. Each try writes under `intento=<number>`, one file per page.
+may differ between tries. Each try writes under `intento=<number>`, one gzip-compressed file per page.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ def land_listed_pages(
         fetched = spark.read.format(ListedPagesSource.name()).option("pages", asked).option("timeout", str(timeout)).load()
         whole = fetched.observe(problems, F.max("problema").alias("one")).where("contenido is not null")
         numbered = whole.select(F.lit(max(tries, default=0) + 1).alias("intento"), "pagina", "contenido")
-        numbered.write.mode("append").partitionBy("intento", "pagina").text(landing)
+        numbered.write.mode("append").option("compression", "gzip").partitionBy("intento", "pagina").text(landing)
         missing -= set().union(*_pages_by_try(spark, landing).values())
         if missing:
             named = ", ".join(pages[k].url for k in sorted(missing)[:_NAMED])
