@@ -31,8 +31,10 @@ from pyspark.sql import types as T
 from casoflow.llm.text_bytes import text_slices
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose encodings a worker keeps from one slice to the next; beyond that it starts anew.
-KEPT_WORDS = 400_000
+#: Words whose encodings a worker keeps from one slice to the next; beyond that only those in use stay.
+KEPT_WORDS = 200_000
+#: Texts are encoded in slices of about this many bytes: all words of a slice are in memory at once.
+SLICE_BYTES = 1 << 20
 #: Python's split() also parts texts at these, the library doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _NOT_SPACE = regex.compile(r"[^\s]+")
@@ -103,7 +105,7 @@ class WordEncoder:
         if known is None:
             parts = [before, token] if before else [token]
             known = self.merged([s for p in parts for s in self._symbols(p)]) == parts
-            if len(self.apart) > 1_000_000:
+            if len(self.apart) > 250_000:
                 self.apart.clear()
             self.apart[before, token] = known
         return known
@@ -158,13 +160,14 @@ class WordEncoder:
 
         No word reaches across white space, so what stands between white space is looked up whole.
         """
+        parted = [_NOT_SPACE.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
+        present = set().union(*parted)
         if len(self.chunks) > KEPT_WORDS:
-            self.chunks = {}
+            self.chunks = {c: self.chunks[c] for c in present & self.chunks.keys()}
         if len(self.words) > KEPT_WORDS:
-            self.words = {name: (struct.pack("<I", i), name) for name, i in self.special.items()}
-        parted = [_NOT_SPACE.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
+            self.words = {w: known for w, known in self.words.items() if w in self.chunks or w in self.special}
         words = {}
-        for chunk in set().union(*parted) - self.chunks.keys():
+        for chunk in present - self.chunks.keys():
             words[chunk] = found = []
             for part in self.special_names.split(chunk):
                 if part in self.special:
@@ -174,7 +177,7 @@ class WordEncoder:
         self.learn(set().union(*words.values()) - self.words.keys())
         for chunk, found in words.items():
             known = [self.words[w] for w in found]
-            self.chunks[chunk] = b"".join([k[0] for k in known]), " ".join([k[1] for k in known])
+            self.chunks[chunk] = known[0] if len(known) == 1 else (b"".join([k[0] for k in known]), " ".join([k[1] for k in known]))
         rows = [[self.chunks[chunk] for chunk in chunks] for chunks in parted]
         return [(b"".join([r[0] for r in row]), " ".join([r[1] for r in row])) for row in rows]
 
@@ -192,7 +195,7 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text") -> DataFram
 
     def encode(batches):
         encoder = WordEncoder(definition.value)
-        for batch, _, _ in text_slices(batches, text):
+        for batch, _, _ in text_slices(batches, text, SLICE_BYTES):
             texts = [t or "" for t in batch.column(text).to_pylist()]
             ids, decoded = zip(*encoder.encode(texts))
             columns = [batch.column(n) for n in names]

@@ -9,6 +9,7 @@ import struct
 import numpy as np
 import pytest
 
+from casoflow.llm import word_bpe
 from casoflow.llm.language_id import fit_language_filters, identify_languages
 from casoflow.llm.main_text import extract_main_text, main_text
 from casoflow.llm.token_files import document_lengths
@@ -111,3 +112,15 @@ def test_token_files(spark, scratch):
             first, number = end + 1, number + 1
     found = document_lengths(spark, [scratch], separator=9, block_bytes=14).collect()
     assert sorted((int(r.path[-6:-4]), r.document, r.first_token, r.n_tokens, r.complete) for r in found) == sorted(expected)
+
+
+def test_words_in_use_stay_known(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        encoder = word_bpe.WordEncoder(file.read())
+    texts = [" ".join(["common", "Words,", *(f"w{k}x{n}" for k in range(40))]) for n in range(4)]
+    whole = encoder.encode(texts)
+    monkeypatch.setattr(word_bpe, "KEPT_WORDS", 50)
+    known = encoder.chunks["common"]
+    assert [encoder.encode([t])[0] for t in texts] == whole
+    assert encoder.chunks["common"] is known
+    assert len(encoder.chunks) < 100 and len(encoder.words) < 100 + len(encoder.special)
