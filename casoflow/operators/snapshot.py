@@ -19,10 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def landing_order(df: DataFrame, order: str, first_tied: list[str] | None = None) -> Column:
-    """By what the rows of a key are compared: `order`, then a hash of the columns `first_tied`, then one of all."""
+def landing_order(df: DataFrame, order: str, first_tied: list[str] | None = None, within: str = "") -> Column:
+    """By what the rows of a key are compared: `order`, then a hash of the columns `first_tied`, then one of all.
+
+    `within` goes before each column's name, as in `_row.` for rows kept in a struct.
+    """
     first = [c for c in first_tied or [] if c in df.columns] or df.columns
-    return F.struct(F.col(order), *[F.xxhash64(*[F.col(f"`{c}`") for c in names]) for names in (first, df.columns)])
+    column = {c: F.col(f"{within}`{c}`") for c in df.columns}
+    return F.struct(column[order], *[F.xxhash64(*[column[c] for c in names]) for names in (first, df.columns)])
 
 
 def latest_per_key(

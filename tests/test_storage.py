@@ -13,6 +13,7 @@ from casoflow import schemas
 from casoflow.operators.dimensions import DimensionKeyError, capacity_dimension, population_dimension
 from casoflow.operators import partitions
 from casoflow.operators.partitions import refresh_partitions
+from casoflow.operators.keyed_table import newer_rows
 from casoflow.plans.incremental import case_state, merge_landings
 from casoflow.plans.base import analysis_base
 from casoflow.plans.trusted import analysis_input, current_cases, read_trusted, run_trusted, trusted_projection
@@ -264,6 +265,18 @@ def test_merging_touches_only_parts_with_newer_rows(spark, scratch):
     assert got == {r["id_de_caso"]: "RECUPERADO" if r is rows[3] else "ACTIVO" for r in rows}
 
 
+def test_a_large_part_is_merged_by_several_tasks(spark):
+    batch = spark.range(0, 64 * 4096, 1024).select("id", F.lit(1).alias("version"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        newer = newer_rows(None, batch, "id", "version", [], parts=1).withColumn("task", F.spark_partition_id())
+        tasks = [r["n"] for r in newer.groupBy("task").agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(tasks) == 256 and len(tasks) > 2
+
+
 def test_merging_leaves_stored_rows_where_they_are(spark, scratch):
     path = f"{scratch}/state"
     rows = [{"id_de_caso": i, "recuperado": "ACTIVO", "cargado_en": TS(2021, 1, 1)} for i in range(1, 50)]
