@@ -1,6 +1,6 @@
 """Land a paged feed that comes with a list of its pages, so that a failed landing can resume.
 
-The list gives each page's size and SHA-256. Pages are fetched in parallel, small ones several to a task, and
+The list gives each page's size and SHA-256 as served, which may be gzip-compressed. Pages are fetched in parallel, small ones several to a task, and
 those that agree with the list are written even if others fail. The landing then fails naming the missing pages, and
 the previous landing stays current. The next try with the same list fetches only what is missing, and once
 all pages are there the landing becomes the current one.
@@ -11,9 +11,11 @@ may differ between tries. Each try writes under `intento=<number>`, one gzip-com
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -32,6 +34,8 @@ from casoflow.sources.feed_pages import (
     mark_complete,
 )
 
+#: How gzip-compressed content begins; no UTF-8 text does.
+_GZIP = b"\x1f\x8b"
 #: Missing pages that an error names.
 _NAMED = 20
 #: A task fetches pages up to this many and up to this size together, or one larger page.
@@ -54,7 +58,10 @@ def fetch_listed(page: ListedPage, timeout: float) -> str:
         raise PageFetchError(f"{page.url}: {len(content)} of {page.size} bytes arrived")
     if hashlib.sha256(content).hexdigest() != page.sha256.lower():
         raise PageFetchError(f"{page.url}: the checksum differs from the listed one")
-    return content.decode("utf-8")
+    try:
+        return (gzip.decompress(content) if content.startswith(_GZIP) else content).decode("utf-8")
+    except (OSError, EOFError, zlib.error) as problem:
+        raise PageFetchError(f"{page.url}: {problem}") from problem
 
 
 class _Pages(InputPartition):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -61,3 +62,20 @@ def test_a_current_landing_is_left_alone(spark, scratch, monkeypatch):
     # An earlier list becomes current again without a fetch.
     assert land_listed_pages(spark, second, root) == current_landing(spark, root) != landing
     assert land_listed_pages(spark, first, root) == landing == current_landing(spark, root)
+
+
+def test_compressed_pages_land_as_text(spark, scratch):
+    plain = page(f"{scratch}/a.csv", [1, 2])
+    with open(f"{scratch}/a.csv", "rb") as file:
+        packed = gzip.compress(file.read())
+
+    def served(name: str, content: bytes) -> ListedPage:
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(content)
+        return ListedPage(f"file://{scratch}/{name}", len(content), hashlib.sha256(content).hexdigest())
+
+    landing = land_listed_pages(spark, [plain, served("b.csv.gz", packed)], f"{scratch}/raw")
+    assert sorted(r["id_de_caso"] for r in read_feed_csv(spark, landing).collect()) == [1, 1, 2, 2]
+    # Cut by the server before it made its list: the checksum agrees, the content doesn't end.
+    with pytest.raises(PageFetchError, match="1 of 1 pages"):
+        land_listed_pages(spark, [served("c.csv.gz", packed[:-12])], f"{scratch}/raw")
